@@ -45,7 +45,7 @@ def chain_breaks(rows: DataFrame, log: Log) -> DataFrame:
     """The changes that do not follow from the previous change of the same row."""
     image = ", ".join(name for name in log.columns if name not in log.key)
     changes = distinct_changes(rows).selectExpr(*CHANGE, *log.key, STEP, f"struct({image}) AS image")
-    timeline = Timeline(rows.selectExpr(*log.key, STEP), *log.key)
+    timeline = Timeline.of(rows.selectExpr(*log.key, STEP), *log.key)
     chained = timeline.before(changes, nearest={"previous": "struct(start_lsn, operation, image)"})
     judged = chained.selectExpr(*CHANGE, *log.key, f"{_PROBLEM} AS problem", "previous.start_lsn AS previous_lsn")
     return log.tagged(judged.where("problem IS NOT NULL"))

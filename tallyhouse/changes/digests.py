@@ -69,7 +69,7 @@ def cdc_order_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_history(log: DataFrame) -> DataFrame:
     """Customer versions bounded by log positions. Updates that only respell text open none."""
-    timeline = Timeline(log.select(normalized("customer_id").alias("customer_id"), F.expr(STEP)), "customer_id")
+    timeline = Timeline.of(normalized(log.selectExpr("customer_id", STEP), "customer_id"), "customer_id")
     customer_id, *attributes = CUSTOMERS.columns
     state = f"struct({WRITES} AS present, {', '.join(attributes)})"
     changes = normalized_customers(clean_changes(log)).selectExpr(customer_id, *POSITION, STEP, f"{state} AS state")

@@ -47,7 +47,7 @@ def dash_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best customers by net sales; ties go to the smaller id."""
     source = SourceFolder(spark, source_dir)
     best = figures.top_customers(order_sales(source), source.last_known("customer", "company_name"))
-    return best.withColumn("company_name", normalized("company_name"))
+    return normalized(best, "company_name")
 
 
 def dash_employee_operations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,17 +12,22 @@ from pathlib import Path
 STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def expected_sql(name: str) -> str:
-    """The named statement as one query over the source tables."""
+def with_statements(query: str) -> str:
+    """The query with the statements that it names put in front, so that it runs on the source tables alone."""
     needed: dict[str, str] = {}
 
-    def include(statement: str) -> None:
-        text = STATEMENTS[statement].read_text(encoding="utf-8")
-        for table in re.findall(r"(?:FROM|JOIN) (\w+)", text):
-            if table in STATEMENTS and table not in needed:
-                include(table)
-        needed[statement] = text
+    def include_those_of(text: str) -> None:
+        for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+            if name in STATEMENTS and name not in needed:
+                statement = STATEMENTS[name].read_text(encoding="utf-8")
+                include_those_of(statement)
+                needed[name] = statement
+
+    include_those_of(query)
+    definitions = ",\n".join(f"{name} AS (\n{statement})" for name, statement in needed.items())
+    return f"WITH {definitions}\n{query}" if needed else query
 
-    include(name)
-    definitions = ",\n".join(f"{statement} AS (\n{text})" for statement, text in needed.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+def expected_sql(name: str) -> str:
+    """The named statement as one query over the source tables."""
+    return with_statements(f"SELECT * FROM {name}")

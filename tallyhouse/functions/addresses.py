@@ -1,10 +1,8 @@
-"""The five fields that make up an address, and the ways to respell them for matching."""
+"""The five fields that make up an address."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 ADDRESS = ("country", "region", "city", "postal_code", "address")
 
@@ -14,11 +12,6 @@ def with_ship_address(headers: DataFrame) -> DataFrame:
     return headers.withColumnsRenamed({f"ship_{field}": field for field in ADDRESS})
 
 
-def respelled(rows: DataFrame, spelling: Callable[[str], Column]) -> DataFrame:
-    """Apply one text rule to all five address fields."""
-    return rows.withColumns({field: spelling(field) for field in ADDRESS})
-
-
 def deliverable(addresses: DataFrame) -> DataFrame:
     """The addresses that an order can be matched to: those with a country and a city."""
     return addresses.where("country IS NOT NULL AND city IS NOT NULL")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property. SQL `trim` removes only the plain space.
@@ -12,26 +14,38 @@ WHITE_SPACE = (
 )
 
 
-def stripped(text: Column | str) -> Column:
-    """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def stripped(name: str) -> Column:
+    """The named column without leading and trailing Unicode white space."""
+    # Most values start and end with visible ASCII; testing those two bytes is far cheaper than `btrim`.
+    first, last = (f"substr(binary({name}), {end}, 1) BETWEEN X'21' AND X'7E'" for end in (1, -1))
+    return F.expr(f"if({first} AND {last}, {name}, btrim({name}, '{WHITE_SPACE}'))")
 
 
-def stripped_or_null(text: Column | str) -> Column:
+def stripped_or_null(name: str) -> Column:
     """Like `stripped`, but blank text becomes null."""
-    return F.nullif(stripped(text), F.lit(""))
+    return F.nullif(stripped(name), F.lit(""))
 
 
-def composed(name: str) -> Column:
+def _composed(name: str) -> Column:
     """The named column in Unicode normal form C.
 
-    Spark has no function for this, but it ships ICU for its collations, and calling that avoids sending
-    every value through a Python worker. ASCII text is already normal and skips the call.
+    Spark has no function for this, but it ships ICU for its collations, and calling that avoids sending every
+    value through a Python worker. ASCII text is normal already and skips the call.
     """
-    compose = f"java_method('com.ibm.icu.text.Normalizer', 'compose', `{name}`, false)"
-    return F.expr(f"if(octet_length(`{name}`) > length(`{name}`), {compose}, `{name}`)")
+    compose = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {name}, false)"
+    return F.expr(f"if(octet_length({name}) > length({name}), {compose}, {name})")
+
+
+def respelled(rows: DataFrame, names: Iterable[str], spelling: Callable[[str], Column]) -> DataFrame:
+    """Apply one text rule to several columns."""
+    return rows.withColumns({name: spelling(name) for name in names})
+
+
+def trimmed(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with plain spaces taken off the ends of the named columns."""
+    return respelled(rows, names, F.trim)
 
 
-def normalized(name: str) -> Column:
-    """The spelling under which text is matched: composed, stripped, null if blank. Case is kept."""
-    return stripped_or_null(composed(name))
+def normalized(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with the named columns as text is matched: stripped, null if blank, and composed. Case is kept."""
+    return respelled(respelled(rows, names, stripped_or_null), names, _composed)

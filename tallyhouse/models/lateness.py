@@ -26,14 +26,14 @@ HASHED_FEATURES = 4096
 
 def _with_features(headers: DataFrame) -> DataFrame:
     lead_days = "datediff(CAST(required_date AS date), CAST(order_date AS date))"
-    return headers.withColumns(
-        {
-            "carrier": F.expr("coalesce(string(ship_via), '')"),
-            "country": F.coalesce(F.lower(normalized("ship_country")), F.lit("")),
-            "month": F.expr("string(month(order_date))"),
-            "log_lead_days": F.expr(f"log1p(greatest({lead_days}, 0))"),
-        }
+    features = headers.selectExpr(
+        "*",
+        "string(ship_via) AS carrier",
+        "lower(ship_country) AS country",
+        "string(month(order_date)) AS month",
+        f"log1p(greatest({lead_days}, 0)) AS log_lead_days",
     )
+    return normalized(features, "country").fillna("", ["carrier", "country"])
 
 
 @scratch_scope()

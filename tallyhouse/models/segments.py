@@ -37,8 +37,8 @@ def customer_measures(orders: DataFrame) -> DataFrame:
 def with_segment(customers: DataFrame) -> DataFrame:
     """Cluster on standardized logarithms, so that neither one measure nor a few big accounts decide everything."""
     logs = [F.expr(f"log1p(greatest(double({name}), 0))") for name in MEASURES]
-    count, *moments = customers.agg(F.count("*"), *(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if not count:
+    moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if not any(spread for _, spread in moments):
         return customers.withColumn("segment", F.lit(0))
     features = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(features)))

@@ -21,7 +21,8 @@ def lookup(rows: DataFrame, members: DataFrame, *on: str, where: str = "true") -
     its key with an aggregation beside it. The null-safe comparison hashes differently and so rules that out.
     """
     renamed = {name: f"_member_{name}" for name in on}
-    equal = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    # Keys are listed from coarse to fine, but a sort-merge join is fastest when it compares the finest first.
+    equal = " AND ".join(f"{name} <=> {other}" for name, other in reversed(renamed.items()))
     joined = rows.join(members.withColumnsRenamed(renamed), F.expr(f"{equal} AND ({where})"), "left")
     return joined.drop(*renamed.values())
 
@@ -40,4 +41,5 @@ def spread_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], *, salt
     rows = in_lanes(rows, f"pmod(xxhash64({salt}), coalesce(_lanes, 1))")
     partners = in_lanes(partners, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *on, "_lane")
-    return spread.join(partners, [*on, "_lane"]).drop("_lane")
+    # Left to itself, Spark could broadcast the spread side and produce everything where the partners are read.
+    return spread.join(partners.hint("merge"), [*on, "_lane"]).drop("_lane")

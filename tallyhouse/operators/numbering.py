@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.slicing import array_literal, slice_numbers
+from tallyhouse.operators.slicing import array_literal, plan_slices
 
 FEWEST_BUCKETS = 64
 MOST_BUCKETS = 65_536
@@ -41,9 +41,8 @@ def numbered(rows: DataFrame, identity: Sequence[str], name: str, *, after: int
 
 def numbered_in_order(rows: DataFrame, step: str, name: str) -> DataFrame:
     """Put the numbers 1..n in front of the rows, in the order of the unique text column `step`."""
-    bucket = slice_numbers(rows, [], step, SMALLEST_SLICE)
-    if bucket is None:
-        bucket = F.lit(0)
+    slices = plan_slices(rows, [], step, SMALLEST_SLICE)
+    bucket = slices.number if slices else F.lit(0)
     return _number(rows, bucket, list(accumulate(_sizes(rows, bucket), initial=0)), [step], name)
 
 

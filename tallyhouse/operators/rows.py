@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,10 +40,15 @@ def top(rows: DataFrame, count: int, measure: str, tie_break: str, rank: str) ->
     return ranked.selectExpr("col.member.*", f"pos + 1 AS {rank}")
 
 
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """SQL expressions by name, as a select list."""
+    return [f"{sql} AS {name}" for name, sql in expressions.items()]
+
+
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """Have SQL aggregates computed while the rows are written, which saves a second pass over them."""
     observation = Observation()
-    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
+    return rows.observe(observation, *map(F.expr, named(measures))), observation
 
 
 def constant_rows(spark: SparkSession, rows: Sequence[tuple], columns: dict[str, str]) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,17 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
 
-def slice_numbers(rows: DataFrame, key: Sequence[str], step: str, smallest_slice: int) -> Column | None:
-    """An expression that numbers the slices of each key in `step` order; None if no key needs cutting.
+class Slices(NamedTuple):
+    """Whether a row's key `is_hot`, and the `number` of its slice: rising with the step, 0 for other keys."""
 
-    A key is cut when it would fill a good part of a shuffle partition on its own. All other keys get
-    slice 0. `step` names a text column.
+    is_hot: Column
+    number: Column
+
+
+def plan_slices(rows: DataFrame, key: Sequence[str], step: str, smallest_slice: int) -> Slices | None:
+    """Cut the keys that would fill a good part of a shuffle partition on their own; None if there is none.
+
+    `step` names the text column that orders a key's rows.
     """
     row_count = rows.count()
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MOST_SLICES)
@@ -34,14 +41,15 @@ def slice_numbers(rows: DataFrame, key: Sequence[str], step: str, smallest_slice
 
     stride = min(SAMPLES_PER_SLICE, int(slice_rows))
     key_hash = F.lpad(F.hex(F.xxhash64(*key)), 16, "0") if key else F.lit("")
-    sampled = defaultdict(list)
+    sampled = defaultdict(set)
     for prefix, place in rows.select(key_hash, step).sample(stride / slice_rows, seed=0).collect():
-        sampled[prefix].append(prefix + place)
+        sampled[prefix].add(prefix + place)
     hot = {prefix: sorted(places) for prefix, places in sampled.items() if len(places) > stride}
     if not hot:
         return None
-    cuts = sorted({cut for places in hot.values() for cut in places[stride::stride]})
-    return F.when(key_hash.isin(*hot), 1 + _cuts_passed(F.concat(key_hash, step), cuts)).otherwise(0)
+    cuts = sorted(cut for places in hot.values() for cut in places[stride::stride])
+    is_hot = key_hash.isin(*hot)
+    return Slices(is_hot, F.when(is_hot, 1 + _cuts_passed(F.concat(key_hash, step), cuts)).otherwise(0))
 
 
 def _cuts_passed(place: Column, cuts: list[str]) -> Column:

@@ -7,13 +7,16 @@ each slice what it inherits from the others. Without a hot key, only the plain w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.slicing import slice_numbers
+from tallyhouse.operators.rows import stack
+from tallyhouse.operators.slicing import Slices, plan_slices
+from tallyhouse.session import together
 from tallyhouse.sources.scratch import materialize
 
 # One task gets through fewer rows than this faster than they could be split.
@@ -44,15 +47,32 @@ _FORWARD = _Direction(
 
 
 class Timeline:
-    """Rows ordered within each key by a text column `step`. Keys must not be null.
+    """Rows ordered within each key by a text column `step`. Keys must not be null."""
 
-    `outline` only shows how rows are spread over keys and steps, so it can be cheaper than the rows
-    themselves: a log before its copies are removed will do. One timeline serves any number of windows.
-    """
-
-    def __init__(self, outline: DataFrame, *key: str):
+    def __init__(self, key: Sequence[str], slices: Slices | None = None):
         self._key = key
-        self._slice = slice_numbers(outline, key, "step", SMALLEST_SLICE)
+        self._slices = slices
+
+    @classmethod
+    def of(cls, outline: DataFrame, *key: str) -> Timeline:
+        """Find the hot keys once, for any number of windows.
+
+        `outline` only shows how rows are spread over keys and steps, so it can be cheaper than the rows
+        themselves: a log before its copies are removed will do.
+        """
+        return cls(key, plan_slices(outline, key, "step", SMALLEST_SLICE))
+
+    def hot_keys_apart(self, job: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        """Run `job(timeline, *inputs)`, which must treat each key on its own, on the hot keys and on the rest.
+
+        Each sliced window costs a shuffle, while a chain of plain windows shares one. A job with many windows
+        therefore does better to slice only the keys that need it.
+        """
+        if self._slices is None:
+            return job(self, *inputs)
+        parts = ((self, self._slices.is_hot), (Timeline(self._key), ~self._slices.is_hot))
+        runs = [partial(job, timeline, *(rows.where(chosen) for rows in inputs)) for timeline, chosen in parts]
+        return stack(together(inputs[0].sparkSession, *runs))
 
     def before(
         self,
@@ -81,10 +101,10 @@ class Timeline:
         return self._look(_FORWARD, rows, [*self._key, *per], nearest or {}, total or {})
 
     def _look(self, way: _Direction, rows: DataFrame, group: list[str], nearest: dict, total: dict) -> DataFrame:
-        if self._slice is None:
+        if self._slices is None:
             return rows.selectExpr("*", *_windows(way, group, "step", nearest, total))
 
-        sliced, slice_key = materialize(rows.withColumn("_slice", self._slice)), [*group, "_slice"]
+        sliced, slice_key = materialize(rows.withColumn("_slice", self._slices.number)), [*group, "_slice"]
         edges = {
             name: f"{way.at_edge}({value}, step) FILTER (WHERE ({value}) IS NOT NULL)"
             for name, value in nearest.items()

@@ -13,13 +13,14 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.quality.profile import ADDITIVE_TOTALS
 from tallyhouse.session import together
 from tallyhouse.sources.schemas import ENTITIES
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 from tallyhouse.staging.dimensions import reload_dimension
 from tallyhouse.staging.fact import DIMENSION_KEYS, FACT_DIMENSIONS, rebuild_staging_fact
 from tallyhouse.warehouse.dimensions import merge_dimension
-from tallyhouse.warehouse.fact import publish_baseline
+from tallyhouse.warehouse.fact import direct_baseline, publish_baseline
 
 logger = logging.getLogger(__name__)
 
@@ -103,10 +104,14 @@ def reload_sales(source: Source, store: Store, *, strict: bool = False) -> None:
     publish_baseline(store, strict=strict)
 
 
+@scratch_scope()
 def ensure_sales(source: Source, store: Store) -> None:
-    """Give a store that has no fact yet its first load."""
-    if not store.warehouse("fact_sales").exists():
-        reload_sales(source, store)
+    """Let changes start before the first night: give a store that has no fact a baseline straight from the source."""
+    fact = store.warehouse("fact_sales")
+    state = fact.manifest()
+    if not state.folders:
+        night, _ = together(store.spark, source.night, partial(load_warehouse_dimensions, source, store, FACT_DIMENSIONS))
+        fact.draft_append(direct_baseline(source, store), onto=state).publish(source_night=night)
 
 
 def inventory(store: Store) -> DataFrame:

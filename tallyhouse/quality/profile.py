@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.money import FACT_AMOUNTS, TOTAL
+from tallyhouse.operators.rows import named
 
 MISCALCULATED = "NOT (net_sales <=> gross_sales - discount_amount)"
 
@@ -17,12 +17,14 @@ ADDITIVE_TOTALS = {"row_count": "count(*)"} | {
 
 
 def profile(lines: DataFrame) -> DataFrame:
-    """One row: the additive totals, exact numbers of orders and products, and rows whose arithmetic is off."""
-    return lines.agg(
-        *(F.expr(f"{sql} AS {name}") for name, sql in ADDITIVE_TOTALS.items()),
-        F.expr("count(DISTINCT order_id) AS order_count"),
-        F.expr("count(DISTINCT product_id) AS product_count"),
-        F.expr(f"count_if({MISCALCULATED}) AS calculation_errors"),
+    """One row: the additive totals, exact numbers of orders and products, and rows whose arithmetic is off.
+
+    Each distinct count scans just its own column. In one aggregation, all the sums would be shuffled along with
+    every order and product.
+    """
+    totals = lines.selectExpr(*named(ADDITIVE_TOTALS), f"count_if({MISCALCULATED}) AS calculation_errors")
+    return totals.withColumns(
+        {f"{name}_count": lines.selectExpr(f"count(DISTINCT {name}_id)").scalar() for name in ("order", "product")}
     )
 
 

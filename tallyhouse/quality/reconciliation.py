@@ -18,8 +18,8 @@ from tallyhouse.quality.profile import profile
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.store import Store
-from tallyhouse.staging.fact import LINE, LOADABLE, with_freight_share
-from tallyhouse.warehouse.fact import DATED, live_lines, trial_lines
+from tallyhouse.staging.fact import LINE, LOADABLE, extracted_members, valued_lines, with_freight_share
+from tallyhouse.warehouse.fact import DATED, live_lines
 
 METRICS = ("row_count", "order_count", "product_count", *FACT_AMOUNTS)
 
@@ -45,7 +45,8 @@ def reconcile_layers(source_lines: DataFrame, staged: DataFrame, published: Data
 
 def fact_reconcile_totals(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Counts and totals of source, staging fact and warehouse baseline. Quarantined lines show as differences."""
-    lines = trial_lines(SourceFolder(spark, source_dir))
+    source = SourceFolder(spark, source_dir)
+    lines = valued_lines(source, extracted_members(source)).where("has_header")
     if target_dir is None:
         lines = materialize(lines.selectExpr(*LINE, *FACT_AMOUNTS, f"{LOADABLE} AS staged", f"{DATED} AS dated"))
         return reconcile_layers(lines, lines.where("staged"), lines.where("staged AND dated"))

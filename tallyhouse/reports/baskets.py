@@ -1,9 +1,9 @@
-"""Exact association rules between pairs of products.
+"""Exact association rules between pairs of products, without pairing up the contents of large baskets.
 
-Pairing up a basket costs the square of its size, so that is done only for small baskets. A product's rules
-need a known number of shared baskets. If the product is in fewer large baskets than that, each of its
-partners must also turn up in a small one, and the large baskets are merely probed for those candidates. Only
-a product that could reach a rule through large baskets alone is joined to their contents.
+A product's rules need a known number of shared baskets. If fewer than that many of its baskets are set aside,
+each of its partners must still turn up in one of the others. So a product's largest baskets never produce
+pairs: they are only probed for the candidates that its smaller baskets have produced. This is the prefix filter
+of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007).
 """
 
 from __future__ import annotations
@@ -16,7 +16,13 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.source import SourceFolder
 
-SMALL_BASKET = 32
+# Baskets up to this size are in size class 0. Each further class holds baskets up to twice as large.
+SMALL_BASKET = 16
+
+# At most this share of the baskets that a rule needs is set aside. Nearer to 1, every chance meeting would be
+# a candidate, and probing a popular product's baskets would cost more than it saves.
+PROBED_SHARE = 0.8
+
 PAIR = ("product_id", "other_product_id")
 
 
@@ -25,46 +31,56 @@ def association_rules(items: DataFrame, *, least_orders: int = 5, least_percent:
 
     A rule needs `least_orders` shared baskets, and at least `least_percent` of the first product's baskets.
     """
-    basket_count = items.selectExpr("count(DISTINCT order_id)").scalar()
-    support = items.groupBy("product_id").agg(F.count("*").alias("baskets")).where(f"baskets >= {least_orders}")
-    sizes = items.groupBy("order_id").count().where(f"count > {SMALL_BASKET}").selectExpr("order_id", "true AS large")
-    frequent = lookup(lookup(items, support, "product_id").where("baskets IS NOT NULL"), sizes, "order_id")
-    frequent = materialize(frequent.drop("baskets"))
-    small, large = frequent.where("large IS NULL").drop("large"), frequent.where("large").drop("large")
-    products = frequent.groupBy("product_id").agg(F.count("*").alias("baskets"), F.count("large").alias("large_baskets"))
-    products = materialize(
-        products.selectExpr("*", f"greatest({least_orders}, (baskets * {least_percent} + 99) div 100) AS needed")
-    )
+    frequent = materialize(_frequent_items(items, least_orders))
+    products = materialize(_probing_plan(frequent, least_orders, least_percent))
+    large = lookup(frequent.where("size_class > 0"), products, "product_id")
+    partners = large.selectExpr("order_id", "product_id AS other_product_id", "baskets AS other_baskets")
+    probed = large.where("size_class >= first_probed_class").select("order_id", "product_id")
+    paired = large.where("size_class < first_probed_class").select("order_id", "product_id", "needed")
 
-    expanded = products.where("large_baskets >= needed").select("product_id")
-    in_large = spread_join(
-        large.toDF("order_id", "other_product_id"),
-        large.join(expanded, "product_id", "semi"),
-        ["order_id"],
-        salt="other_product_id",
-    )
-    met = stack([_pairs_within(small), in_large.select(*PAIR)]).where("product_id <> other_product_id")
-    candidates = lookup(met.groupBy(*PAIR).agg(F.count("*").alias("seen")), products, "product_id").selectExpr(
-        "*", "if(large_baskets < needed, large_baskets, 0) AS unprobed"
-    )
-    candidates = materialize(candidates.where("seen + unprobed >= needed"))
+    in_large = spread_join(partners, paired, ["order_id"], salt="other_product_id").where("other_baskets >= needed")
+    met = stack([_small_pairs(frequent), in_large.select(*PAIR)]).where("product_id <> other_product_id")
+    candidates = lookup(met.groupBy(*PAIR).agg(F.count("*").alias("seen")), products, "product_id")
+    candidates = materialize(candidates.where("seen + probed_baskets >= needed"))
 
-    probes = spread_join(candidates.where("unprobed > 0").select(*PAIR), large, ["product_id"], salt="other_product_id")
-    hits = probes.join(large.toDF("order_id", "other_product_id"), ["order_id", "other_product_id"], "semi")
-    counted = candidates.join(hits.groupBy(*PAIR).count(), list(PAIR), "left")
-    rules = counted.selectExpr("*", "seen + coalesce(count, 0) AS pair_orders").where("pair_orders >= needed")
+    probes = spread_join(probed, candidates.where("probed_baskets > 0").select(*PAIR), ["product_id"], salt="order_id")
+    hits = probes.join(partners, ["order_id", "other_product_id"], "semi").groupBy(*PAIR).count()
+    counted = candidates.join(hits, list(PAIR), "left").selectExpr("*", "seen + coalesce(count, 0) AS pair_orders")
     others = products.selectExpr("product_id AS other_product_id", "baskets AS other_baskets")
     confidence = F.col("pair_orders") / F.col("baskets")
-    return lookup(rules, others, "other_product_id").select(
-        *PAIR,
-        "pair_orders",
-        confidence.alias("confidence"),
-        (confidence / (F.col("other_baskets") / basket_count)).alias("lift"),
+    other_share = F.col("other_baskets") / items.selectExpr("count(DISTINCT order_id)").scalar()
+    return lookup(counted.where("pair_orders >= needed"), others, "other_product_id").select(
+        *PAIR, "pair_orders", confidence.alias("confidence"), (confidence / other_share).alias("lift")
+    )
+
+
+def _frequent_items(items: DataFrame, least_orders: int) -> DataFrame:
+    """The items whose product is common enough for any rule, with the `size_class` of their basket."""
+    common = items.groupBy("product_id").agg(F.count("*").alias("baskets")).where(f"baskets >= {least_orders}")
+    large = items.groupBy("order_id").agg(F.count("*").alias("size")).where(f"size > {SMALL_BASKET}")
+    return lookup(lookup(items, common, "product_id").where("baskets IS NOT NULL"), large, "order_id").selectExpr(
+        "order_id", "product_id", f"coalesce(ceil(log2(size / {SMALL_BASKET})), 0) AS size_class"
+    )
+
+
+def _probing_plan(frequent: DataFrame, least_orders: int, least_percent: int) -> DataFrame:
+    """Per product: its `baskets`, how many a rule needs, and the size classes that are set aside, largest first."""
+    classes = frequent.groupBy("product_id", "size_class").count().selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY product_id) AS baskets",
+        "sum(count) OVER (PARTITION BY product_id ORDER BY size_class DESC) AS this_large",
+    )
+    classes = classes.selectExpr("*", f"greatest({least_orders}, (baskets * {least_percent} + 99) div 100) AS needed")
+    set_aside = f"size_class > 0 AND this_large <= {PROBED_SHARE} * needed"
+    return classes.groupBy("product_id", "baskets", "needed").agg(
+        F.expr(f"sum(if({set_aside}, count, 0)) AS probed_baskets"),
+        F.expr(f"1 + max(if({set_aside}, 0, size_class)) AS first_probed_class"),
     )
 
 
-def _pairs_within(small: DataFrame) -> DataFrame:
-    baskets = small.groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
+def _small_pairs(frequent: DataFrame) -> DataFrame:
+    """The meetings in small baskets: fewer than `SMALL_BASKET` for each item."""
+    baskets = frequent.where("size_class = 0").groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
     return baskets.selectExpr("products", "explode(products) AS product_id").selectExpr(
         "product_id", "explode(products) AS other_product_id"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.addresses import ADDRESS, respelled
+from tallyhouse.functions.addresses import ADDRESS
 from tallyhouse.functions.dates import quarter_label
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import normalized
@@ -26,7 +26,7 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
     a million accounts makes a million links.
     """
     traits = (
-        respelled(accounts, normalized)
+        normalized(accounts, *ADDRESS)
         .selectExpr("*", "regexp_replace(phone, '[^0-9]', '') AS digits")
         .selectExpr(
             "customer_id",

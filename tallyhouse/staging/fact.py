@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailed
-from tallyhouse.functions.addresses import ADDRESS, deliverable, respelled, with_ship_address
+from tallyhouse.functions.addresses import ADDRESS, deliverable, with_ship_address
 from tallyhouse.functions.dates import DATE_KEYS, order_date_keys
 from tallyhouse.functions.money import FACT_AMOUNTS, freight_share, with_fact_amounts
-from tallyhouse.functions.text import stripped
+from tallyhouse.functions.text import respelled, stripped, trimmed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import numbered
 from tallyhouse.operators.rows import observed
@@ -31,6 +31,9 @@ DIMENSION_KEYS = tuple(f"{name}_key" for name in FACT_DIMENSIONS)
 LINE = ("order_id", "product_id")
 LINE_COLUMNS = (*LINE, "customer_id", "employee_id", *DATE_KEYS, "unit_price", "quantity", "discount", *FACT_AMOUNTS)
 
+# The key of a row that exists but was never numbered. Real keys start at 1.
+UNKEYED = 0
+
 LOADABLE = " AND ".join(f"{name}_key IS NOT NULL" for name in REQUIRED_DIMENSIONS)
 
 # Why a line cannot be loaded: the reason, when it applies, and the value that was looked up. Staging takes
@@ -64,9 +67,9 @@ def with_geography_key(orders: DataFrame, geography: DataFrame) -> DataFrame:
 
     Several spellings of an address can match; the lowest key stands for them.
     """
-    places = deliverable(respelled(geography, F.trim)).fillna("", _OPTIONAL_ADDRESS_FIELDS)
+    places = deliverable(trimmed(geography, *ADDRESS)).fillna("", _OPTIONAL_ADDRESS_FIELDS)
     keys = places.groupBy(*ADDRESS).agg(F.min("geography_key").alias("geography_key"))
-    shipped = respelled(with_ship_address(orders), lambda field: stripped(F.expr(f"nullif({field}, '')")))
+    shipped = respelled(with_ship_address(orders), ADDRESS, lambda name: F.when(F.col(name) != "", stripped(name)))
     return lookup(shipped.fillna("", _OPTIONAL_ADDRESS_FIELDS), keys, *ADDRESS)
 
 
@@ -82,9 +85,17 @@ def keyed_lines(lines: DataFrame, orders: DataFrame, dimensions: Mapping[str, Da
     return lookup(with_key(lines, "product"), with_key(with_key(orders, "customer"), "employee"), "order_id")
 
 
+def valued_lines(source: Source, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The source's `keyed_lines` with all four amounts, and with a geography key if that dimension is given."""
+    lines, orders = source.table("order_details"), conformed_orders(source)
+    if "geography" in dimensions:
+        orders = with_geography_key(orders, dimensions["geography"])
+    return with_fact_amounts(keyed_lines(lines, with_freight_share(orders, lines), dimensions))
+
+
 def extracted_members(source: Source) -> dict[str, DataFrame]:
-    """Stand-ins for the required dimensions, for dry runs that need to know only which ids exist."""
-    return {name: source.newest_extract(name).withColumn(f"{name}_key", F.lit(0)) for name in REQUIRED_DIMENSIONS}
+    """Stand-ins for the required dimensions, for runs that need to know only which ids exist."""
+    return {name: source.newest_extract(name).selectExpr("*", f"{UNKEYED}L AS {name}_key") for name in REQUIRED_DIMENSIONS}
 
 
 def lookup_failures(keyed: DataFrame) -> DataFrame:
@@ -108,12 +119,8 @@ def rebuild_staging_fact(source: Source, store: Store, *, strict: bool = False)
     table = store.staging("fact_sales")
     table.drop()
     dimensions = {name: store.staging(f"dim_{name}").read() for name in FACT_DIMENSIONS}
-    lines = source.table("order_details")
-    orders = with_freight_share(with_geography_key(conformed_orders(source), dimensions["geography"]), lines)
     keyed, seen = observed(
-        keyed_lines(with_fact_amounts(lines), orders, dimensions).selectExpr(
-            *LINE_COLUMNS, *DIMENSION_KEYS, "has_header", "order_date"
-        ),
+        valued_lines(source, dimensions).selectExpr(*LINE_COLUMNS, *DIMENSION_KEYS, "has_header", "order_date"),
         quarantined_lines=f"count_if(NOT ({LOADABLE}))",
         lines_without_geography=f"count_if({LOADABLE} AND geography_key IS NULL)",
     )

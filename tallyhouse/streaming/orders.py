@@ -79,7 +79,7 @@ def entry_totals(inserts: DataFrame) -> DataFrame:
             lines.selectExpr("order_id", f"{step('processed_at', 1)} AS step", f"CAST(net_sales AS {TOTAL}) AS net"),
         ]
     )
-    running = Timeline(events, "order_id").before(
+    running = Timeline.of(events, "order_id").before(
         events, total={"lines_so_far": "int(net IS NOT NULL)", "net_so_far": "coalesce(net, 0)"}
     )
     totals = running.where("sign IS NOT NULL").groupBy(*POSITION, "order_id", "customer_id").agg(

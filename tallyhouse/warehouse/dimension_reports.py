@@ -100,13 +100,13 @@ def dimension_vanished_members(spark: SparkSession, source_dir: str) -> DataFram
     """Members that the newest extract lacks although the warehouse keeps them current, and since when."""
     source = SourceFolder(spark, source_dir)
     sightings = stack(
-        source.extracts(name).selectExpr(f"'{name}' AS dimension", f"string({name}_id) AS raw_id", "extracted_at")
+        source.extracts(name).selectExpr(f"'{name}' AS dimension", f"string({name}_id) AS member_id", "extracted_at")
         for name in ENTITIES
     )
-    members = sightings.withColumn("member_id", normalized("raw_id")).where("member_id IS NOT NULL")
+    members = normalized(sightings, "member_id").where("member_id IS NOT NULL")
     last_seen = members.groupBy("dimension", "member_id").agg(F.max("extracted_at").alias("last_seen_at"))
     newest_first = "PARTITION BY dimension ORDER BY extracted_at DESC"
-    nights = sightings.drop("raw_id").distinct().selectExpr(
+    nights = sightings.drop("member_id").distinct().selectExpr(
         "dimension",
         "extracted_at AS last_seen_at",
         f"lag(extracted_at) OVER ({newest_first}) AS missing_since",

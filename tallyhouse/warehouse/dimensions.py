@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.history import load_statistics, versions
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import numbered
-from tallyhouse.operators.rows import stack
+from tallyhouse.operators.rows import named, stack
 from tallyhouse.session import together
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.source import Source, SourceFolder
@@ -92,8 +92,7 @@ def _leading(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def _geography_matches(customers: DataFrame) -> dict:
-    counts = customers.where("is_current = 1").selectExpr(*(f"{sql} AS {name}" for name, sql in MATCH_COUNTS.items()))
-    matches = counts.first().asDict()
+    matches = customers.where("is_current = 1").selectExpr(*named(MATCH_COUNTS)).first().asDict()
     logger.info("warehouse dim_customer: %s", matches)
     return matches
 

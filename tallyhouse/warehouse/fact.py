@@ -7,20 +7,18 @@ changes add higher versions, and a delete adds a tombstone. A line's highest ver
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailed
-from tallyhouse.functions.addresses import respelled
 from tallyhouse.functions.dates import now, timestamp
-from tallyhouse.functions.money import with_fact_amounts
-from tallyhouse.functions.text import normalized
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.rows import latest, observed
+from tallyhouse.operators.rows import named, observed
 from tallyhouse.quality.profile import ADDITIVE_TOTALS, checked_profile, require_same_totals
 from tallyhouse.session import together
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.source import Source
 from tallyhouse.sources.store import Store
 from tallyhouse.staging.fact import (
@@ -29,10 +27,9 @@ from tallyhouse.staging.fact import (
     LINE,
     LINE_COLUMNS,
     LOADABLE,
-    conformed_orders,
+    UNKEYED,
     extracted_members,
-    keyed_lines,
-    with_freight_share,
+    valued_lines,
 )
 from tallyhouse.warehouse.dimensions import current_members
 from tallyhouse.warehouse.members import DIMENSIONS
@@ -56,11 +53,11 @@ DATED = "order_date_key IS NOT NULL"
 def latest_versions(fact: DataFrame) -> DataFrame:
     """Each line's highest version, tombstones included.
 
-    Most lines never change after the load, so only later versions are ranked; the rest pass an anti join.
+    Versions count up without gaps, so the highest is the one without a successor. Finding it that way ranks
+    nothing, has no hot key, and does not even shuffle the fact while the changes are few enough to broadcast.
     """
-    revised = fact.where("cdc_version > 1")
-    untouched = fact.where("cdc_version = 1").join(revised.select(*LINE).distinct(), list(LINE), "anti")
-    return latest(revised, LINE, "cdc_version").unionByName(untouched)
+    superseded = fact.where("cdc_version > 1").selectExpr(*LINE, "cdc_version - 1 AS cdc_version")
+    return fact.join(superseded, superseded.columns, "anti").selectExpr(*fact.columns)
 
 
 def live_lines(fact: DataFrame) -> DataFrame:
@@ -68,9 +65,9 @@ def live_lines(fact: DataFrame) -> DataFrame:
     return latest_versions(fact).where("is_deleted = 0")
 
 
-def as_baseline(lines: DataFrame, loaded_at: datetime | None) -> DataFrame:
+def as_baseline(lines: DataFrame) -> DataFrame:
     """Loaded lines as first versions, which no logged change has made."""
-    first_versions = lines.withColumn("cdc_processed_at", timestamp(loaded_at)).selectExpr(
+    first_versions = lines.withColumn("cdc_processed_at", timestamp(now())).selectExpr(
         "*",
         "'I' AS cdc_operation",
         "1L AS cdc_version",
@@ -80,61 +77,68 @@ def as_baseline(lines: DataFrame, loaded_at: datetime | None) -> DataFrame:
     return first_versions.selectExpr(*FACT_COLUMNS)
 
 
-def trial_lines(source: Source) -> DataFrame:
-    """Every line that has a header, valued and checked as in a load but without giving out keys."""
-    lines = source.table("order_details")
-    orders = with_freight_share(conformed_orders(source), lines)
-    return keyed_lines(with_fact_amounts(lines), orders, extracted_members(source)).where("has_header")
+def _lasting_keys(store: Store, members: Mapping[str, DataFrame], by: str) -> dict[str, DataFrame]:
+    """Per dimension, the `lasting_key` of staged or extracted members beside their column `<dimension>_<by>`.
 
+    The pairs are materialized, so that the planner can tell which are small enough to spare the fact a shuffle.
+    """
 
-def trial_baseline(source: Source) -> DataFrame:
-    """The baseline that a load of this source would publish, with null surrogate keys. Nothing is stored."""
-    accepted = trial_lines(source).where(LOADABLE).where(DATED)
-    no_keys = [f"bigint(NULL) AS {name}" for name in ("sales_key", *DIMENSION_KEYS)]
-    return as_baseline(accepted.selectExpr(*LINE_COLUMNS, *no_keys), None)
-
+    def pair_up(name: str) -> DataFrame:
+        dimension = DIMENSIONS[name]
+        known = dimension.identified(members[name].selectExpr(f"{name}_{by} AS known_by", *dimension.identity))
+        paired = lookup(known, current_members(store, name), *dimension.identity)
+        return materialize(paired.selectExpr(f"known_by AS {name}_{by}", f"{dimension.key} AS lasting_key"))
 
-def _with_warehouse_keys(staged: DataFrame, store: Store) -> DataFrame:
-    """Exchange tonight's staging keys for the lasting keys of the same members."""
-    for name in FACT_DIMENSIONS:
-        key, identity = DIMENSIONS[name].key, DIMENSIONS[name].identity
-        members = store.staging(f"dim_{name}").read().select(key, *identity)
-        if name == "customer":
-            members = members.withColumn("customer_id", normalized("customer_id"))
-        elif name == "geography":
-            members = respelled(members, F.trim)
-        lasting = current_members(store, name).selectExpr(*identity, f"{key} AS lasting_key")
-        exchange = lookup(members, lasting, *identity).select(key, "lasting_key")
-        staged = lookup(staged, exchange, key).drop(key).withColumnRenamed("lasting_key", key)
-    return staged
+    return dict(zip(members, together(store.spark, *(partial(pair_up, name) for name in members))))
 
 
+@scratch_scope()
 def publish_baseline(store: Store, *, strict: bool = False) -> dict:
     """Replace the warehouse fact, versions and tombstones included, by the staging fact, and return a report.
 
-    Lines without an order date go to quarantine; in `strict` mode they also fail the load. The written rows
-    are reconciled with staging before anyone can see them, so a failed load leaves the old fact in place.
+    Tonight's staging keys are exchanged for the lasting keys of the same members. Lines without an order date go
+    to quarantine; in `strict` mode they also fail the load. The written rows are reconciled with staging before
+    anyone can see them, so a failed load leaves the old fact in place.
     """
     staging = store.staging("fact_sales")
     state = staging.manifest()
     staged = staging.read(state)
-    if staged.isEmpty():
-        raise CheckFailed("the staging fact is empty, so the warehouse fact is left as it is")
-
-    baseline = as_baseline(_with_warehouse_keys(staged.where(DATED), store), now())
+    dimensions = {name: store.staging(f"dim_{name}").read() for name in FACT_DIMENSIONS}
     undated, refused = observed(staged.where(f"NOT {DATED}"), **ADDITIVE_TOTALS)
-    draft, expected, _ = together(
+    expected, exchanges, _ = together(
         store.spark,
-        lambda: store.warehouse("fact_sales").draft_replace(baseline),
-        lambda: staged.selectExpr(*(f"{sql} AS {name}" for name, sql in ADDITIVE_TOTALS.items())).first().asDict(),
+        lambda: staged.selectExpr(*named(ADDITIVE_TOTALS)).first().asDict(),
+        lambda: _lasting_keys(store, dimensions, by="key"),
         lambda: store.quarantine("warehouse_fact").replace(undated),
     )
+    if not expected["row_count"]:
+        raise CheckFailed("the staging fact is empty, so the warehouse fact is left as it is")
     if strict and refused.get["row_count"]:
-        draft.discard()
         raise CheckFailed(f"{refused.get['row_count']} lines have no order date in the calendar")
+
+    lines = staged.where(DATED)
+    for key, exchange in zip(DIMENSION_KEYS, exchanges.values()):
+        lines = lookup(lines, exchange, key).drop(key).withColumnRenamed("lasting_key", key)
+    draft = store.warehouse("fact_sales").draft_replace(as_baseline(lines))
     report = checked_profile(draft.written())
     require_same_totals(expected, report, refused.get)
     report["quarantined_lines"] = refused.get["row_count"]
     draft.publish(report=report, source_night=state.notes.get("source_night"))
     logger.info("warehouse fact_sales: %s", report)
     return report
+
+
+def direct_baseline(source: Source, store: Store | None = None) -> DataFrame:
+    """The lines that a load of this source would publish, in one pass that bypasses staging and its reports.
+
+    They take their dimension keys from the store's warehouse dimensions. Without a store they have none.
+    """
+    members = extracted_members(source)
+    if store is not None:
+        members = {"geography": current_members(store, "geography")} | {
+            name: pairs.selectExpr(f"{name}_id", f"coalesce(lasting_key, {UNKEYED}) AS {name}_key")
+            for name, pairs in _lasting_keys(store, members, by="id").items()
+        }
+    keys = {f"{name}_key": f"nullif({name}_key, {UNKEYED})" for name in members}
+    keys = {"sales_key": f"{UNKEYED}L", "geography_key": "bigint(NULL)"} | keys
+    return as_baseline(valued_lines(source, members).where(LOADABLE).where(DATED).selectExpr(*LINE_COLUMNS, *named(keys)))

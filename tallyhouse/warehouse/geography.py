@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.changes.logs import CHANGE, CUSTOMERS, WRITES, distinct_changes
-from tallyhouse.functions.addresses import ADDRESS, respelled
+from tallyhouse.functions.addresses import ADDRESS
 from tallyhouse.functions.text import normalized
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import observed
@@ -27,7 +27,7 @@ MATCH_COUNTS = {
 
 def with_matching_geography(rows: DataFrame, geography: DataFrame) -> DataFrame:
     """For rows with a normalized address, count the `matching_rows` of a dimension and take their lowest key."""
-    spellings = respelled(geography, normalized).groupBy(*ADDRESS)
+    spellings = normalized(geography, *ADDRESS).groupBy(*ADDRESS)
     matches = spellings.agg(F.count("*").alias("matching_rows"), F.min("geography_key").alias("geography_key"))
     return lookup(rows, matches, *ADDRESS).fillna({"matching_rows": 0, "geography_key": UNKNOWN_GEOGRAPHY})
 
@@ -36,7 +36,7 @@ def customer_geography_lookup(spark: SparkSession, source_dir: str) -> DataFrame
     """Find the staging geography of each logged new or changed customer; key 0 marks an unknown address."""
     source = SourceFolder(spark, source_dir)
     changes = distinct_changes(CUSTOMERS.read(source, *ADDRESS).where(WRITES))
-    customers = respelled(changes, normalized).withColumn("customer_id", normalized("customer_id"))
+    customers = normalized(changes, "customer_id", *ADDRESS)
     matched = with_matching_geography(customers, staging_dimension(source, "geography"))
     matched, seen = observed(matched.select(*CHANGE, "customer_id", "matching_rows", "geography_key"), **MATCH_COUNTS)
     matched = materialize(matched)
@@ -46,6 +46,6 @@ def customer_geography_lookup(spark: SparkSession, source_dir: str) -> DataFrame
 
 def geography_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Addresses that the source spells in several ways, with the number of orders whose key that makes ambiguous."""
-    spellings = respelled(address_book(SourceFolder(spark, source_dir)), normalized).groupBy(*ADDRESS)
+    spellings = normalized(address_book(SourceFolder(spark, source_dir)), *ADDRESS).groupBy(*ADDRESS)
     counted = spellings.agg(F.count("*").alias("spellings"), F.sum("order_count").alias("order_count"))
     return counted.where("spellings > 1")

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.addresses import ADDRESS, respelled
-from tallyhouse.functions.text import normalized
+from tallyhouse.functions.addresses import ADDRESS
+from tallyhouse.functions.text import normalized, trimmed
 from tallyhouse.operators.history import compare_loads
 from tallyhouse.operators.rows import earliest, stack
 from tallyhouse.sources.schemas import CATEGORY, CUSTOMER, EMPLOYEE, PRODUCT, SUPPLIER
@@ -25,6 +25,7 @@ class Dimension:
     identity: tuple[str, ...]
     tracked: tuple[str, ...]
     loads: Callable[[Source], DataFrame]
+    spelling: Callable[..., DataFrame] | None = None
 
     @property
     def key(self) -> str:
@@ -34,6 +35,10 @@ class Dimension:
     def table(self) -> str:
         return f"dim_{self.name}"
 
+    def identified(self, rows: DataFrame) -> DataFrame:
+        """Source rows with their identity columns in the form that the warehouse stores."""
+        return self.spelling(rows, *self.identity) if self.spelling else rows
+
     def compare(self, loads: DataFrame, current: DataFrame | None = None) -> DataFrame:
         return compare_loads(loads, self.identity, self.tracked, current)
 
@@ -46,7 +51,7 @@ def _tracked(columns: dict[str, str], text: str = "trim({})", **special: str) ->
 
 def normalized_customers(rows: DataFrame) -> DataFrame:
     """Customers are typed in by hand, so all their text is normalized. A row left without an id is no one."""
-    return rows.withColumns({name: normalized(name) for name in CUSTOMER}).where("customer_id IS NOT NULL")
+    return normalized(rows, *CUSTOMER).where("customer_id IS NOT NULL")
 
 
 def conformed_products(rows: DataFrame) -> DataFrame:
@@ -67,14 +72,14 @@ def _geography_loads(source: Source) -> DataFrame:
     """The addresses of each night. Orders exist only as of the last night, so theirs join that one."""
     homes = stack(source.extracts(entity).select(*ADDRESS, "extracted_at") for entity in ADDRESSED_ENTITIES)
     shipments = ship_addresses(source).withColumn("extracted_at", homes.selectExpr("max(extracted_at)").scalar())
-    return respelled(stack([homes, shipments]), F.trim).where("extracted_at IS NOT NULL").distinct()
+    return trimmed(stack([homes, shipments]), *ADDRESS).where("extracted_at IS NOT NULL").distinct()
 
 
 DIMENSIONS = {
     dimension.name: dimension
     for dimension in (
-        Dimension("geography", ADDRESS, (), _geography_loads),
-        Dimension("customer", ("customer_id",), _tracked(CUSTOMER, text="{}"), _customer_loads),
+        Dimension("geography", ADDRESS, (), _geography_loads, trimmed),
+        Dimension("customer", ("customer_id",), _tracked(CUSTOMER, text="{}"), _customer_loads, normalized),
         Dimension("category", ("category_id",), _tracked(CATEGORY), lambda source: source.extracts("category")),
         Dimension("supplier", ("supplier_id",), _tracked(SUPPLIER), lambda source: source.extracts("supplier")),
         Dimension(

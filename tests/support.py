@@ -13,9 +13,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tallyhouse.changes.logs import ALL_LOGS
-from tallyhouse.expected_sql import expected_sql
+from tallyhouse.expected_sql import expected_sql, with_statements
 from tallyhouse.sources.schemas import TABLES
 
 NIGHT = datetime(2025, 12, 31, 22)
@@ -113,6 +114,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(folder: str, query: str) -> list[tuple]:
+    """Answer a query over the source tables and the library's statements with DuckDB."""
+    return connect(folder).sql(with_statements(query)).fetchall()
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.11g}")
@@ -136,6 +142,21 @@ def assert_matches_sql(frame, folder: str, statement: str, ignore: tuple[str, ..
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 
 
+@contextmanager
+def stopping_at(owner, name: str, when=lambda *arguments, **options: True):
+    """Expect the block to be cut short, as by a crash, at the first call of a function for which `when` holds."""
+    original = getattr(owner, name)
+
+    def stop(*arguments, **options):
+        if when(*arguments, **options):
+            raise RuntimeError("stopped for the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, name, stop)
+        yield
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}
