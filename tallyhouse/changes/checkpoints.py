@@ -66,10 +66,13 @@ class Checkpoints:
         return standing(self.rows(), stage)
 
     def advance(self, stage: str, positions: Mapping[str, Position]) -> None:
+        """Append new rows. They are stamped later than all others even if this machine's clock is behind."""
         if positions:
-            rows = [(stage, table, *position, str(now())) for table, position in positions.items()]
+            rows = [(stage, table, *position, now()) for table, position in positions.items()]
+            after_all = self.rows().selectExpr("max(last_processed_at) + INTERVAL 1 MICROSECOND").scalar()
             saved = constant_rows(self.store.spark, rows, TABLES["cdc_checkpoints"])
-            self.store.state("cdc_checkpoints").append(saved)
+            stamped = saved.withColumn("last_processed_at", F.greatest("last_processed_at", after_all))
+            self.store.state("cdc_checkpoints").append(stamped)
 
 
 def backlog(changes: DataFrame, checkpoints: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def cdc_header_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every logged line insert and update, the order header that was in force at its position."""
     source = SourceFolder(spark, source_dir)
     shown = ("customer_id", "employee_id", "order_date", "freight")
-    timeline = Timeline.of(stack(log.read(source).selectExpr("order_id", VISIBLE_STEP) for log in FACT_LOGS), "order_id")
+    timeline = Timeline.of(stack(source.table(log.table, "order_id", VISIBLE_STEP) for log in FACT_LOGS), "order_id")
     lines = distinct_changes(LINES.read(source).where(WRITES)).selectExpr("*", APPLY_STEP[LINES])
     headers = clean_changes(HEADERS.read(source, *shown))
     return with_header_as_of(lines, headers, f"struct({', '.join([*CHANGE, *shown])})", timeline).selectExpr(

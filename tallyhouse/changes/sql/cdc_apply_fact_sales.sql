@@ -28,7 +28,8 @@ WITH RECURSIVE headers AS (
     SELECT 0::BIGINT AS step, order_id, product_id,
            {customer_id: customer_id, employee_id: employee_id,
             date_keys: [order_date_key, required_date_key, shipped_date_key]} AS header,
-           {price: unit_price, quantity: quantity, discount: discount, gross: gross_sales, rebate: discount_amount} AS line,
+           {price: unit_price, quantity: quantity, discount: discount,
+            gross: gross_sales, rebate: discount_amount} AS line,
            (allocated_freight * 100)::BIGINT AS share_cents, coalesce(cdc_operation, 'D') AS letter,
            coalesce(cdc_version, 0) AS version, ['', '', ''] AS made_by, false AS fresh
     FROM (FROM baseline_lines UNION ALL BY NAME SELECT DISTINCT order_id FROM steps)
@@ -59,8 +60,10 @@ WITH RECURSIVE headers AS (
 )
 SELECT order_id, product_id, header.customer_id, header.employee_id, header.date_keys[1] AS order_date_key,
        header.date_keys[2] AS required_date_key, header.date_keys[3] AS shipped_date_key,
-       line.price AS unit_price, line.quantity, line.discount, line.gross AS gross_sales, line.rebate AS discount_amount,
-       (line.gross - line.rebate)::DECIMAL(14, 2) AS net_sales, (share_cents * 0.01)::DECIMAL(14, 2) AS allocated_freight,
+       line.price AS unit_price, line.quantity, line.discount,
+       line.gross AS gross_sales, line.rebate AS discount_amount,
+       (line.gross - line.rebate)::DECIMAL(14, 2) AS net_sales,
+       (share_cents * 0.01)::DECIMAL(14, 2) AS allocated_freight,
        letter AS cdc_operation, version AS cdc_version, (letter = 'D')::TINYINT AS is_deleted,
        made_by[2] AS start_lsn, made_by[3] AS seq_val, made_by[1] AS source_table
 FROM replay WHERE fresh

@@ -3,7 +3,8 @@ WITH images AS (
            to_json(struct_pack(*COLUMNS(* EXCLUDE (start_lsn, seq_val, operation, processed_at)))) AS image
     FROM header_changes
     UNION ALL
-    SELECT 'Order Details', start_lsn, seq_val, operation, order_id, product_id, to_json([unit_price, quantity, discount])
+    SELECT 'Order Details', start_lsn, seq_val, operation, order_id, product_id,
+           to_json([unit_price, quantity, discount])
     FROM line_changes
 )
 SELECT * EXCLUDE (image),

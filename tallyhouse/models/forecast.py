@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import FIRST_YEAR
 from tallyhouse.functions.money import TOTAL, total
-from tallyhouse.operators.rows import observed
 from tallyhouse.sources.sales import line_sales, with_category
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize_with, scratch_scope
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
 
@@ -64,7 +63,7 @@ def daily_sales_forecast(spark: SparkSession, source_dir: str, target_dir: str |
     """Forecast the last four known weeks from the time before them, and write forecast and actuals side by side."""
     source = SourceFolder(spark, source_dir)
     lines = with_category(line_sales(source).where("full_date IS NOT NULL"), source)
-    daily, seen = observed(lines.groupBy("category_id", "full_date").agg(total("net_sales")), last_day="max(full_date)")
-    daily = materialize(daily)
-    last_known = (seen.get["last_day"] or date(FIRST_YEAR, 1, 1)) - timedelta(HORIZON_DAYS)
+    daily = lines.groupBy("category_id", "full_date").agg(total("net_sales"))
+    daily, seen = materialize_with(daily, last_day="max(full_date)")
+    last_known = (seen["last_day"] or date(FIRST_YEAR, 1, 1)) - timedelta(HORIZON_DAYS)
     return Store.at(spark, target_dir).report("daily_sales_forecast").replace(forecast_after(daily, last_known))

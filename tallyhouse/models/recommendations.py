@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.rows import observed, stack
+from tallyhouse.operators.rows import stack
 from tallyhouse.sources.sales import line_sales
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize_with, scratch_scope
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
 
@@ -25,9 +25,8 @@ IMAGINARY_PURCHASES = 50
 
 def suggestions(purchases: DataFrame) -> DataFrame:
     """The best products for each customer, from one row per purchase with `customer_id` and `product_id`."""
-    habits, seen = observed(purchases.groupBy("customer_id", "product_id").count(), purchases="sum(count)")
-    habits = materialize(habits)
-    appeal = (F.sum("count") * IMAGINARY_PURCHASES / F.lit(seen.get["purchases"])).alias("appeal")
+    habits, seen = materialize_with(purchases.groupBy("customer_id", "product_id").count(), purchases="sum(count)")
+    appeal = (F.sum("count") * IMAGINARY_PURCHASES / F.lit(seen["purchases"])).alias("appeal")
     products = habits.groupBy("product_id").agg(appeal)
 
     best_sellers = products.orderBy(F.desc("appeal"), "product_id").limit(SUGGESTIONS)

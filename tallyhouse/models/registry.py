@@ -16,7 +16,7 @@ def save_model(store: Store, name: str, model: PipelineModel) -> None:
     entry = store.table("models", name)
     folder = OwnFolder(store.spark, f"{entry.path}/trained")
     model.write().save(folder.path)
-    entry.replace(constant_rows(store.spark, [(folder.name, str(now()))], _ENTRY))
+    entry.replace(constant_rows(store.spark, [(folder.name, now())], _ENTRY))
 
 
 def load_model(store: Store, name: str) -> PipelineModel:

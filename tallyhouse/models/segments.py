@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.rows import observed
 from tallyhouse.session import together
 from tallyhouse.sources.sales import order_sales
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_with
 from tallyhouse.sources.source import SourceFolder
 
 SEGMENTS = 5
@@ -28,9 +27,8 @@ def customer_measures(orders: DataFrame) -> DataFrame:
     customers = orders.groupBy("customer_id").agg(
         F.max("full_date").alias("last_day"), F.count("*").alias("order_count"), total("net_sales")
     )
-    customers, seen = observed(customers, today="max(last_day)")
-    customers = materialize(customers)
-    recency = F.datediff(F.lit(seen.get["today"]), "last_day")
+    customers, seen = materialize_with(customers, today="max(last_day)")
+    recency = F.datediff(F.lit(seen["today"]), "last_day")
     return customers.withColumn("recency_days", recency).select("customer_id", *MEASURES)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.rows import observed, stack
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.rows import stack
+from tallyhouse.sources.scratch import materialize, materialize_with
 
 
 def chains(nodes: DataFrame) -> DataFrame:
@@ -30,14 +30,13 @@ def chains(nodes: DataFrame) -> DataFrame:
     )
     unfinished = None
     while True:
-        walk, seen = observed(walk, unfinished="count(ahead)")
-        walk = materialize(walk)
+        walk, seen = materialize_with(walk, unfinished="count(ahead)")
         # Depths have no gaps: once a pass finishes nobody, whoever is left can never finish.
-        if seen.get["unfinished"] in (0, unfinished):
+        if seen["unfinished"] in (0, unfinished):
             return walk.selectExpr(
                 "node", "coalesce(status, 'cyclic') AS status", "if(ahead IS NULL, chain, NULL) AS chain"
             )
-        unfinished = seen.get["unfinished"]
+        unfinished = seen["unfinished"]
         above = walk.selectExpr("node AS ahead", "struct(chain, ahead, status) AS above")
         extended = lookup(walk.where("ahead IS NOT NULL"), above, "ahead").selectExpr(
             "node", "concat(above.chain, chain) AS chain", "above.ahead", "above.status"
@@ -69,15 +68,14 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         walk = stack([walk.where("ahead IS NULL").drop("fell", "reached"), advanced, handed_up]).groupBy("node").agg(
             *(F.max(name).alias(name) for name in ("ahead", "lowest", "fell", "reached")), *sums
         )
-        walk, seen = observed(
+        walk, seen = materialize_with(
             walk, moving="count(ahead)", reached="count(reached)", falling="count_if(fell AND ahead IS NOT NULL)"
         )
-        walk = materialize(walk)
         # Once the reached nodes stop getting fewer they are exactly the loops, and once `lowest` stops
         # falling it is the same all along each loop.
-        if seen.get["moving"] == 0 or (seen.get["reached"] == progress and seen.get["falling"] == 0):
+        if seen["moving"] == 0 or (seen["reached"] == progress and seen["falling"] == 0):
             break
-        progress = seen.get["reached"]
+        progress = seen["reached"]
 
     in_loop = "reached IS NOT NULL AND ahead IS NOT NULL"
     looping = walk.where(in_loop).selectExpr("node", "lowest AS loop")

@@ -110,7 +110,8 @@ def ensure_sales(source: Source, store: Store) -> None:
     fact = store.warehouse("fact_sales")
     state = fact.manifest()
     if not state.folders:
-        night, _ = together(store.spark, source.night, partial(load_warehouse_dimensions, source, store, FACT_DIMENSIONS))
+        load_dimensions = partial(load_warehouse_dimensions, source, store, FACT_DIMENSIONS)
+        night, _ = together(store.spark, source.night, load_dimensions)
         fact.draft_append(direct_baseline(source, store), onto=state).publish(source_night=night)
 
 

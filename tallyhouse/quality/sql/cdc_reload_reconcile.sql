@@ -8,6 +8,7 @@ WITH fresh AS (
 )
 SELECT order_id, product_id,
        CASE WHEN net_sales IS NULL THEN 'missing' WHEN fresh_net IS NULL THEN 'extra'
-            WHEN net_sales <> fresh_net THEN 'amount' WHEN allocated_freight <> fresh_freight THEN 'freight' END AS difference,
+            WHEN net_sales <> fresh_net THEN 'amount' WHEN allocated_freight <> fresh_freight THEN 'freight'
+       END AS difference,
        net_sales AS fact_net, fresh_net, allocated_freight AS fact_freight, fresh_freight
 FROM fact_current_lines FULL JOIN fresh USING (order_id, product_id) WHERE difference IS NOT NULL

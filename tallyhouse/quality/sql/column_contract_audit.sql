@@ -1,6 +1,7 @@
 WITH limits(tables, columns, length_limit) AS (
     VALUES (['customer'], ['customer_id'], 10),
-           (['customer', 'supplier'], ['company_name', 'contact_name', 'contact_title', 'city', 'region', 'country'], 100),
+           (['customer', 'supplier'],
+            ['company_name', 'contact_name', 'contact_title', 'city', 'region', 'country'], 100),
            (['customer', 'supplier'], ['address'], 255),
            (['customer', 'supplier'], ['postal_code'], 20),
            (['customer', 'supplier'], ['phone', 'fax'], 50),

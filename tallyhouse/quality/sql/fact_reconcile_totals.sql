@@ -1,9 +1,11 @@
 WITH lines AS (
     SELECT 'source' AS layer, order_id, product_id, gross, rebate, net, freight_share FROM sold_lines
     UNION ALL
-    SELECT 'staging', order_id, product_id, gross_sales, discount_amount, net_sales, allocated_freight FROM staged_lines
+    SELECT 'staging', order_id, product_id, gross_sales, discount_amount, net_sales, allocated_freight
+    FROM staged_lines
     UNION ALL
-    SELECT 'warehouse', order_id, product_id, gross_sales, discount_amount, net_sales, allocated_freight FROM baseline_lines
+    SELECT 'warehouse', order_id, product_id, gross_sales, discount_amount, net_sales, allocated_freight
+    FROM baseline_lines
 ), metrics AS (
     SELECT layer,
            unnest(['row_count', 'order_count', 'product_count',

@@ -1,7 +1,8 @@
 WITH checks(relation, value, known) AS (
     SELECT 'line_order', order_id::VARCHAR, order_id IN (SELECT order_id FROM order_headers) FROM order_details
     UNION ALL
-    SELECT 'line_product', product_id::VARCHAR, product_id IN (SELECT product_id FROM newest_products) FROM order_details
+    SELECT 'line_product', product_id::VARCHAR, product_id IN (SELECT product_id FROM newest_products)
+    FROM order_details
     UNION ALL
     SELECT 'order_customer', id, id IN (SELECT customer_id FROM newest_customers)
     FROM (SELECT trim(customer_id, (FROM white_space)) AS id FROM order_headers)

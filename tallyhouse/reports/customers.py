@@ -36,8 +36,8 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
         .where("trait IS NOT NULL")
     )
     traits = materialize(traits)
-    first_holders = traits.groupBy("trait").agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
-    links = lookup(traits, first_holders.where("holders > 1"), "trait").select("customer_id", "first_holder")
+    shared = traits.groupBy("trait").agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
+    links = lookup(traits, shared.where("holders > 1"), "trait").select("customer_id", "first_holder")
     roots = component_roots(links).toDF("customer_id", "root")
     grouped = accounts.join(roots, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(root, customer_id) AS group_id"

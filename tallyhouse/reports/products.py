@@ -15,8 +15,8 @@ RECENT_DAYS = 90
 
 def _lines_with_value_then(source: Source, column: str, name: str) -> DataFrame:
     """Lines with their product's `column` on the order date. Nights that leave it alone make no version to try."""
-    nights = source.extracts("product", f"{column} AS {name}")
-    return as_it_was(line_sales(source), versions(compare_loads(nights, ["product_id"], [name])), "product_id", "order_date")
+    history = versions(compare_loads(source.extracts("product", f"{column} AS {name}"), ["product_id"], [name]))
+    return as_it_was(line_sales(source), history, "product_id", "order_date")
 
 
 def sales_by_category_as_was(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ORDER_DATES, calendar_day
 from tallyhouse.functions.money import AMOUNT, cents, freight_share
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.sales import order_sales
 from tallyhouse.sources.source import SourceFolder
 
@@ -23,6 +25,28 @@ def freight_allocation_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.selectExpr("*", f"CAST(allocated_freight - order_freight AS {AMOUNT}) AS drift").where("drift <> 0")
 
 
+def freight_exact_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share out freight so that each order's lines add up to its charge, beside the fact's equal share.
+
+    The cents that equal shares leave over go one each to the lines with the lowest product ids.
+    """
+    source = SourceFolder(spark, source_dir)
+    # Flipping the sign bit makes the hex digits of an id sort like the id.
+    step = "lpad(hex(product_id ^ shiftleft(1L, 63)), 16, '0') AS step"
+    lines = source.table("order_details", "order_id", "product_id", step)
+    charges = source.table("order_headers").join(lines.groupBy("order_id").count(), "order_id").select(
+        "order_id",
+        "count",
+        F.expr("bigint(round(coalesce(freight, 0), 2) * 100) AS charge"),
+        freight_share("freight", F.col("count")).alias("equal_share"),
+    )
+    ranked = Timeline.of(lines, "order_id").before(lines, total={"earlier_lines": "1"})
+    spare_cent = "if(earlier_lines < abs(charge) % count, bigint(sign(charge)), 0)"
+    exact_share = f"CAST((charge div count + {spare_cent}) * 0.01 AS {AMOUNT}) AS exact_share"
+    charged = lookup(ranked, charges, "order_id").where("charge IS NOT NULL")
+    return charged.selectExpr("order_id", "product_id", "equal_share", exact_share)
+
+
 def shipping_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Speed and lateness of each carrier by order month. Orders shipped before they were placed are counted apart."""
     headers = SourceFolder(spark, source_dir).table("order_headers")

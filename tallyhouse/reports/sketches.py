@@ -53,7 +53,7 @@ def estimate_months(sketches: DataFrame, first_month: str, last_month: str) -> D
 
 
 def approx_fact_profile(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store monthly sketches, and estimate from them the distinct orders, products and customers per month and overall."""
+    """Store monthly sketches, and estimate distinct orders, products and customers per month and overall."""
     table = Store.at(spark, target_dir).report("monthly_sketches")
     sketches = table.replace(monthly_sketches(line_sales(SourceFolder(spark, source_dir))))
     return sketches.withColumn("period", F.expr("explode(array(period, 'all'))")).groupBy("period").agg(*_estimates())
@@ -79,7 +79,8 @@ def hot_keys(rows: DataFrame, column: str, share: float = HOT_SHARE) -> DataFram
     candidates = rows.where(F.col(column).isNotNull()).freqItems([column], share / 2).first()[0]
     counts = rows.groupBy(F.when(F.col(column).isin(candidates), F.col(column)).alias("value")).count()
     tally = counts.selectExpr("sum(count) AS table_rows", "collect_list(struct(value, count)) AS counts")
-    hot = tally.selectExpr("table_rows", "inline(counts)").where(f"value IS NOT NULL AND count >= {share}BD * table_rows")
+    counted = tally.selectExpr("table_rows", "inline(counts)")
+    hot = counted.where(f"value IS NOT NULL AND count >= {share}BD * table_rows")
     return hot.selectExpr("string(value) AS key_value", "table_rows", "count AS estimated_rows")
 
 

@@ -4,9 +4,11 @@ WITH RECURSIVE accounts AS (
             FOR field IN [address, city, region, postal_code, country]] AS place
     FROM newest_customers JOIN white_space ON true
 ), links AS MATERIALIZED (
-    SELECT a.customer_id AS one, b.customer_id AS other FROM accounts a JOIN accounts b USING (place) WHERE place[1] <> ''
+    SELECT a.customer_id AS one, b.customer_id AS other
+    FROM accounts a JOIN accounts b USING (place) WHERE place[1] <> ''
     UNION
-    SELECT a.customer_id, b.customer_id FROM accounts a JOIN accounts b USING (digits) WHERE length(digits) >= 7
+    SELECT a.customer_id, b.customer_id
+    FROM accounts a JOIN accounts b USING (digits) WHERE length(digits) >= 7
 ), reach AS (
     SELECT customer_id, customer_id AS member FROM accounts
     UNION

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingState
+from tallyhouse.operators.rows import observed
 from tallyhouse.sources.folders import OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
@@ -43,6 +44,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_with(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of some SQL aggregates that are computed on the way."""
+    rows, seen = observed(rows, **measures)
+    return materialize(rows), seen.get
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free everything that is materialized inside the block, or inside the decorated job, when it ends."""

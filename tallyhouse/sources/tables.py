@@ -14,14 +14,14 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConcurrentWrite, MissingState
+from tallyhouse.operators.pruning import files_holding, in_files
 from tallyhouse.operators.rows import observed
 from tallyhouse.sources.folders import Folder, OwnFolder
 
@@ -73,7 +73,7 @@ class Table:
             raise MissingState(f"there is no table at {self.path}")
         reader = self.spark.read.schema(StructType.fromJson(state.schema))
         rows = reader.parquet(*(f"{self.path}/data/{name}" for name in state.folders))
-        return rows.where(~_in_files(state.rewritten_files)) if state.rewritten_files else rows
+        return rows.where(~in_files(state.rewritten_files)) if state.rewritten_files else rows
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make the rows the whole table and return them as stored."""
@@ -90,7 +90,7 @@ class Table:
             self.claim(Manifest(head.number + 1))
 
     def draft_replace(self, rows: DataFrame) -> Draft:
-        return self._draft(rows, replaces=True)
+        return self._draft(rows, kept=Manifest())
 
     def draft_append(self, rows: DataFrame, *, onto: Manifest | None = None) -> Draft:
         """Rows to add. If they were derived from the table itself, pass the state that was read as `onto`."""
@@ -99,14 +99,18 @@ class Table:
     def draft_merge(self, rows: DataFrame, keys: DataFrame, *, onto: Manifest | None = None) -> Draft:
         """Rows to take the place of all stored rows that match `keys`. Only files with a match are rewritten."""
         onto = onto or self.manifest()
-        touched = []
-        if onto.folders:
-            stored = self.read(onto)
-            matches = stored.select(*keys.columns, "_metadata.file_name").join(keys, keys.columns, "semi")
-            touched = [row.file_name for row in matches.select("file_name").distinct().collect()]
-            if touched:
-                rows = rows.unionByName(stored.where(_in_files(touched)).join(keys, keys.columns, "anti"))
-        return self._draft(rows, onto=onto, rewritten_files=touched)
+        if not onto.folders:
+            return self._draft(rows, onto=onto)
+        stored = self.read(onto)
+        touched = files_holding(stored, keys)
+        others = stored.where(in_files(touched)).join(keys, keys.columns, "anti")
+        kept = replace(onto, rewritten_files=onto.rewritten_files + touched)
+        return self._draft(rows.unionByName(others), onto=onto, kept=kept)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder. Tables that change every half hour need this now and then."""
+        state = self.manifest()
+        self._draft(self.read(state), onto=state, kept=Manifest(notes=state.notes)).publish()
 
     def _draft(self, rows: DataFrame, **how) -> Draft:
         folder = OwnFolder(self.spark, f"{self.path}/data")
@@ -125,15 +129,18 @@ class Table:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not visible yet."""
+    """Rows that are written but not visible yet.
+
+    They may be published only on top of the state `onto`, if one is given. Beside them the table will hold what
+    is `kept`, by default all that it has.
+    """
 
     table: Table
     folder: OwnFolder
     schema: dict
     row_count: int
-    replaces: bool = False
     onto: Manifest | None = None
-    rewritten_files: list[str] = field(default_factory=list)
+    kept: Manifest | None = None
 
     def written(self) -> DataFrame:
         """The rows of this draft alone."""
@@ -156,12 +163,12 @@ class Draft:
         self.folder.remove()
 
     def _state_after(self, head: Manifest, notes: dict) -> Manifest:
-        kept = Manifest() if self.replaces else head
+        kept = self.kept or head
         return Manifest(
             number=head.number + 1,
             schema=self.schema,
             folders=[*kept.folders, self.folder.name],
-            rewritten_files=kept.rewritten_files + self.rewritten_files,
+            rewritten_files=kept.rewritten_files,
             notes=kept.notes | notes | {"run_id": self.table.run_id},
         )
 
@@ -179,7 +186,3 @@ def retried_on_conflict(job: Callable) -> Callable:
         return job(*arguments, **options)
 
     return retrying
-
-
-def _in_files(names: list[str]) -> Column:
-    return F.col("_metadata.file_name").isin(names)

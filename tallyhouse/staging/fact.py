@@ -15,10 +15,9 @@ from tallyhouse.functions.money import FACT_AMOUNTS, freight_share, with_fact_am
 from tallyhouse.functions.text import respelled, stripped, trimmed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import numbered
-from tallyhouse.operators.rows import observed
 from tallyhouse.quality.profile import checked_profile
 from tallyhouse.session import together
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize_with, scratch_scope
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.store import Store
 
@@ -95,7 +94,8 @@ def valued_lines(source: Source, dimensions: Mapping[str, DataFrame]) -> DataFra
 
 def extracted_members(source: Source) -> dict[str, DataFrame]:
     """Stand-ins for the required dimensions, for runs that need to know only which ids exist."""
-    return {name: source.newest_extract(name).selectExpr("*", f"{UNKEYED}L AS {name}_key") for name in REQUIRED_DIMENSIONS}
+    key = F.lit(UNKEYED).cast("bigint")
+    return {name: source.newest_extract(name).withColumn(f"{name}_key", key) for name in REQUIRED_DIMENSIONS}
 
 
 def lookup_failures(keyed: DataFrame) -> DataFrame:
@@ -119,12 +119,11 @@ def rebuild_staging_fact(source: Source, store: Store, *, strict: bool = False)
     table = store.staging("fact_sales")
     table.drop()
     dimensions = {name: store.staging(f"dim_{name}").read() for name in FACT_DIMENSIONS}
-    keyed, seen = observed(
+    keyed, seen = materialize_with(
         valued_lines(source, dimensions).selectExpr(*LINE_COLUMNS, *DIMENSION_KEYS, "has_header", "order_date"),
         quarantined_lines=f"count_if(NOT ({LOADABLE}))",
         lines_without_geography=f"count_if({LOADABLE} AND geography_key IS NULL)",
     )
-    keyed = materialize(keyed)
     loadable = keyed.where(LOADABLE).selectExpr(
         *LINE_COLUMNS, "geography_key IS NOT NULL AS has_geography", *DIMENSION_KEYS
     )
@@ -134,10 +133,10 @@ def rebuild_staging_fact(source: Source, store: Store, *, strict: bool = False)
         lambda: store.quarantine("staging_fact").replace(lookup_failures(keyed).where("reason <> 'order_date'")),
         source.night,
     )
-    if strict and seen.get["quarantined_lines"]:
+    if strict and seen["quarantined_lines"]:
         draft.discard()
-        raise CheckFailed(f"{seen.get['quarantined_lines']} lines fail a required lookup, such as {refused.first()}")
-    report = checked_profile(draft.written()) | seen.get
+        raise CheckFailed(f"{seen['quarantined_lines']} lines fail a required lookup, such as {refused.first()}")
+    report = checked_profile(draft.written()) | seen
     draft.publish(report=report, source_night=night)
     logger.info("staging fact_sales: %s", report)
     return report

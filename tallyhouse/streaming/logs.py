@@ -30,7 +30,9 @@ def land_log(source: SourceFolder, store: Store, log: Log, every: str | None = N
     def land(batch: Batch) -> None:
         arrived = _arrivals(batch.rows)
         totals = stack([stored_or(counts, arrived), arrived]).groupBy("window_start", "operation").agg(
-            F.sum("landed_rows").alias("landed_rows"), F.min("min_lsn").alias("min_lsn"), F.max("max_lsn").alias("max_lsn")
+            F.sum("landed_rows").alias("landed_rows"),
+            F.min("min_lsn").alias("min_lsn"),
+            F.max("max_lsn").alias("max_lsn"),
         )
         stamped = batch.rows.withColumn("loaded_at", timestamp(now()))
         batch.publish_once(raw, lambda: raw.draft_append(stamped))

@@ -9,10 +9,9 @@ from tallyhouse.changes.logs import CHANGE, DELETE, EFFECTIVE, HEADERS, INSERT,
 from tallyhouse.functions.money import TOTAL, with_amounts
 from tallyhouse.operators.rows import earliest, latest, stack
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.batches import Batch, Ledger, run_stream, stored_or
+from tallyhouse.streaming.batches import Batch, Ledger, run_stream
 
 BACKLOG_COLUMNS = ("order_id", "ship_via", "freight", "required_date")
 UNSHIPPED = "shipped_date IS NULL"
@@ -45,9 +44,10 @@ def stream_order_backlog(
 
     def update(batch: Batch) -> None:
         ledger = Ledger(store.state("backlog_changes"), batch, CHANGE)
-        orders, at_start = ledger.touched("order_id"), open_at_start.read()
+        orders, at_start = ledger.touched_orders(), open_at_start.read()
         # Snapshot rows have no position, which sorts before every change.
-        last = latest(stack([ledger.changes(), at_start]).join(orders, "order_id", "semi"), ["order_id"], *CHANGE)
+        states = stack([ledger.changes_of(orders), at_start.join(orders, "order_id", "semi")])
+        last = latest(states, ["order_id"], *CHANGE)
         reopened = last.where(f"{UNSHIPPED} AND NOT operation <=> {DELETE}").select(*BACKLOG_COLUMNS)
         others = (still_open.read() if still_open.exists() else at_start).join(orders, "order_id", "anti")
         published.replace(backlog(still_open.replace(stack([reopened, others]))))
@@ -73,9 +73,10 @@ def entry_totals(inserts: DataFrame) -> DataFrame:
         return f"concat(lpad({micros}, 19, '0'), {rank}, start_lsn, seq_val)"
 
     opens, closes = step(f"processed_at - {ENTRY_SPAN}", 0), step(f"processed_at + {ENTRY_SPAN}", 2)
+    span_ends = f"stack(2, {opens}, -1, {closes}, 1) AS (step, sign)"
     events = stack(
         [
-            headers.selectExpr("order_id", *POSITION, "customer_id", f"stack(2, {opens}, -1, {closes}, 1) AS (step, sign)"),
+            headers.selectExpr("order_id", *POSITION, "customer_id", span_ends),
             lines.selectExpr("order_id", f"{step('processed_at', 1)} AS step", f"CAST(net_sales AS {TOTAL}) AS net"),
         ]
     )
@@ -104,9 +105,8 @@ def stream_new_order_totals(
 
     def value(batch: Batch) -> None:
         ledger = Ledger(store.state("order_entry_inserts"), batch, ("source_table", *POSITION), earliest)
-        orders = ledger.touched("order_id")
-        inserts = materialize(ledger.changes().join(orders, "order_id", "semi"))
-        totals.draft_merge(entry_totals(inserts), orders).publish()
+        orders = ledger.touched_orders()
+        totals.draft_merge(entry_totals(ledger.changes_of(orders)), orders).publish()
         ledger.publish()
 
     run_stream(_inserts(source.stream(HEADERS.table), source.stream(LINES.table)), store, "new_orders", value, every)

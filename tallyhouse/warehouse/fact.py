@@ -49,6 +49,10 @@ FACT_COLUMNS = ("sales_key", *LINE_COLUMNS, *VERSION_COLUMNS, *DIMENSION_KEYS)
 
 DATED = "order_date_key IS NOT NULL"
 
+# A fact that fills fewer files than this is read whole faster than it could be clustered.
+ROWS_PER_FILE = 2_000_000
+FEWEST_FILES = 16
+
 
 def latest_versions(fact: DataFrame) -> DataFrame:
     """Each line's highest version, tombstones included.
@@ -92,6 +96,12 @@ def _lasting_keys(store: Store, members: Mapping[str, DataFrame], by: str) -> di
     return dict(zip(members, together(store.spark, *(partial(pair_up, name) for name in members))))
 
 
+def _clustered(lines: DataFrame, row_count: int) -> DataFrame:
+    """Give each file a range of orders. That costs a shuffle a night, and spares every apply most of the files."""
+    files = row_count // ROWS_PER_FILE
+    return lines.repartitionByRange(files, *LINE).sortWithinPartitions(*LINE) if files >= FEWEST_FILES else lines
+
+
 @scratch_scope()
 def publish_baseline(store: Store, *, strict: bool = False) -> dict:
     """Replace the warehouse fact, versions and tombstones included, by the staging fact, and return a report.
@@ -119,7 +129,7 @@ def publish_baseline(store: Store, *, strict: bool = False) -> dict:
     lines = staged.where(DATED)
     for key, exchange in zip(DIMENSION_KEYS, exchanges.values()):
         lines = lookup(lines, exchange, key).drop(key).withColumnRenamed("lasting_key", key)
-    draft = store.warehouse("fact_sales").draft_replace(as_baseline(lines))
+    draft = store.warehouse("fact_sales").draft_replace(as_baseline(_clustered(lines, expected["row_count"])))
     report = checked_profile(draft.written())
     require_same_totals(expected, report, refused.get)
     report["quarantined_lines"] = refused.get["row_count"]
@@ -141,4 +151,5 @@ def direct_baseline(source: Source, store: Store | None = None) -> DataFrame:
         }
     keys = {f"{name}_key": f"nullif({name}_key, {UNKEYED})" for name in members}
     keys = {"sales_key": f"{UNKEYED}L", "geography_key": "bigint(NULL)"} | keys
-    return as_baseline(valued_lines(source, members).where(LOADABLE).where(DATED).selectExpr(*LINE_COLUMNS, *named(keys)))
+    accepted = valued_lines(source, members).where(LOADABLE).where(DATED)
+    return as_baseline(accepted.selectExpr(*LINE_COLUMNS, *named(keys)))

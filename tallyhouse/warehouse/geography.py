@@ -11,8 +11,7 @@ from tallyhouse.changes.logs import CHANGE, CUSTOMERS, WRITES, distinct_changes
 from tallyhouse.functions.addresses import ADDRESS
 from tallyhouse.functions.text import normalized
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.rows import observed
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_with
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.staging.dimensions import address_book, staging_dimension
 
@@ -38,9 +37,9 @@ def customer_geography_lookup(spark: SparkSession, source_dir: str) -> DataFrame
     changes = distinct_changes(CUSTOMERS.read(source, *ADDRESS).where(WRITES))
     customers = normalized(changes, "customer_id", *ADDRESS)
     matched = with_matching_geography(customers, staging_dimension(source, "geography"))
-    matched, seen = observed(matched.select(*CHANGE, "customer_id", "matching_rows", "geography_key"), **MATCH_COUNTS)
-    matched = materialize(matched)
-    logger.info("logged customers: %s", seen.get)
+    matched = matched.select(*CHANGE, "customer_id", "matching_rows", "geography_key")
+    matched, counts = materialize_with(matched, **MATCH_COUNTS)
+    logger.info("logged customers: %s", counts)
     return matched
 
 

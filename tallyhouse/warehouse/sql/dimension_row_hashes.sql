@@ -3,7 +3,8 @@ WITH members AS (
     FROM category_extracts
     UNION ALL
     SELECT 'supplier', supplier_id, extracted_at,
-           [company_name, contact_name, contact_title, address, city, region, postal_code, country, phone, fax, home_page]
+           [company_name, contact_name, contact_title, address, city, region, postal_code, country,
+            phone, fax, home_page]
     FROM supplier_extracts
     UNION ALL
     SELECT 'product', product_id, extracted_at,

@@ -10,6 +10,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from tallyhouse.functions.addresses import ADDRESS
 from tallyhouse.sources.schemas import CATEGORY, CUSTOMER, EMPLOYEE, ORDER_HEADER, ORDER_LINE, PRODUCT, SUPPLIER
 from tests.support import LANDING, checkpoint, lsn, night
 
@@ -27,7 +28,6 @@ PLACES = [
     ("Isle", None, None, "3", "Lane"),
     (None, None, None, None, None),
 ]
-PLACE_FIELDS = ("country", "region", "city", "postal_code", "address")
 MOMENTS = [
     None,
     datetime(1989, 12, 31, 23, 59),
@@ -74,7 +74,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def row(columns: dict[str, str], **fixed) -> dict:
         values = {name: value(name, kind) for name, kind in columns.items()}
-        place = {prefix + name: text for name, text in zip(PLACE_FIELDS, rng.choice(PLACES)) for prefix in ("", "ship_")}
+        place = {prefix + name: text for name, text in zip(ADDRESS, rng.choice(PLACES)) for prefix in ("", "ship_")}
         if columns is ORDER_HEADER and rng.random() < 0.2:
             values["customer_id"] = rng.choice([None, "NEW", " NEW", "NEVER"])
         return values | {name: text for name, text in place.items() if name in columns} | fixed

@@ -139,7 +139,11 @@ def test_versions_get_current_keys_and_unknowns_are_reported(spark, tmp_path, st
             change(1, INSERT, header(20, ship_country="Land ", ship_city="Town")),
             change(2, INSERT, header(21, customer_id="NOBODY", employee_id=9, required_date=datetime(2099, 1, 1))),
         ],
-        cdc_order_details=[change(3, INSERT, line(20, 2)), change(4, INSERT, line(21, 99)), change(5, INSERT, line(22, 1))],
+        cdc_order_details=[
+            change(3, INSERT, line(20, 2)),
+            change(4, INSERT, line(21, 99)),
+            change(5, INSERT, line(22, 1)),
+        ],
     )
     with pytest.raises(CheckFailed, match="headerless_changes.*unknown_products.*unknown_dates"):
         cdc_apply_fact_sales(spark, folder, store.root, strict=True)

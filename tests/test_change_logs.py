@@ -26,7 +26,9 @@ def positions(rows) -> list[int]:
 
 def test_extract_moves_all_positions_to_one_watermark_and_only_after_all_logs(spark, tmp_path, store):
     folder = write_source(
-        tmp_path / "source", cdc_orders=[change(1, INSERT, header(1))], cdc_order_details=[change(2, INSERT, line(1, 1))]
+        tmp_path / "source",
+        cdc_orders=[change(1, INSERT, header(1))],
+        cdc_order_details=[change(2, INSERT, line(1, 1))],
     )
     with stopping_at(Draft, "publish", when=lambda draft, **notes: draft.table.path.endswith("cdc_customers")):
         cdc_extract(spark, folder, store.root)
@@ -83,7 +85,8 @@ def test_a_replica_ignores_changes_that_land_after_later_ones(spark, tmp_path, s
 def test_a_replica_survives_a_stop_and_a_replay_alters_nothing(spark, tmp_path, store):
     tables = awkward_tables(seed=2)
     changes = tables.pop("cdc_order_details")
-    folder = write_source(tmp_path / "source", cdc_order_details=[row for row in changes if row["seq_val"] > lsn(1)], **tables)
+    landed_first = [row for row in changes if row["seq_val"] > lsn(1)]
+    folder = write_source(tmp_path / "source", cdc_order_details=landed_first, **tables)
     merge_order_details(spark, folder, store.root)
     replica = store.replica("order_details")
     first = rows_of(replica.read())

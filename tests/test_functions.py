@@ -45,7 +45,7 @@ def test_text_rules_agree_with_python(spark):
         ("2.345", 3, "0", False, ("7.04", "0", "7.04")),
         ("2.345", 3, "0", True, ("7.05", "0", "7.05")),
         ("0.005", -1, "0.5", False, ("-0.01", "-0.01", "0")),
-        ("99999999.9999", 2_000_000_000, "0.5", False, ("199999999999800000", "99999999999900000", "99999999999900000")),
+        ("99999999.9999", 2_000_000_000, "0.5", False, ("1999999999998e5", "999999999999e5", "999999999999e5")),
     ],
 )
 def test_amounts_round_step_by_step(spark, price, quantity, discount, price_in_cents, amounts):

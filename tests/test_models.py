@@ -27,9 +27,10 @@ def source_dir(request):
 def test_late_orders_rank_above_punctual_ones(spark, source_dir):
     scored = late_shipment_model(spark, source_dir).collect()
     later = "year(order_date) BETWEEN 2025 AND 2030 AND year(required_date) BETWEEN 1990 AND 2030"
-    outcomes = ask(source_dir, f"SELECT order_id, shipped_date::DATE > required_date::DATE FROM order_headers WHERE {later}")
-    assert Counter(row[:2] for row in scored) == Counter(outcomes)
-    late, punctual = (np.sort([row.late_probability for row in scored if row.was_late is kind]) for kind in (True, False))
+    outcomes = f"SELECT order_id, shipped_date::DATE > required_date::DATE FROM order_headers WHERE {later}"
+    assert Counter(row[:2] for row in scored) == Counter(ask(source_dir, outcomes))
+    late = [row.late_probability for row in scored if row.was_late]
+    punctual = sorted(row.late_probability for row in scored if row.was_late is False)
     beaten = (np.searchsorted(punctual, late, "left") + np.searchsorted(punctual, late, "right")) / 2
     assert beaten.mean() / len(punctual) >= 0.83
 

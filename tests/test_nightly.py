@@ -1,14 +1,19 @@
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.addresses import ADDRESS
+from tallyhouse.operators.pruning import fetch, files_holding
 from tallyhouse.plans import nightly
 from tallyhouse.plans.cycle import cdc_apply_fact_sales
-from tallyhouse.plans.nightly import LAYER_TABLES, nightly_refresh, stage_fact_sales, warehouse_fact_load
+from tallyhouse.plans.nightly import LAYER_TABLES, LAYERS, nightly_refresh, stage_fact_sales, warehouse_fact_load
+from tallyhouse.quality.invariants import warehouse_integrity_audit
 from tallyhouse.quality.reconciliation import fact_reconcile_totals
+from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
 from tallyhouse.staging.fact import FACT_DIMENSIONS, LINE
 from tallyhouse.warehouse import fact
@@ -61,6 +66,42 @@ def test_stored_layers_reconcile_as_a_trial_predicts(spark, loaded, sample_dir):
     assert_matches_sql(fact_reconcile_totals(spark, sample_dir, loaded.root), sample_dir, "fact_reconcile_totals")
 
 
+def test_the_integrity_audit_passes_a_load_and_names_planted_faults(spark, loaded, sample_dir, store):
+    sound = warehouse_integrity_audit(spark, sample_dir, loaded.root)
+    assert rows_of(sound, "checked_rows > 0", "violations") == Counter({(True, 0): 44})
+    faults = {
+        ("staging", "fact_sales"): {"product_key": "-product_key"},
+        ("warehouse", "fact_sales"): {"shipped_date_key": "20250230"},
+        ("warehouse", "dim_customer"): {"is_current": "1Y"},
+        ("warehouse", "dim_employee"): {"version": "version * 2"},
+        ("warehouse", "dim_product"): {"end_date": "start_date"},
+        ("warehouse", "dim_supplier"): {"supplier_key": "supplier_key * 100 + version"},
+        ("warehouse", "dim_category"): {"category_key": "1L"},
+    }
+    for table in product(LAYERS, LAYER_TABLES):
+        spoiled = {name: F.expr(sql) for name, sql in faults.get(table, {}).items()}
+        store.table(*table).replace(loaded.table(*table).read().withColumns(spoiled))
+    broken = warehouse_integrity_audit(spark, sample_dir, store.root).where("violations > 0")
+    assert sorted(rows_of(broken, "table_name", "rule")) == [
+        ("dim_category", "one_member_per_key"),
+        ("dim_customer", "only_last_is_current"),
+        ("dim_employee", "gapless_versions"),
+        ("dim_product", "ends_where_next_starts"),
+        ("dim_supplier", "one_key_per_member"),
+        ("fact_sales", "known_product_key"),
+        ("fact_sales", "known_shipped_date_key"),
+    ]
+
+
+def test_a_large_fact_keeps_recent_orders_in_few_files(spark, sample_dir, store, monkeypatch):
+    monkeypatch.setattr(fact, "ROWS_PER_FILE", 1000)
+    warehouse_fact_load(spark, sample_dir, store.root)
+    stored = store.warehouse("fact_sales").read()
+    recent = stored.select("order_id").distinct().orderBy(F.desc("order_id")).limit(100)
+    assert len(files_holding(stored, recent)) <= 2 < fact.FEWEST_FILES <= len(stored.inputFiles())
+    assert rows_of(fetch(stored, recent)) == rows_of(stored.join(recent, "order_id"))
+
+
 def test_refused_lines_are_quarantined_and_reported(spark, faulty_source, store):
     published = warehouse_fact_load(spark, faulty_source, store.root)
     assert list(rows_of(published, *LINE, "allocated_freight")) == [(1, 1, Decimal("5.00"))]
@@ -78,8 +119,8 @@ def test_strict_mode_fails_instead_of_quarantining(spark, faulty_source, store):
         stage_fact_sales(spark, faulty_source, store.root, strict=True)
     assert not store.staging("fact_sales").exists()
     stage_fact_sales(spark, faulty_source, store.root)
+    nightly.load_warehouse_dimensions(SourceFolder(spark, faulty_source), store, FACT_DIMENSIONS)
     with pytest.raises(CheckFailed, match="no order date"):
-        nightly.load_warehouse_dimensions(nightly.SourceFolder(spark, faulty_source), store, FACT_DIMENSIONS)
         publish_baseline(store, strict=True)
     assert not store.warehouse("fact_sales").exists()
 

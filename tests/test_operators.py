@@ -103,7 +103,8 @@ def test_timeline_equals_a_walk_along_each_key(spark, monkeypatch, smallest_slic
             earlier, later = chain[:place], [other for other in chain[place + 1 :] if other.side == row.side]
             assert row.last_rare == next((other.rare for other in reversed(earlier) if other.rare is not None), None)
             assert row.next_rare == next((other.rare for other in later if other.rare is not None), None)
-            assert (row.sum_before, row.sum_after) == tuple(sum(other.id for other in part) for part in (earlier, later))
+            assert row.sum_before == sum(other.id for other in earlier)
+            assert row.sum_after == sum(other.id for other in later)
 
 
 def _forest(seed: int) -> dict[int, int | None]:
@@ -130,7 +131,9 @@ def test_hierarchy_walks_equal_following_each_pointer(spark, parents):
 
     def chain(path: list[int]) -> tuple:
         beyond = parents[path[-1]]
-        return ("cyclic", None) if beyond in parents else ("rooted" if beyond is None else "orphaned", tuple(path[::-1]))
+        if beyond in parents:
+            return "cyclic", None
+        return "rooted" if beyond is None else "orphaned", tuple(reversed(path))
 
     assert rows_of(chains(nodes)) == Counter((node, *chain(path)) for node, path in paths.items())
     totals = subtree_totals(nodes.selectExpr("*", "node + 1 AS weight"), ["weight"])

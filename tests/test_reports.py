@@ -49,7 +49,7 @@ def test_basket_rules_are_exact_however_many_baskets_are_only_probed(spark, tmp_
     rng = random.Random(4)
     sizes = [60] * 3 + [20] * 12 + [6] * 60 + [2] * 150
     contents = [{0, *rng.sample(range(70), size)} for size in sizes]
-    lines = [line(order, item, quantity=rng.choice([1] * 9 + [0])) for order, items in enumerate(contents) for item in items]
+    lines = [line(order, item, quantity=rng.randrange(10)) for order, items in enumerate(contents) for item in items]
     folder = write_source(tmp_path, order_details=lines)
     assert_matches_sql(product_basket_rules(spark, folder), folder, "product_basket_rules")
 

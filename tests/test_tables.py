@@ -51,6 +51,17 @@ def test_merge_rewrites_only_the_files_that_hold_a_key(spark, store):
     assert dict(table.read().collect()) == {number: "old" for number in range(40) if number != 13} | {12: "new"}
 
 
+def test_compacting_keeps_rows_and_notes(spark, store):
+    table = store.report("numbers")
+    table.replace(spark.range(0, 4, numPartitions=2), night="first")
+    for _ in range(3):
+        table.draft_merge(spark.range(2), keys=spark.range(2)).publish()
+    table.compact()
+    state = table.manifest()
+    assert (len(state.folders), state.rewritten_files, state.notes["night"]) == (1, [], "first")
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+
 def test_a_draft_made_from_an_outdated_state_is_refused(spark, store):
     table = store.report("numbers")
     table.replace(spark.range(1))
