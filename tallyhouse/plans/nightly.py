@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.rows import stack
-from tallyhouse.quality.profile import ADDITIVE_TOTALS
+from tallyhouse.operators.rows import observed, stack
+from tallyhouse.quality.profile import ADDITIVE_TOTALS, MISCALCULATED, require_sound_arithmetic
 from tallyhouse.session import together
 from tallyhouse.sources.schemas import ENTITIES
 from tallyhouse.sources.scratch import scratch_scope
@@ -112,7 +112,10 @@ def ensure_sales(source: Source, store: Store) -> None:
     if not state.folders:
         load_dimensions = partial(load_warehouse_dimensions, source, store, FACT_DIMENSIONS)
         night, _ = together(store.spark, source.night, load_dimensions)
-        fact.draft_append(direct_baseline(source, store), onto=state).publish(source_night=night)
+        baseline, seen = observed(direct_baseline(source, store), errors=f"count_if({MISCALCULATED})")
+        draft = fact.draft_append(baseline, onto=state)
+        require_sound_arithmetic(seen.get["errors"])
+        draft.publish(source_night=night)
 
 
 def inventory(store: Store) -> DataFrame:

@@ -75,6 +75,11 @@ class Table:
         rows = reader.parquet(*(f"{self.path}/data/{name}" for name in state.folders))
         return rows.where(~in_files(state.rewritten_files)) if state.rewritten_files else rows
 
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The table's rows, or no rows in the shape of `like` while nothing has been published."""
+        state = self.manifest()
+        return self.read(state) if state.folders else like.limit(0)
+
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make the rows the whole table and return them as stored."""
         draft = self.draft_replace(rows)

@@ -2,44 +2,36 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.changes.logs import ALL_LOGS, CHANGE, EFFECTIVE, LINES, Log
 from tallyhouse.functions.dates import half_hour, now, timestamp
 from tallyhouse.operators.rows import stack
-from tallyhouse.session import together
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.batches import Batch, Ledger, run_stream, stored_or
+from tallyhouse.streaming.batches import Batch, Ledger, await_streams, start_stream
 
 
-def _arrivals(rows: DataFrame) -> DataFrame:
-    """Each log row as a count of one, in the shape of the arrivals table."""
-    return rows.withColumn("window_start", half_hour("processed_at")).selectExpr(
-        "window_start", "operation", "1L AS landed_rows", "start_lsn AS min_lsn", "start_lsn AS max_lsn"
+def arrivals(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Per log, half hour and operation, the rows that landed and their range of positions. `read` opens a log."""
+    rows = stack(log.tagged(read(log.table).select(*CHANGE, "processed_at")) for log in ALL_LOGS)
+    return rows.groupBy("source_table", half_hour("processed_at").alias("window_start"), "operation").agg(
+        F.count("*").alias("landed_rows"), F.min("start_lsn").alias("min_lsn"), F.max("start_lsn").alias("max_lsn")
     )
 
 
-def land_log(source: SourceFolder, store: Store, log: Log, every: str | None = None) -> DataFrame:
-    """Append every row of a log to its raw table, and return the counts per half hour and operation."""
-    raw, counts = store.raw(log.table), store.report(f"{log.table}_arrivals")
+def start_landing(source: SourceFolder, store: Store, log: Log, every: str | None = None) -> StreamingQuery:
+    """Start appending every row of a log to its raw table."""
+    raw = store.raw(log.table)
 
     def land(batch: Batch) -> None:
-        arrived = _arrivals(batch.rows)
-        totals = stack([stored_or(counts, arrived), arrived]).groupBy("window_start", "operation").agg(
-            F.sum("landed_rows").alias("landed_rows"),
-            F.min("min_lsn").alias("min_lsn"),
-            F.max("max_lsn").alias("max_lsn"),
-        )
-        stamped = batch.rows.withColumn("loaded_at", timestamp(now()))
-        batch.publish_once(raw, lambda: raw.draft_append(stamped))
-        batch.publish_once(counts, lambda: counts.draft_replace(totals))
+        batch.publish_once(raw, lambda: raw.draft_append(batch.rows.withColumn("loaded_at", timestamp(now()))))
 
-    run_stream(source.stream(log.table), store, f"landing_{log.table}", land, every)
-    return log.tagged(stored_or(counts, _arrivals(source.table(log.table))))
+    return start_stream(source.stream(log.table), store, f"landing_{log.table}", land, every)
 
 
 def clean_continuously(source: SourceFolder, store: Store, log: Log, every: str | None = None) -> DataFrame:
@@ -49,8 +41,9 @@ def clean_continuously(source: SourceFolder, store: Store, log: Log, every: str
     def absorb(batch: Batch) -> None:
         Ledger(clean, batch, CHANGE).publish()
 
-    run_stream(source.stream(log.table).where(EFFECTIVE), store, f"cleaning_{log.table}", absorb, every)
-    return stored_or(clean, source.table(log.table))
+    changes = source.stream(log.table).where(EFFECTIVE)
+    await_streams(start_stream(changes, store, f"cleaning_{log.table}", absorb, every))
+    return clean.read_or_empty(source.table(log.table))
 
 
 def stream_cdc_landing(
@@ -58,7 +51,15 @@ def stream_cdc_landing(
 ) -> DataFrame:
     """Land all three logs in raw tables, copies and all, and return what arrived in each half hour."""
     source, store = SourceFolder(spark, source_dir), Store.at(spark, target_dir)
-    return stack(together(spark, *(partial(land_log, source, store, log, every) for log in ALL_LOGS)))
+    counts = store.report("log_arrivals")
+
+    def publish(batch: Batch) -> None:
+        counts.replace(batch.rows)
+
+    # Twelve rows per half hour are few enough for Spark to keep them all, so no late row is turned away.
+    counting = start_stream(arrivals(source.stream), store, "log_arrivals", publish, every, mode="complete")
+    await_streams(counting, *(start_landing(source, store, log, every) for log in ALL_LOGS))
+    return counts.read_or_empty(arrivals(source.table))
 
 
 def stream_cdc_clean(

@@ -11,7 +11,7 @@ from tallyhouse.operators.rows import earliest, latest, stack
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.batches import Batch, Ledger, run_stream
+from tallyhouse.streaming.batches import Batch, Ledger, await_streams, start_stream
 
 BACKLOG_COLUMNS = ("order_id", "ship_via", "freight", "required_date")
 UNSHIPPED = "shipped_date IS NULL"
@@ -55,7 +55,7 @@ def stream_order_backlog(
 
     changes = source.stream(HEADERS.table).where(EFFECTIVE)
     needed = changes.select(*CHANGE, *BACKLOG_COLUMNS, "shipped_date", "processed_at")
-    run_stream(needed, store, "order_backlog", update, every)
+    await_streams(start_stream(needed, store, "order_backlog", update, every))
     return published.read() if published.exists() else backlog(open_at_start.read())
 
 
@@ -109,7 +109,8 @@ def stream_new_order_totals(
         totals.draft_merge(entry_totals(ledger.changes_of(orders)), orders).publish()
         ledger.publish()
 
-    run_stream(_inserts(source.stream(HEADERS.table), source.stream(LINES.table)), store, "new_orders", value, every)
+    inserts = _inserts(source.stream(HEADERS.table), source.stream(LINES.table))
+    await_streams(start_stream(inserts, store, "new_orders", value, every))
     if totals.exists():
         return totals.read()
     return entry_totals(_inserts(source.table(HEADERS.table), source.table(LINES.table)).limit(0))

@@ -12,7 +12,7 @@ from tallyhouse.operators.history import versions
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.batches import Batch, Ledger, run_stream, stored_or
+from tallyhouse.streaming.batches import Batch, Ledger, await_streams, start_stream
 from tallyhouse.warehouse.members import DIMENSIONS, conformed_products
 
 
@@ -43,11 +43,12 @@ def stream_scd2_product(
         batch.publish_once(archive, lambda: archive.draft_append(batch.rows))
         since = batch.rows.selectExpr("min(extracted_at)").first()[0]
         if since is not None:
-            refitted = history_refitted(stored_or(history, shape), conformed_products(archive.read()), timestamp(since))
+            extracts = conformed_products(archive.read())
+            refitted = history_refitted(history.read_or_empty(shape), extracts, timestamp(since))
             batch.publish_once(history, lambda: history.draft_replace(refitted))
 
-    run_stream(source.stream("product_extracts"), store, "product_history", fit_in, every)
-    return stored_or(history, shape)
+    await_streams(start_stream(source.stream("product_extracts"), store, "product_history", fit_in, every))
+    return history.read_or_empty(shape)
 
 
 def _movements(changes: DataFrame, direction: int = 1) -> DataFrame:
@@ -81,9 +82,9 @@ def stream_product_sales_delta(
 
     def add(batch: Batch) -> None:
         ledger = Ledger(store.state("counted_line_changes"), batch, CHANGE)
-        moved = _summed(stored_or(totals, shape), _movements(ledger.accepted), _movements(ledger.displaced, -1))
+        moved = _summed(totals.read_or_empty(shape), _movements(ledger.accepted), _movements(ledger.displaced, -1))
         batch.publish_once(totals, lambda: totals.draft_replace(moved.where("changes > 0")))
         ledger.publish()
 
-    run_stream(source.stream(LINES.table), store, "product_sales_delta", add, every)
-    return stored_or(totals, shape).drop("changes")
+    await_streams(start_stream(source.stream(LINES.table), store, "product_sales_delta", add, every))
+    return totals.read_or_empty(shape).drop("changes")

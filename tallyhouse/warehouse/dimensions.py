@@ -31,7 +31,7 @@ def current_members(store: Store, name: str) -> DataFrame:
 
 @scratch_scope()
 def merge_dimension(source: Source, store: Store, name: str) -> list[dict]:
-    """Merge each extract that the stored dimension has not seen yet, and return the counts of every load.
+    """Merge each extract since the last merged one into the stored dimension, and return the counts of every load.
 
     On an ordinary night that is one extract; after missed nights, or on the first run, it is several. The
     newest extract is always compared, so a repeated run reports it as unchanged. Closed and opened versions

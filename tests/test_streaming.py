@@ -33,7 +33,7 @@ LOGS = ("cdc_orders", "cdc_order_details", "cdc_customers")
 @pytest.mark.parametrize(
     ("job", "streamed", "writes_per_batch"),
     [
-        (stream_cdc_landing, LOGS, 6),
+        (stream_cdc_landing, LOGS, 4),
         (stream_cdc_clean, LOGS, 1),
         (stream_cdc_apply_fact, LOGS, 3),
         (stream_order_backlog, LOGS, 3),
