@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -47,42 +47,54 @@ def chains(nodes: DataFrame) -> DataFrame:
 def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sum the measures over each node and everyone who reaches it, counting each of them once.
 
-    No node is ever paired with each of its ancestors. After a pass, a node holds the totals of those fewer
-    than 2^k steps below it, and hands them to the node 2^k steps `ahead`. That would count the members of a
-    loop repeatedly, so they get the totals of everything that drains into their loop instead.
+    No node is ever paired with each of its ancestors: totals are handed upward in ever longer jumps. That would
+    count the members of a loop repeatedly, so they get the totals of everything that drains into their loop.
     """
-    sums = [F.sum(name).alias(name) for name in measures]
-    nodes = materialize(
+    own = materialize(
         _with_parent_known(nodes).selectExpr(
             "node", "if(parent_known, parent, NULL) AS ahead", "node AS lowest", *measures
         )
     )
-    walk, progress = nodes, None
+    walk, reached_before = own, None
     while True:
-        above = walk.selectExpr("node AS ahead", "struct(ahead, lowest) AS above")
-        moving = walk.where("ahead IS NOT NULL")
-        advanced = lookup(moving, above, "ahead").selectExpr(
-            "node", "above.ahead", "least(lowest, above.lowest) AS lowest", "above.lowest < lowest AS fell", *measures
-        )
-        handed_up = moving.selectExpr("ahead AS node", "true AS reached", *measures)
-        walk = stack([walk.where("ahead IS NULL").drop("fell", "reached"), advanced, handed_up]).groupBy("node").agg(
-            *(F.max(name).alias(name) for name in ("ahead", "lowest", "fell", "reached")), *sums
-        )
         walk, seen = materialize_with(
-            walk, moving="count(ahead)", reached="count(reached)", falling="count_if(fell AND ahead IS NOT NULL)"
+            _double_reach(walk.select(*own.columns), measures),
+            moving="count(ahead)",
+            reached="count(reached)",
+            falling="count_if(fell AND ahead IS NOT NULL)",
         )
         # Once the reached nodes stop getting fewer they are exactly the loops, and once `lowest` stops
         # falling it is the same all along each loop.
-        if seen["moving"] == 0 or (seen["reached"] == progress and seen["falling"] == 0):
+        if seen["moving"] == 0 or (seen["reached"] == reached_before and seen["falling"] == 0):
             break
-        progress = seen["reached"]
-
-    in_loop = "reached IS NOT NULL AND ahead IS NOT NULL"
-    looping = walk.where(in_loop).selectExpr("node", "lowest AS loop")
-    draining = lookup(walk.where("ahead IS NOT NULL").select("node", "ahead"), looping.toDF("ahead", "loop"), "ahead")
-    loop_totals = draining.join(nodes.select("node", *measures), "node").groupBy("loop").agg(*sums)
-    parts = [walk.where(f"NOT ({in_loop})"), lookup(looping, loop_totals, "loop")]
-    return stack(part.select("node", *measures) for part in parts)
+        reached_before = seen["reached"]
+
+    in_loop = F.expr("reached IS NOT NULL AND ahead IS NOT NULL")
+    loops = walk.where(in_loop).selectExpr("node", "lowest AS loop")
+    draining = lookup(walk.where("ahead IS NOT NULL").select("node", "ahead"), loops.toDF("ahead", "loop"), "ahead")
+    loop_totals = draining.join(own, "node").groupBy("loop").agg(*_sums(measures))
+    return stack(part.select("node", *measures) for part in (walk.where(~in_loop), lookup(loops, loop_totals, "loop")))
+
+
+def _double_reach(walk: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Go from a reach of k steps to 2k.
+
+    A node holds the totals of those fewer than k steps below it, the node k steps `ahead` (null past the top),
+    and the `lowest` node on the way there. The result also tells whether any jump `reached` the node, and whether
+    its `lowest` `fell`.
+    """
+    moving = walk.where("ahead IS NOT NULL")
+    above = walk.selectExpr("node AS ahead", "struct(ahead, lowest) AS above")
+    advanced = lookup(moving, above, "ahead").selectExpr(
+        "node", "above.ahead", "least(lowest, above.lowest) AS lowest", "above.lowest < lowest AS fell", *measures
+    )
+    handed_up = moving.selectExpr("ahead AS node", "true AS reached", *measures)
+    pointers = [F.max(name).alias(name) for name in ("ahead", "lowest", "fell", "reached")]
+    return stack([walk.where("ahead IS NULL"), advanced, handed_up]).groupBy("node").agg(*pointers, *_sums(measures))
+
+
+def _sums(measures: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in measures]
 
 
 def _with_parent_known(nodes: DataFrame) -> DataFrame:

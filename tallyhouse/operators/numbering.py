@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.slicing import array_literal, plan_slices
 
-FEWEST_BUCKETS = 64
+FEWEST_BUCKETS = 256
 MOST_BUCKETS = 65_536
 BUCKET_ROWS = 1_000_000
 SMALLEST_SLICE = 64

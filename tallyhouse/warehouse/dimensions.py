@@ -51,7 +51,7 @@ def merge_dimension(source: Source, store: Store, name: str) -> list[dict]:
     statistics, opened = together(
         source.spark,
         lambda: [load.asDict() for load in sorted(load_statistics(compared).collect())],
-        lambda: _opened_versions(compared, dimension, last_key, store),
+        lambda: _with_derived_columns(_opened_versions(compared, dimension, last_key), name, store),
     )
     for load in statistics:
         logger.info("warehouse %s: %s", dimension.table, load)
@@ -72,16 +72,20 @@ def merge_dimension(source: Source, store: Store, name: str) -> list[dict]:
     return statistics
 
 
-def _opened_versions(compared: DataFrame, dimension: Dimension, last_key: int, store: Store) -> DataFrame:
-    """The versions to insert, with keys for first-time members and the columns that are derived per version."""
+def _opened_versions(compared: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
+    """The versions to insert. Members that are seen for the first time get the keys after `last_key`."""
     newcomers = compared.where("outcome = 'new'").select(*dimension.identity)
     new_keys = numbered(newcomers, dimension.identity, "new_key", after=last_key)
     opened = lookup(versions(compared.where("outcome <> 'stored'")), new_keys, *dimension.identity)
-    opened = opened.withColumn(dimension.key, F.coalesce(dimension.key, "new_key")).drop("new_key")
-    if dimension.name == "geography":
-        opened = opened.withColumn("geography_alternate_key", F.expr("sha2(CAST(geography_key AS string), 256)"))
-        return _leading(opened, "geography_key", "geography_alternate_key")
-    if dimension.name == "customer":
+    return opened.withColumn(dimension.key, F.coalesce(dimension.key, "new_key")).drop("new_key")
+
+
+def _with_derived_columns(opened: DataFrame, name: str, store: Store) -> DataFrame:
+    """Add what is worked out once, when a version opens. It is never compared, so it cannot open one itself."""
+    if name == "geography":
+        hashed = opened.withColumn("geography_alternate_key", F.expr("sha2(CAST(geography_key AS string), 256)"))
+        return _leading(hashed, "geography_key", "geography_alternate_key")
+    if name == "customer":
         located = with_matching_geography(opened.drop("geography_key"), current_members(store, "geography"))
         return _leading(located.drop("matching_rows"), "customer_key", "customer_id", "geography_key")
     return opened

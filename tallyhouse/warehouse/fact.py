@@ -145,11 +145,13 @@ def direct_baseline(source: Source, store: Store | None = None) -> DataFrame:
     """
     members = extracted_members(source)
     if store is not None:
-        members = {"geography": current_members(store, "geography")} | {
-            name: pairs.selectExpr(f"{name}_id", f"coalesce(lasting_key, {UNKEYED}) AS {name}_key")
-            for name, pairs in _lasting_keys(store, members, by="id").items()
-        }
-    keys = {f"{name}_key": f"nullif({name}_key, {UNKEYED})" for name in members}
-    keys = {"sales_key": f"{UNKEYED}L", "geography_key": "bigint(NULL)"} | keys
+        for name, pairs in _lasting_keys(store, members, by="id").items():
+            # An extracted id that the warehouse refuses, such as a blank one, still lets its lines load.
+            members[name] = pairs.selectExpr(f"{name}_id", f"coalesce(lasting_key, {UNKEYED}) AS {name}_key")
+        members["geography"] = current_members(store, "geography")
+    keys = {
+        key: f"nullif({key}, {UNKEYED})" if name in members else "bigint(NULL)"
+        for name, key in zip(FACT_DIMENSIONS, DIMENSION_KEYS)
+    }
     accepted = valued_lines(source, members).where(LOADABLE).where(DATED)
-    return as_baseline(accepted.selectExpr(*LINE_COLUMNS, *named(keys)))
+    return as_baseline(accepted.selectExpr(f"{UNKEYED}L AS sales_key", *LINE_COLUMNS, *named(keys)))

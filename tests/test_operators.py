@@ -62,7 +62,7 @@ def test_spread_join_equals_a_plain_join_and_spreads_the_hot_key(spark, monkeypa
     assert max(per_task.values()) < per_task.total() / 3
 
 
-@pytest.mark.parametrize("bucket_rows", [numbering.BUCKET_ROWS, 10])
+@pytest.mark.parametrize("bucket_rows", [numbering.BUCKET_ROWS, 3])
 def test_keys_are_gapless_and_do_not_depend_on_partitioning(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(numbering, "BUCKET_ROWS", bucket_rows)
     members = spark.range(2000).selectExpr("nullif(id div 2, 0) AS one", "nullif(id % 2, 0) AS other")
