@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.rows import observed, stack
 from tallyhouse.quality.profile import ADDITIVE_TOTALS, MISCALCULATED, require_sound_arithmetic
-from tallyhouse.session import together
+from tallyhouse.session import Job, together
 from tallyhouse.sources.schemas import ENTITIES
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.source import Source, SourceFolder
@@ -38,29 +38,34 @@ def _is_done(table: Table) -> bool:
     return table.run_id is not None and table.notes().get("run_id") == table.run_id
 
 
-def _once(table: Table, job: Callable[[], object]) -> None:
+def _once(table: Table, job: Job) -> None:
     if _is_done(table):
         logger.info("%s was already loaded by run %s", table.path, table.run_id)
     else:
         job()
 
 
-def _load_dimensions(store: Store, layer: str, names: Sequence[str], load: Callable[[str], object]) -> None:
-    """Load the dimensions side by side, parents first. A failed parent keeps its dependent from starting."""
+def _load_dimensions(store: Store, layer: str, names: Sequence[str], load: Callable[[str, Job], object]) -> None:
+    """Load the dimensions side by side. `load` gets a name and the job that must succeed first: its parents' loads."""
 
-    def after_parents(name: str) -> None:
-        together(store.spark, *(partial(after_parents, parent) for parent in PARENTS.get(name, ()) if parent in names))
-        _once(store.table(layer, f"dim_{name}"), partial(load, name))
+    def with_parents(name: str) -> None:
+        parents = [partial(with_parents, parent) for parent in PARENTS.get(name, ()) if parent in names]
+        _once(store.table(layer, f"dim_{name}"), lambda: load(name, lambda: together(store.spark, *parents)))
 
     awaited = {parent for name in names for parent in PARENTS.get(name, ())}
-    together(store.spark, *(partial(after_parents, name) for name in names if name not in awaited))
+    together(store.spark, *(partial(with_parents, name) for name in names if name not in awaited))
 
 
 def load_staging_dimensions(source: Source, store: Store, names: Sequence[str]) -> None:
     """Reloading renumbers the staging keys, so the fact that uses the old ones is dropped first."""
+
+    def load(name: str, load_parents: Job) -> None:
+        load_parents()
+        reload_dimension(source, store, name)
+
     fact = store.staging("fact_sales")
     _once(fact, fact.drop)
-    _load_dimensions(store, "staging", names, partial(reload_dimension, source, store))
+    _load_dimensions(store, "staging", names, load)
 
 
 def load_staging_fact(source: Source, store: Store, *, strict: bool = False) -> None:
@@ -68,11 +73,11 @@ def load_staging_fact(source: Source, store: Store, *, strict: bool = False) ->
 
 
 def load_warehouse_dimensions(source: Source, store: Store, names: Sequence[str]) -> None:
-    def load(name: str) -> None:
+    def load(name: str, load_parents: Job) -> None:
         if name == "date":
             store.warehouse("dim_date").replace(store.staging("dim_date").read())
         else:
-            merge_dimension(source, store, name)
+            merge_dimension(source, store, name, after=load_parents)
 
     _load_dimensions(store, "warehouse", names, load)
 

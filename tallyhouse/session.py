@@ -9,6 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Job = Callable[[], object]
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,7 +36,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+def together(spark: SparkSession, *jobs: Job) -> list:
     """Run independent jobs side by side and return their results in order.
 
     All jobs run to their end before the first failure is raised, so none is left writing unattended.

@@ -7,6 +7,7 @@ Members that leave the source stay current, because old sales still point to the
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyhouse.operators.history import load_statistics, versions
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import numbered
 from tallyhouse.operators.rows import named, stack
-from tallyhouse.session import together
+from tallyhouse.session import Job, together
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.store import Store
@@ -30,12 +31,15 @@ def current_members(store: Store, name: str) -> DataFrame:
 
 
 @scratch_scope()
-def merge_dimension(source: Source, store: Store, name: str) -> list[dict]:
+def merge_dimension(source: Source, store: Store, name: str, *, after: Job = lambda: None) -> list[dict]:
     """Merge each extract since the last merged one into the stored dimension, and return the counts of every load.
 
     On an ordinary night that is one extract; after missed nights, or on the first run, it is several. The
     newest extract is always compared, so a repeated run reports it as unchanged. Closed and opened versions
     are published together, and only files that hold a closed version are rewritten.
+
+    `after` loads the dimensions that this one points to. It runs while the extracts are compared, which needs
+    nothing from them, and must succeed before any version is written.
     """
     dimension = DIMENSIONS[name]
     table = store.warehouse(dimension.table)
@@ -45,7 +49,8 @@ def merge_dimension(source: Source, store: Store, name: str) -> list[dict]:
         compared = dimension.compare(unseen, table.read(state).where("is_current = 1"))
     else:
         compared = dimension.compare(dimension.loads(source)).selectExpr(f"bigint(NULL) AS {dimension.key}", "*")
-    compared = materialize(compared.where("outcome <> 'stored' OR is_current = 0"))
+    affected = compared.where("outcome <> 'stored' OR is_current = 0")
+    compared, _ = together(source.spark, partial(materialize, affected), after)
 
     last_key = state.notes.get("last_key", 0)
     statistics, opened = together(
@@ -101,11 +106,11 @@ def _geography_matches(customers: DataFrame) -> dict:
     return matches
 
 
-def _merged(spark: SparkSession, source_dir: str, target_dir: str | None, *names: str) -> DataFrame:
+def _merged(spark: SparkSession, source_dir: str, target_dir: str | None, name: str, *parents: str) -> DataFrame:
     source, store = SourceFolder(spark, source_dir), Store.at(spark, target_dir)
-    for name in names:
-        merge_dimension(source, store, name)
-    return store.warehouse(f"dim_{names[-1]}").read()
+    parent_loads = [partial(merge_dimension, source, store, parent) for parent in parents]
+    merge_dimension(source, store, name, after=lambda: together(spark, *parent_loads))
+    return store.warehouse(f"dim_{name}").read()
 
 
 def scd2_dim_geography(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -115,7 +120,7 @@ def scd2_dim_geography(spark: SparkSession, source_dir: str, target_dir: str | N
 
 def scd2_dim_customer(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Update customer history, after the geography that it points to. Respelled text is no change."""
-    return _merged(spark, source_dir, target_dir, "geography", "customer")
+    return _merged(spark, source_dir, target_dir, "customer", "geography")
 
 
 def scd2_dim_category(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -94,9 +94,10 @@ def deliver(folder: str, table: str, rows: list[dict]) -> None:
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    path = files / f"part-{number}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
-    os.utime(path, (time.time() + number,) * 2)
+    unfinished = files / "_unfinished"
+    pq.write_table(pa.Table.from_pylist(rows, schema), unfinished)
+    os.utime(unfinished, (time.time() + number,) * 2)
+    unfinished.rename(files / f"part-{number}.parquet")
 
 
 def write_source(folder: Path, **tables: list[dict]) -> str:

@@ -151,7 +151,7 @@ def test_a_reload_leaves_no_versions_or_tombstones(spark, tmp_path, store):
 
 
 def test_a_stopped_night_holds_back_dependents_and_resumes_where_it_stopped(spark, faulty_source, store):
-    with stopping_at(nightly, "merge_dimension", when=lambda source, store, name: name == "supplier"):
+    with stopping_at(nightly, "merge_dimension", when=lambda source, store, name, after: name == "supplier"):
         nightly_refresh(spark, faulty_source, store.root, run_id="first")
     missing = {name for name in LAYER_TABLES if not store.warehouse(name).exists()}
     assert missing == {"dim_supplier", "dim_product", "fact_sales"}

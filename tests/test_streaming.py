@@ -1,6 +1,8 @@
 """Streams reach the same result whatever the batches and their order, and across stops."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -74,10 +76,26 @@ def test_a_line_waits_in_quarantine_until_its_header_arrives(spark, tmp_path, st
     assert (stream_cdc_apply_fact(spark, folder, store.root).count(), quarantine.read().count()) == (2, 0)
 
 
-def test_the_stream_restores_its_versions_after_a_reload_and_the_batch_job_repeats_none(spark, tmp_path, store):
+@pytest.mark.parametrize("more_arrives", [True, False])
+def test_a_reload_costs_the_stream_no_versions_and_the_batch_job_repeats_none(spark, tmp_path, store, more_arrives):
     folder = write_source(tmp_path / "source", cdc_order_details=[change(1, AFTER_UPDATE, line(1, 1, quantity=9))])
     stream_cdc_apply_fact(spark, folder, store.root)
     warehouse_fact_load(spark, folder, store.root)
-    deliver(folder, "cdc_orders", [change(2, INSERT, header(8))])
+    if more_arrives:
+        deliver(folder, "cdc_orders", [change(2, INSERT, header(8))])
     assert list(rows_of(stream_cdc_apply_fact(spark, folder, store.root), "quantity")) == [(9,)]
     assert cdc_apply_fact_sales(spark, folder, store.root).count() == 1
+
+
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, store):
+    folder = write_source(tmp_path / "source", cdc_order_details=[change(1, INSERT, line(1, 2))])
+    clean = store.clean("cdc_order_details")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_cdc_clean, spark, folder, store.root, every="100 milliseconds")
+        while not (clean.exists() or job.done()):
+            time.sleep(0.1)
+        deliver(folder, "cdc_order_details", [change(2, INSERT, line(1, 3))])
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert job.result().count() == 2
