@@ -96,6 +96,21 @@ def test_cycles_over_a_growing_log_equal_one_apply(spark, tmp_path, store):
     assert told(store.warehouse("fact_sales").read()) == STORY_VERSIONS
 
 
+def test_a_line_leaves_quarantine_with_the_run_that_brings_its_header(spark, tmp_path, store):
+    folder = write_source(tmp_path / "source", cdc_order_details=[change(1, INSERT, line(7, 1))])
+    quarantine = store.quarantine("headerless_changes")
+    assert (told(cdc_apply_fact_sales(spark, folder, store.root)), quarantine.read().count()) == ([], 1)
+    for position, operation in ((2, INSERT), (3, AFTER_UPDATE)):
+        deliver(folder, "cdc_orders", [change(position, operation, header(7, freight=str(position)))])
+        added = cdc_apply_fact_sales(spark, folder, store.root)
+    assert told(added) == [
+        "1: line 1 I1 net 6.00 freight 2.00",
+        "2: line 1 U2 net 6.00 freight 2.00",
+        "3: line 1 U3 net 6.00 freight 3.00",
+    ]
+    assert quarantine.read().count() == 0
+
+
 def test_a_delete_and_an_insert_at_one_position_give_one_version(spark, tmp_path):
     changes = [change(place, kind, line(1, 1, quantity=place)) for place in (1, 2, 3) for kind in (DELETE, INSERT)]
     assert told(trial_fact(SourceFolder(spark, write_source(tmp_path, cdc_order_details=changes)))) == [
