@@ -12,19 +12,25 @@ from tallyhouse.operators.history import versions
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Draft, Table
 from tallyhouse.streaming.batches import Batch, Ledger, await_streams, start_stream
 from tallyhouse.warehouse.members import DIMENSIONS, conformed_products
 
+PRODUCTS = DIMENSIONS["product"]
 
-def history_refitted(history: DataFrame, extracts: DataFrame, since: Column) -> DataFrame:
+
+def _refit(history: Table, extracts: DataFrame, since: Column) -> Draft:
     """Wind the history back to just before `since`, and merge the extracts from then on again.
 
     For an extract that arrives in order, that is just this extract. A late one brings the nights after it along.
+    Versions that had ended by then stay as they are.
     """
-    earlier = history.where(F.col("start_date") < since)
-    settled = F.coalesce(F.col("end_date") < since, F.lit(False))
-    again = DIMENSIONS["product"].compare(extracts.where(F.col("extracted_at") >= since), earlier.where(~settled))
-    return stack([versions(again), earlier.where(settled)])
+    loads = conformed_products(extracts.where(F.col("extracted_at") >= since))
+    if not history.exists():
+        return history.draft_replace(versions(PRODUCTS.compare(loads)))
+    unsettled = history.read().where(F.col("end_date").isNull() | (F.col("end_date") >= since))
+    again = versions(PRODUCTS.compare(loads, unsettled.where(F.col("start_date") < since)))
+    return history.draft_merge(again, unsettled.select("product_id", "version"))
 
 
 def stream_scd2_product(
@@ -37,18 +43,15 @@ def stream_scd2_product(
     """
     source, store = SourceFolder(spark, source_dir), Store.at(spark, target_dir)
     archive, history = store.raw("product_extracts"), store.warehouse("product_stream_history")
-    shape = versions(DIMENSIONS["product"].compare(DIMENSIONS["product"].loads(source)))
 
     def fit_in(batch: Batch) -> None:
         batch.publish_once(archive, lambda: archive.draft_append(batch.rows))
         since = batch.rows.selectExpr("min(extracted_at)").first()[0]
         if since is not None:
-            extracts = conformed_products(archive.read())
-            refitted = history_refitted(history.read_or_empty(shape), extracts, timestamp(since))
-            batch.publish_once(history, lambda: history.draft_replace(refitted))
+            batch.publish_once(history, lambda: _refit(history, archive.read(), timestamp(since)))
 
     await_streams(start_stream(source.stream("product_extracts"), store, "product_history", fit_in, every))
-    return history.read_or_empty(shape)
+    return history.read_or_empty(versions(PRODUCTS.compare(PRODUCTS.loads(source))))
 
 
 def _movements(changes: DataFrame, direction: int = 1) -> DataFrame:
