@@ -1,7 +1,6 @@
-"""Find a few keys' rows in a large stored table without reading all of it.
+"""Find a few rows in a large Parquet table without reading all of it, where Spark has no filter to push down.
 
-A first pass reads only the key columns and notes which files hold a match. Pass materialized keys: Spark then
-knows their size, and while they are few it broadcasts them instead of shuffling the table.
+A first pass reads only the deciding columns and notes which files hold a match. Only those are read in full.
 """
 
 from __future__ import annotations
@@ -12,18 +11,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
-    """The names of the files in which `stored`, a scan of Parquet files, has one of the keys."""
-    matches = stored.select(*keys.columns, "_metadata.file_name").join(keys, keys.columns, "semi")
-    return [name for (name,) in matches.select("file_name").distinct().collect()]
-
-
 def in_files(names: Sequence[str]) -> Column:
     """A filter that Spark applies while listing files, so that no others are opened."""
-    listed = ", ".join(f"'{name}'" for name in names)
+    listed = ", ".join("'" + name.replace("'", r"\'") + "'" for name in names)
     return F.expr(f"_metadata.file_name IN ({listed})" if names else "false")
 
 
+def files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
+    """The names of the files in which `stored`, a scan of Parquet files, has one of the keys.
+
+    Pass materialized keys: Spark then knows their size, and while they are few it broadcasts them instead of
+    shuffling the table.
+    """
+    return _names(stored.select(*keys.columns, "_metadata.file_name").join(keys, keys.columns, "semi"))
+
+
 def fetch(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that have one of the keys."""
     return stored.where(in_files(files_holding(stored, keys))).join(keys, keys.columns, "semi")
+
+
+def fetch_where(stored: DataFrame, condition: Column) -> DataFrame:
+    """The stored rows that meet a condition. Parquet scans skip nothing on timestamps without time zone."""
+    rows = stored.where(condition)
+    if len(stored.inputFiles()) < 2:
+        return rows
+    return rows.where(in_files(_names(rows.select("_metadata.file_name"))))
+
+
+def _names(matches: DataFrame) -> list[str]:
+    return [name for (name,) in matches.select("file_name").distinct().collect()]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.dates import timestamp
+from tallyhouse.operators.pruning import fetch_where
 from tallyhouse.operators.rows import latest
 from tallyhouse.sources.schemas import TABLES, ddl
 
@@ -38,9 +39,9 @@ class Source(ABC):
         return self.table(f"{entity}_extracts", *wanted)
 
     def newest_extract(self, entity: str) -> DataFrame:
-        """The rows of the last night. The scan skips the row groups of other nights."""
+        """The rows of the last night. Files that hold only other nights are skipped."""
         extracts = self.extracts(entity)
-        return extracts.where(F.col("extracted_at") == extracts.selectExpr("max(extracted_at)").scalar())
+        return fetch_where(extracts, F.col("extracted_at") == extracts.selectExpr("max(extracted_at)").scalar())
 
     def night(self) -> datetime | None:
         """When this copy of the source was taken: the order tables carry no stamp, but the extracts do."""
@@ -57,7 +58,7 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class _LaterNights(Source):
-    """Filters at the scan, so that old nights are never read. The last loaded night stays while it is the newest."""
+    """Filters at the scan, to skip the files of old nights. The last loaded night stays while it is the newest."""
 
     spark: SparkSession
     whole: Source
@@ -68,8 +69,8 @@ class _LaterNights(Source):
         if "extracted_at" not in TABLES[name]:
             return rows
         night, loaded = F.col("extracted_at"), timestamp(self.loaded_through)
-        later = rows.where(night > loaded)
-        return rows.where(night == loaded) if later.select(night).isEmpty() else later
+        nothing_newer = rows.select(night).where(night > loaded).isEmpty()
+        return fetch_where(rows, night == loaded if nothing_newer else night > loaded)
 
     def verify(self, name: str) -> None:
         self.whole.verify(name)

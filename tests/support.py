@@ -120,6 +120,10 @@ def ask(folder: str, query: str) -> list[tuple]:
     return connect(folder).sql(with_statements(query)).fetchall()
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.11g}")

@@ -12,7 +12,7 @@ from tallyhouse.operators.numbering import numbered, numbered_in_order
 from tallyhouse.operators.rows import constant_rows, earliest, latest, top
 from tallyhouse.operators.slicing import plan_slices
 from tallyhouse.operators.timeline import Timeline
-from tests.support import rows_of, settings
+from tests.support import plan_of, rows_of, settings
 
 
 def skewed(spark, count: int):
@@ -50,7 +50,7 @@ def test_lookup_lets_spark_split_a_hot_key_even_between_aggregations_on_it(spark
     with settings(spark, too_large_to_broadcast):
         result = lookup(rows, members, "key").groupBy("key").agg(F.max("step"), F.max("last"))
         result.collect()
-    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(result)
 
 
 def test_spread_join_equals_a_plain_join_and_spreads_the_hot_key(spark, monkeypatch):
