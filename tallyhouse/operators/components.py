@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Passes
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves, and so unlinked nodes, get no row.
     """
     pairs = links.toDF("one", "other").where("one <> other")
-    edges = materialize(pairs.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
+    passes = Passes()
+    edges = passes.write(pairs.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.write(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import stack
-from tallyhouse.sources.scratch import materialize, materialize_with
+from tallyhouse.sources.scratch import Passes, materialize
 
 
 def chains(nodes: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def chains(nodes: DataFrame) -> DataFrame:
         "if(parent_known, parent, NULL) AS ahead",
         "CASE WHEN parent IS NULL THEN 'rooted' WHEN parent_known IS NULL THEN 'orphaned' END AS status",
     )
-    unfinished = None
+    passes, unfinished = Passes(), None
     while True:
-        walk, seen = materialize_with(walk, unfinished="count(ahead)")
+        walk, seen = passes.write_with(walk, unfinished="count(ahead)")
         # Depths have no gaps: once a pass finishes nobody, whoever is left can never finish.
         if seen["unfinished"] in (0, unfinished):
             return walk.selectExpr(
@@ -55,9 +55,9 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
             "node", "if(parent_known, parent, NULL) AS ahead", "node AS lowest", *measures
         )
     )
-    walk, reached_before = own, None
+    passes, walk, reached_before = Passes(), own, None
     while True:
-        walk, seen = materialize_with(
+        walk, seen = passes.write_with(
             _double_reach(walk.select(*own.columns), measures),
             moving="count(ahead)",
             reached="count(reached)",

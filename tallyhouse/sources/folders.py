@@ -21,6 +21,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at()))
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +20,19 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder under `spark.checkpoint.dir`. Only a one-machine session may leave that setting unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise MissingState("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
     return OwnFolder(spark, f"{shared}/tallyhouse")
 
 
+def trial_folder(spark: SparkSession) -> str:
+    """A stand-in for the target folder of a job, which lasts as long as the application."""
+    folder = scratch_folder(spark)
+    folder.remove_on_exit()
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
@@ -33,21 +40,52 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner knows the real size when it decides on a broadcast. The files last until the enclosing
     `scratch_scope` ends, or else as long as the application.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
     rows.write.parquet(folder.path)
     if made is None:
         folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_with(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     """`materialize`, and the values of some SQL aggregates that are computed on the way."""
-    rows, seen = observed(rows, **measures)
-    return materialize(rows), seen.get
+    return Passes().write_with(rows, **measures)
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free whatever it materialized on the way."""
+    return Passes().write_only(build)
+
+
+class Passes:
+    """The state of an iteration. Each pass is materialized, and freed once the next one is written."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        written = _write(rows, self._folder)
+        if previous:
+            previous.remove()
+        return written
+
+    def write_with(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+        """`write`, and the values of some SQL aggregates that are computed on the way."""
+        rows, seen = observed(rows, **measures)
+        return self.write(rows), seen.get
+
+    def write_only(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """`write` what `build` returns, and free whatever it materialized on the way."""
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(self.write, build())
 
 
 @contextmanager

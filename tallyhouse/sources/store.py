@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import trial_folder
 from tallyhouse.sources.tables import Table
 
 
@@ -19,11 +19,7 @@ class Store:
     @classmethod
     def at(cls, spark: SparkSession, target_dir: str | None, run_id: str | None = None) -> Store:
         """The store in a folder. Without one, a trial store that lasts as long as the application."""
-        if target_dir is None:
-            trial = scratch_folder(spark)
-            trial.remove_on_exit()
-            target_dir = trial.path
-        return cls(spark, target_dir, run_id)
+        return cls(spark, target_dir or trial_folder(spark), run_id)
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}", self.run_id)
