@@ -1,4 +1,4 @@
-"""All jobs by name. A job is a public function whose first parameters are `spark` and `source_dir`."""
+"""Jobs by name. A job is a public function whose first parameters are `spark` and `source_dir`."""
 
 from __future__ import annotations
 
@@ -6,16 +6,27 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import tallyhouse
+from tallyhouse import changes, dashboards, models, plans, quality, reports, staging, streaming, warehouse
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs_in(module: ModuleType) -> Jobs:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+    }
+
+
+def jobs() -> Jobs:
+    """All jobs of the sales warehouse."""
     found = {}
-    for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]:
-                found[name] = function
+    for package in (changes, dashboards, models, plans, quality, reports, staging, streaming, warehouse):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))

@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from tallyhouse.catalogue import jobs
+from tallyhouse.catalogue import Jobs, jobs
 from tallyhouse.session import build_session
 
 # The optional parameters that jobs may have, with their command line form.
@@ -20,10 +20,10 @@ OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job of the sales warehouse.")
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one job on a folder of source tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -35,8 +35,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    chosen = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    """Run one of the `available` jobs, by default those of the sales warehouse."""
+    chosen = vars(build_parser(available).parse_args(arguments))
     job, output = chosen.pop("job"), chosen.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
