@@ -29,8 +29,11 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create(self._at(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, name: str, new_name: str) -> None:
         self._files.rename(self._at(name), self._at(new_name))
