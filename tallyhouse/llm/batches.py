@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import io
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
+from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import trial_folder
+
 BATCH_BYTES = 4 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+PACKAGE_ARCHIVE = "tallyhouse-workers.zip"
 
 Batches = Iterator[pa.RecordBatch]
 
+_shipping = threading.Lock()
+
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterator[Sequence]], columns: str) -> DataFrame:
     """Turn the batches of each partition into new ones, which `work` yields as one array per column.
@@ -21,6 +31,7 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterator[Sequence]
     By default Spark sends ten thousand rows at a time, which for long texts is more than a worker should unpack
     at once. So unless the session sets its own limit, batches are limited to `BATCH_BYTES` plus one row.
     """
+    _ship_package(rows.sparkSession)
     settings = rows.sparkSession.conf
     if settings.get(BATCH_SETTING, None) is None:
         settings.set(BATCH_SETTING, BATCH_BYTES)
@@ -37,3 +48,17 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterator[Sequence]
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], columns: str) -> DataFrame:
     """`map_partitions` for work that handles each batch on its own."""
     return map_partitions(rows, lambda batches: map(work, batches), columns)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send this library to the Python workers once per application, unless it came as an archive already."""
+    package = Path(__file__).parents[1]
+    with _shipping:
+        if not package.is_dir() or any(path.endswith(PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        with ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = Folder(spark, trial_folder(spark))
+        folder.write_bytes(PACKAGE_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
