@@ -10,10 +10,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tallyhouse import changes, dashboards, models, plans, quality, reports, staging, streaming, warehouse
-
 Jobs = dict[str, Callable[..., DataFrame]]
 
+PACKAGES = "changes dashboards databases models plans quality repairs reports staging streaming warehouse".split()
+
 
 def jobs_in(module: ModuleType) -> Jobs:
     return {
@@ -26,7 +26,7 @@ def jobs_in(module: ModuleType) -> Jobs:
 def jobs() -> Jobs:
     """All jobs of the sales warehouse."""
     found = {}
-    for package in (changes, dashboards, models, plans, quality, reports, staging, streaming, warehouse):
+    for package in (importlib.import_module(f"tallyhouse.{name}") for name in PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))

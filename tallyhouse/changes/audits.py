@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.changes.logs import (
     AFTER_UPDATE,
+    ALL_LOGS,
     BEFORE_UPDATE,
     CHANGE,
     CUSTOMERS,
@@ -30,7 +32,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import stack
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.session import together
-from tallyhouse.sources.source import SourceFolder
+from tallyhouse.sources.source import Source, SourceFolder
 
 _PROBLEM = f"""
     CASE WHEN previous.operation = {DELETE} AND operation <> {INSERT} THEN 'change_of_deleted'
@@ -60,7 +62,12 @@ def cdc_lost_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cdc_late_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the changes that half-hourly cleaning drops, because a later position had landed before them."""
-    landed = landings(SourceFolder(spark, source_dir)).where(EFFECTIVE)
+    return late_changes(SourceFolder(spark, source_dir))
+
+
+def late_changes(source: Source, logs: Iterable[Log] = ALL_LOGS) -> DataFrame:
+    """The changes that first landed in a later half hour than one at or above their position."""
+    landed = landings(source, logs).where(EFFECTIVE)
     changes = landed.groupBy("source_table", *CHANGE).agg(F.min("processed_at").alias("first_landed_at"))
 
     # Later copies cannot raise a running maximum, so it can be taken over the rows as they landed. The window

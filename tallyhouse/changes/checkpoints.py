@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tallyhouse.operators.rows import constant_rows, latest, stack
 from tallyhouse.sources.schemas import TABLES
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Table
 
 CLEAN, APPLY = "clean", "apply"
 STAGE_LOGS = {CLEAN: ALL_LOGS, APPLY: FACT_LOGS}
@@ -29,15 +30,33 @@ STAGE_LOGS = {CLEAN: ALL_LOGS, APPLY: FACT_LOGS}
 _STORED_POSITION = ("last_processed_lsn", "last_processed_seq_val")
 
 
-def standing(checkpoints: DataFrame, stage: str) -> dict[str, Position]:
-    """A stage's checkpoint by source table. Tables without one are left out."""
+class Mark(NamedTuple):
+    """One checkpoint row. When it was written tells it from other rows with the same position."""
+
+    start_lsn: str
+    seq_val: str
+    written_at: str
+
+    @property
+    def position(self) -> Position:
+        return Position(self.start_lsn, self.seq_val)
+
+
+def standing_marks(checkpoints: DataFrame, stage: str) -> dict[str, Mark]:
+    """The row that counts for a stage, by source table. Tables without one are left out."""
     tables = [log.source_table for log in STAGE_LOGS[stage]]
     rows = checkpoints.where((F.col("stage") == stage) & F.col("source_table").isin(tables))
     newest = latest(rows, ["source_table"], "last_processed_at", *_STORED_POSITION)
-    return {table: Position(*place) for table, *place in newest.select("source_table", *_STORED_POSITION).collect()}
+    marks = newest.selectExpr("source_table", *_STORED_POSITION, "string(last_processed_at)")
+    return {table: Mark(*mark) for table, *mark in marks.collect()}
 
 
-def require_apply_positions(positions: dict[str, Position]) -> dict[str, Position]:
+def standing(checkpoints: DataFrame, stage: str) -> dict[str, Position]:
+    """A stage's checkpoint by source table. Tables without one are left out."""
+    return {table: mark.position for table, mark in standing_marks(checkpoints, stage).items()}
+
+
+def require_apply_positions(positions: dict) -> dict:
     """Without a checkpoint there is no telling which changes the fact already holds."""
     missing = [log.source_table for log in FACT_LOGS if log.source_table not in positions]
     if missing:
@@ -54,13 +73,19 @@ class Checkpoints:
 
     @classmethod
     def of(cls, source: Source, store: Store) -> Checkpoints:
-        return cls(store, source.table("cdc_checkpoints"))
+        if source.has("cdc_checkpoints"):
+            return cls(store, source.table("cdc_checkpoints"))
+        return cls(store, constant_rows(store.spark, [], TABLES["cdc_checkpoints"]))
+
+    @property
+    def own(self) -> Table:
+        return self.store.state("cdc_checkpoints")
+
+    def rows(self) -> DataFrame:
+        return stack([self.handed_over, self.own.read()]) if self.own.exists() else self.handed_over
 
-    def rows(self, saved_until: datetime | str = datetime.max) -> DataFrame:
-        own = self.store.state("cdc_checkpoints")
-        if not own.exists():
-            return self.handed_over
-        return stack([self.handed_over, own.read().where(F.col("last_processed_at") <= timestamp(saved_until))])
+    def marks(self, stage: str) -> dict[str, Mark]:
+        return standing_marks(self.rows(), stage)
 
     def read(self, stage: str) -> dict[str, Position]:
         return standing(self.rows(), stage)
@@ -72,7 +97,7 @@ class Checkpoints:
             after_all = self.rows().selectExpr("max(last_processed_at) + INTERVAL 1 MICROSECOND").scalar()
             saved = constant_rows(self.store.spark, rows, TABLES["cdc_checkpoints"])
             stamped = saved.withColumn("last_processed_at", F.greatest("last_processed_at", after_all))
-            self.store.state("cdc_checkpoints").append(stamped)
+            self.own.append(stamped)
 
 
 def backlog(changes: DataFrame, checkpoints: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ _CHANGE = f"struct({', '.join(CHANGE)})"
 _PRESENT = f"NOT operation <=> {DELETE}"
 
 
-def _deciding_changes(landed: DataFrame, log: Log, columns: Sequence[str]) -> DataFrame:
+def deciding_changes(landed: DataFrame, log: Log, columns: Sequence[str]) -> DataFrame:
+    """The last change of each row that the log has changed."""
     return latest(clean_changes(landed.selectExpr(*columns, *CHANGE, "processed_at")), log.key, *CHANGE).drop(
         "processed_at"
     )
@@ -33,7 +34,7 @@ def _over(snapshot: DataFrame, deciding: DataFrame, log: Log) -> DataFrame:
 
 def after_changes(snapshot: DataFrame, log: Log, landed: DataFrame) -> DataFrame:
     """The snapshot's columns as they are after the landed changes, without storing anything."""
-    return _over(snapshot, _deciding_changes(landed, log, snapshot.columns), log).where(_PRESENT).drop(*CHANGE)
+    return _over(snapshot, deciding_changes(landed, log, snapshot.columns), log).where(_PRESENT).drop(*CHANGE)
 
 
 @retried_on_conflict
@@ -44,9 +45,9 @@ def merge_log(replica: Table, snapshot: DataFrame, log: Log, landed: DataFrame)
     The `snapshot` is the replica's starting point and is read only by the first merge.
     """
     key = list(log.key)
-    deciding = _deciding_changes(landed, log, log.columns)
+    deciding = deciding_changes(landed, log, log.columns)
     state = replica.manifest()
-    if state.folders:
+    if state.exists:
         changed_before = replica.read(state).where("start_lsn IS NOT NULL").selectExpr(*key, f"{_CHANGE} AS stored")
         compared = deciding.join(changed_before, key, "left")
         newer = materialize(compared.where(f"stored IS NULL OR {_CHANGE} > stored").drop("stored"))

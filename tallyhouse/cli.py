@@ -16,6 +16,11 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on rows that would otherwise be quarantined or reported"},
     "run_id": {"help": "name of this run, such as its date; repeat it to resume after a stop"},
     "every": {"help": "keep running with this trigger interval, such as '30 minutes'"},
+    "copied_through": {"help": "last log sequence number whose changes the order tables hold"},
+    "position": {"nargs": 2, "metavar": ("START_LSN", "SEQ_VAL"), "help": "a position in the change logs"},
+    "extracted_at": {"help": "stamp of tonight's extract (yyyy-mm-dd hh:mm:ss); repeat it to resume after a stop"},
+    "staging_url": {"required": True, "help": "JDBC URL of the staging database"},
+    "warehouse_url": {"required": True, "help": "JDBC URL of the warehouse database"},
     "train_before": {"help": "learn only from orders before this day (yyyy-mm-dd)"},
 }
 
@@ -27,7 +32,7 @@ def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("source_dir", help="folder of the source tables")
+        command.add_argument("source_dir", help="folder of the source tables; loads and cycles also take a JDBC URL")
         command.add_argument("--output", help="new folder for the job's result as Parquet; without it, show a few rows")
         for parameter, form in OPTIONS.items():
             if parameter in inspect.signature(job).parameters:

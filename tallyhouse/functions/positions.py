@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LSN_DIGITS = 20
+
 
 class Position(NamedTuple):
     """A transaction's commit position, and a place within that transaction."""

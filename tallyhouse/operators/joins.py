@@ -20,10 +20,19 @@ def lookup(rows: DataFrame, members: DataFrame, *on: str, where: str = "true") -
     It can split only a join whose shuffles serve nothing else, which is not so when a plain equi-join shares
     its key with an aggregation beside it. The null-safe comparison hashes differently and so rules that out.
     """
+    return _null_safe_join(rows, members, on, where, "left")
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of the keys. Null matches null."""
+    return _null_safe_join(rows, keys, keys.columns, "true", "anti")
+
+
+def _null_safe_join(rows: DataFrame, members: DataFrame, on: Sequence[str], where: str, how: str) -> DataFrame:
     renamed = {name: f"_member_{name}" for name in on}
     # Keys are listed from coarse to fine, but a sort-merge join is fastest when it compares the finest first.
     equal = " AND ".join(f"{name} <=> {other}" for name, other in reversed(renamed.items()))
-    joined = rows.join(members.withColumnsRenamed(renamed), F.expr(f"{equal} AND ({where})"), "left")
+    joined = rows.join(members.withColumnsRenamed(renamed), F.expr(f"{equal} AND ({where})"), how)
     return joined.drop(*renamed.values())
 
 

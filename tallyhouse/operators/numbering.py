@@ -19,6 +19,9 @@ MOST_BUCKETS = 65_536
 BUCKET_ROWS = 1_000_000
 SMALLEST_SLICE = 64
 
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+SERIAL_BITS = 33
+
 
 def numbered(rows: DataFrame, identity: Sequence[str], name: str, *, after: int = 0) -> DataFrame:
     """Put a surrogate key `after + 1 .. after + n` in front of rows that are unique by `identity`.
@@ -46,6 +49,17 @@ def numbered_in_order(rows: DataFrame, step: str, name: str) -> DataFrame:
     return _number(rows, bucket, list(accumulate(_sizes(rows, bucket), initial=0)), [step], name)
 
 
+def numbered_by_serial(rows: DataFrame, serial: str, name: str) -> DataFrame:
+    """Put the numbers 1..n in front of stored rows, in place of their `serial`. Nothing is shuffled.
+
+    The serial is a stored `monotonically_increasing_id`. Rows may be missing from the end of each partition that
+    it was given in, but from nowhere else.
+    """
+    bucket, within = F.shiftright(serial, SERIAL_BITS).cast("int"), F.col(serial).bitwiseAND((1 << SERIAL_BITS) - 1)
+    firsts = array_literal(list(accumulate(_sizes(rows, bucket), initial=1)), "bigint")
+    return rows.select((F.get(firsts, bucket) + within).alias(name), "*").drop(serial)
+
+
 def _sizes(rows: DataFrame, bucket: Column) -> list[int]:
     counts = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
     return [counts.get(number, 0) for number in range(max(counts, default=0) + 1)]

@@ -8,19 +8,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.changes.checkpoints import Checkpoints
+from tallyhouse.changes.progress import handover_notes
+from tallyhouse.databases.extract import open_source
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.rows import observed, stack
-from tallyhouse.quality.profile import ADDITIVE_TOTALS, MISCALCULATED, require_sound_arithmetic
+from tallyhouse.operators.rows import stack
+from tallyhouse.quality.profile import ADDITIVE_TOTALS
 from tallyhouse.session import Job, together
 from tallyhouse.sources.schemas import ENTITIES
-from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.source import Source, SourceFolder
+from tallyhouse.sources.source import Source
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 from tallyhouse.staging.dimensions import reload_dimension
 from tallyhouse.staging.fact import DIMENSION_KEYS, FACT_DIMENSIONS, rebuild_staging_fact
 from tallyhouse.warehouse.dimensions import merge_dimension
-from tallyhouse.warehouse.fact import direct_baseline, publish_baseline
+from tallyhouse.warehouse.fact import publish_baseline
 
 logger = logging.getLogger(__name__)
 
@@ -68,8 +70,12 @@ def load_staging_dimensions(source: Source, store: Store, names: Sequence[str])
     _load_dimensions(store, "staging", names, load)
 
 
-def load_staging_fact(source: Source, store: Store, *, strict: bool = False) -> None:
-    _once(store.staging("fact_sales"), partial(rebuild_staging_fact, source, store, strict=strict))
+def load_staging_fact(source: Source, store: Store, *, strict: bool = False, copied_through: str | None = None) -> None:
+    def load() -> None:
+        handover = handover_notes(Checkpoints.of(source, store), copied_through)
+        rebuild_staging_fact(source, store, handover, strict=strict)
+
+    _once(store.staging("fact_sales"), load)
 
 
 def load_warehouse_dimensions(source: Source, store: Store, names: Sequence[str]) -> None:
@@ -82,45 +88,38 @@ def load_warehouse_dimensions(source: Source, store: Store, names: Sequence[str]
     _load_dimensions(store, "warehouse", names, load)
 
 
-def run_nightly(source: Source, store: Store, *, strict: bool = False) -> None:
+def run_nightly(source: Source, store: Store, *, strict: bool = False, copied_through: str | None = None) -> None:
     """Load all tables of both layers. A failure stops whatever depends on the failed job.
 
     Every job can be repeated without harm. If the store has a `run_id`, a repeated run also skips the tables
-    that this run has already published.
+    that this run has already published. `copied_through` is the last log sequence number whose changes the order
+    tables hold, and so where applying goes on; by default the source's own apply checkpoints say that.
     """
     together(store.spark, *(partial(source.verify, name) for name in SOURCE_TABLES))
     load_staging_dimensions(source, store, ALL_DIMENSIONS)
     together(
         store.spark,
-        partial(load_staging_fact, source, store, strict=strict),
+        partial(load_staging_fact, source, store, strict=strict, copied_through=copied_through),
         partial(load_warehouse_dimensions, source, store, ALL_DIMENSIONS),
     )
     _once(store.warehouse("fact_sales"), partial(publish_baseline, store, strict=strict))
 
 
-def reload_sales(source: Source, store: Store, *, strict: bool = False) -> None:
+def reload_sales(source: Source, store: Store, *, strict: bool = False, copied_through: str | None = None) -> None:
     """The part of the night that the warehouse fact needs: its four dimensions, in both layers, and itself."""
 
     def stage() -> None:
         load_staging_dimensions(source, store, FACT_DIMENSIONS)
-        load_staging_fact(source, store, strict=strict)
+        load_staging_fact(source, store, strict=strict, copied_through=copied_through)
 
     together(store.spark, stage, partial(load_warehouse_dimensions, source, store, FACT_DIMENSIONS))
     publish_baseline(store, strict=strict)
 
 
-@scratch_scope()
-def ensure_sales(source: Source, store: Store) -> None:
-    """Let changes start before the first night: give a store that has no fact a baseline straight from the source."""
-    fact = store.warehouse("fact_sales")
-    state = fact.manifest()
-    if not state.folders:
-        load_dimensions = partial(load_warehouse_dimensions, source, store, FACT_DIMENSIONS)
-        night, _ = together(store.spark, source.night, load_dimensions)
-        baseline, seen = observed(direct_baseline(source, store), errors=f"count_if({MISCALCULATED})")
-        draft = fact.draft_append(baseline, onto=state)
-        require_sound_arithmetic(seen.get["errors"])
-        draft.publish(source_night=night)
+def ensure_sales(source: Source, store: Store, *, strict: bool = False) -> None:
+    """Let changes start before the first night, by loading the fact of a store that has none."""
+    if not store.warehouse("fact_sales").exists():
+        reload_sales(source, store, strict=strict)
 
 
 def inventory(store: Store) -> DataFrame:
@@ -148,10 +147,11 @@ def nightly_refresh(
     *,
     run_id: str | None = None,
     strict: bool = False,
+    copied_through: str | None = None,
 ) -> DataFrame:
     """Run the whole nightly load and describe what it stored. Repeat a `run_id` to resume where it stopped."""
     store = Store.at(spark, target_dir, run_id)
-    run_nightly(SourceFolder(spark, source_dir), store, strict=strict)
+    run_nightly(open_source(spark, source_dir), store, strict=strict, copied_through=copied_through)
     return inventory(store)
 
 
@@ -159,16 +159,21 @@ def stage_fact_sales(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Rebuild the staging fact, after the staging dimensions whose keys it holds."""
-    source, store = SourceFolder(spark, source_dir), Store.at(spark, target_dir)
+    source, store = open_source(spark, source_dir), Store.at(spark, target_dir)
     load_staging_dimensions(source, store, FACT_DIMENSIONS)
     load_staging_fact(source, store, strict=strict)
     return store.staging("fact_sales").read()
 
 
 def warehouse_fact_load(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    strict: bool = False,
+    copied_through: str | None = None,
 ) -> DataFrame:
     """Publish a new baseline of the warehouse fact, and return it without the dimension keys that it stores."""
     store = Store.at(spark, target_dir)
-    reload_sales(SourceFolder(spark, source_dir), store, strict=strict)
+    reload_sales(open_source(spark, source_dir), store, strict=strict, copied_through=copied_through)
     return store.warehouse("fact_sales").read().drop(*DIMENSION_KEYS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.money import FACT_AMOUNTS, TOTAL
@@ -23,9 +23,11 @@ def profile(lines: DataFrame) -> DataFrame:
     every order and product.
     """
     totals = lines.selectExpr(*named(ADDITIVE_TOTALS), f"count_if({MISCALCULATED}) AS calculation_errors")
-    return totals.withColumns(
-        {f"{name}_count": lines.selectExpr(f"count(DISTINCT {name}_id)").scalar() for name in ("order", "product")}
-    )
+    return totals.withColumns(distinct_counts(lines))
+
+
+def distinct_counts(lines: DataFrame) -> dict[str, Column]:
+    return {f"{name}_count": lines.selectExpr(f"count(DISTINCT {name}_id)").scalar() for name in ("order", "product")}
 
 
 def require_sound_arithmetic(calculation_errors: int) -> None:

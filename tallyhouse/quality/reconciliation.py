@@ -1,7 +1,6 @@
 """Compare the fact with where it came from.
 
-With a target folder these reports read the stored tables. Without one they work out what a load would store,
-which needs no keys and publishes nothing.
+These reports read the stored tables. A store that has no fact is first loaded by the ordinary jobs.
 """
 
 from __future__ import annotations
@@ -9,27 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.changes.apply import trial_fact
 from tallyhouse.changes.logs import HEADERS, LINES
 from tallyhouse.changes.replicas import after_changes
 from tallyhouse.functions.money import FACT_AMOUNTS, TOTAL, total, with_fact_amounts
 from tallyhouse.operators.rows import stack
+from tallyhouse.plans.cycle import stored_fact
+from tallyhouse.plans.nightly import ensure_sales
 from tallyhouse.quality.profile import profile
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.source import Source, SourceFolder
+from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
-from tallyhouse.staging.fact import LINE, LOADABLE, extracted_members, valued_lines, with_freight_share
-from tallyhouse.warehouse.fact import DATED, live_lines
+from tallyhouse.staging.fact import LINE, UNKEYED, extracted_members, valued_lines, with_freight_share
+from tallyhouse.warehouse.fact import Fact
 
 METRICS = ("row_count", "order_count", "product_count", *FACT_AMOUNTS)
 
 
-def _fact(source: Source, target_dir: str | None) -> DataFrame:
-    if target_dir is None:
-        return trial_fact(source)
-    return Store(source.spark, target_dir).warehouse("fact_sales").read()
-
-
 def reconcile_layers(source_lines: DataFrame, staged: DataFrame, published: DataFrame) -> DataFrame:
     """One row per metric with its value in each layer, and whether each layer matches the one before."""
     layers = {"source_value": source_lines, "staging_value": staged, "warehouse_value": published}
@@ -45,13 +38,10 @@ def reconcile_layers(source_lines: DataFrame, staged: DataFrame, published: Data
 
 def fact_reconcile_totals(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Counts and totals of source, staging fact and warehouse baseline. Quarantined lines show as differences."""
-    source = SourceFolder(spark, source_dir)
+    source, store = SourceFolder(spark, source_dir), Store.at(spark, target_dir)
+    ensure_sales(source, store)
     lines = valued_lines(source, extracted_members(source)).where("has_header")
-    if target_dir is None:
-        lines = materialize(lines.selectExpr(*LINE, *FACT_AMOUNTS, f"{LOADABLE} AS staged", f"{DATED} AS dated"))
-        return reconcile_layers(lines, lines.where("staged"), lines.where("staged AND dated"))
-    store = Store(spark, target_dir)
-    baseline = store.warehouse("fact_sales").read().where("source_table IS NULL")
+    baseline = Fact.of(store).without_versions().rows().where(f"sales_key <> {UNKEYED}")
     return reconcile_layers(lines, store.staging("fact_sales").read(), baseline)
 
 
@@ -65,7 +55,8 @@ def cdc_reload_reconcile(spark: SparkSession, source_dir: str, target_dir: str |
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*LINE, f"net_sales AS {name}_net", f"allocated_freight AS {name}_freight")
 
-    compared = side(live_lines(_fact(source, target_dir)), "fact").join(side(fresh, "fresh"), list(LINE), "full")
+    fact = stored_fact(source, Store.at(spark, target_dir))
+    compared = side(fact.live_lines(), "fact").join(side(fresh, "fresh"), list(LINE), "full")
     return compared.selectExpr(
         *LINE,
         """CASE WHEN fact_net IS NULL THEN 'missing'
@@ -81,8 +72,8 @@ def cdc_reload_reconcile(spark: SparkSession, source_dir: str, target_dir: str |
 
 def sales_restatement_by_month(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """How the applied changes have moved each month's lines and net sales since the baseline."""
-    fact = _fact(SourceFolder(spark, source_dir), target_dir)
-    sides = {"baseline": fact.where("source_table IS NULL"), "current": live_lines(fact)}
+    fact = stored_fact(SourceFolder(spark, source_dir), Store.at(spark, target_dir))
+    sides = {"baseline": fact.without_versions().rows(), "current": fact.live_lines()}
     nets = stack(
         rows.selectExpr("int(order_date_key div 100) AS month_key", f"net_sales AS {name}_net")
         for name, rows in sides.items()

@@ -21,8 +21,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at()))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(), matching))
 
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._at(name))) as stream:

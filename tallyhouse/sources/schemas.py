@@ -87,6 +87,14 @@ TABLES = {
 # The entities that arrive as nightly extracts. Each has a table `<entity>_extracts` and an id `<entity>_id`.
 ENTITIES = ("customer", "supplier", "employee", "product", "category")
 
+# The plain tables of the source system from which those extracts are taken.
+LIVE_TABLES = dict(zip(ENTITIES, ("customers", "suppliers", "employees", "products", "categories")))
+_LIVE_COLUMNS = dict(zip(LIVE_TABLES.values(), (CUSTOMER, SUPPLIER, EMPLOYEE, PRODUCT, CATEGORY)))
+
+
+def declared(table: str) -> dict[str, str]:
+    return (TABLES | _LIVE_COLUMNS)[table]
+
 
 def ddl(table: str) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in TABLES[table].items())
+    return ", ".join(f"{name} {kind}" for name, kind in declared(table).items())

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.dates import timestamp
-from tallyhouse.operators.pruning import fetch_where
 from tallyhouse.operators.rows import latest
-from tallyhouse.sources.schemas import TABLES, ddl
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.schemas import ddl, declared
 
 
 class Source(ABC):
@@ -29,6 +29,10 @@ class Source(ABC):
     def verify(self, name: str) -> None:
         """Fail if the stored table cannot supply its declared columns."""
 
+    @abstractmethod
+    def has(self, name: str) -> bool:
+        """Whether the table exists."""
+
     def table(self, name: str, *columns: str) -> DataFrame:
         """The table, or only the given columns of it."""
         return self.scan(name).selectExpr(*columns) if columns else self.scan(name)
@@ -39,17 +43,31 @@ class Source(ABC):
         return self.table(f"{entity}_extracts", *wanted)
 
     def newest_extract(self, entity: str) -> DataFrame:
-        """The rows of the last night. Files that hold only other nights are skipped."""
+        """The rows of the last night. If the table is partitioned by `extracted_at`, no other night is read."""
         extracts = self.extracts(entity)
-        return fetch_where(extracts, F.col("extracted_at") == extracts.selectExpr("max(extracted_at)").scalar())
+        return extracts.where(F.col("extracted_at") == extracts.selectExpr("max(extracted_at)").scalar())
+
+    def nights(self, entity: str) -> set[datetime]:
+        """The stamps of the kept extracts."""
+        return {night for (night,) in self.table(f"{entity}_extracts", "extracted_at").distinct().collect()}
+
+    def nights_from(self, first: datetime | str) -> Source:
+        """This source without the extracts before a night."""
+        return _LaterNights(self, first)
 
-    def night(self) -> datetime | None:
-        """When this copy of the source was taken: the order tables carry no stamp, but the extracts do."""
-        return self.extracts("product").selectExpr("max(extracted_at)").first()[0]
+    def transactions(self, log: str, first: str | None = None, last: str | None = None) -> DataFrame:
+        """The rows of a log from one log sequence number through another. A missing bound leaves that end open."""
+        rows = self.scan(log)
+        rows = rows if first is None else rows.where(F.col("start_lsn") >= first)
+        return rows if last is None else rows.where(F.col("start_lsn") <= last)
 
-    def nights_after(self, loaded_through: str | None) -> Source:
-        """This source without the extracts that were loaded before."""
-        return self if loaded_through is None else _LaterNights(self.spark, self, loaded_through)
+    def lsn_span(self, log: str, first: str | None = None) -> tuple[str | None, str | None]:
+        """The least and the greatest log sequence number of a log, from `first` on."""
+        return tuple(self.transactions(log, first).selectExpr("min(start_lsn)", "max(start_lsn)").first())
+
+    def reaches_back_to(self, log: str, lsn: str) -> bool:
+        """Whether a log still holds anything at or before a log sequence number."""
+        return not self.transactions(log, last=lsn).isEmpty()
 
     def last_known(self, entity: str, *columns: str) -> DataFrame:
         """Each id's values on the last night that had it, also for ids that have since left the source."""
@@ -57,24 +75,33 @@ class Source(ABC):
 
 
 @dataclass(frozen=True)
-class _LaterNights(Source):
-    """Filters at the scan, to skip the files of old nights. The last loaded night stays while it is the newest."""
+class SourceView(Source):
+    """Another source, for subclasses that add or hide some of its rows."""
 
-    spark: SparkSession
     whole: Source
-    loaded_through: str
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.whole.spark
 
     def scan(self, name: str) -> DataFrame:
-        rows = self.whole.scan(name)
-        if "extracted_at" not in TABLES[name]:
-            return rows
-        night, loaded = F.col("extracted_at"), timestamp(self.loaded_through)
-        nothing_newer = rows.select(night).where(night > loaded).isEmpty()
-        return fetch_where(rows, night == loaded if nothing_newer else night > loaded)
+        return self.whole.scan(name)
 
     def verify(self, name: str) -> None:
         self.whole.verify(name)
 
+    def has(self, name: str) -> bool:
+        return self.whole.has(name)
+
+
+@dataclass(frozen=True)
+class _LaterNights(SourceView):
+    first: datetime | str
+
+    def scan(self, name: str) -> DataFrame:
+        rows = self.whole.scan(name)
+        return rows.where(F.col("extracted_at") >= timestamp(self.first)) if "extracted_at" in rows.columns else rows
+
 
 @dataclass(frozen=True)
 class SourceFolder(Source):
@@ -94,11 +121,18 @@ class SourceFolder(Source):
         reader = self.spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(pattern)
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def verify(self, name: str) -> None:
-        found = dict(self.spark.read.parquet(f"{self.folder}/{name}.parquet").dtypes)
+        path = f"{self.folder}/{name}.parquet"
+        found = dict(self.spark.read.parquet(path).dtypes)
+        # A partition column is stored as folder names, which take whatever type is declared.
+        if Folder(self.spark, path).names("extracted_at=*"):
+            found["extracted_at"] = "timestamp_ntz"
         problems = [
             f"{column} is {found.get(column, 'missing')}, not {kind}"
-            for column, kind in TABLES[name].items()
+            for column, kind in declared(name).items()
             if found.get(column) != kind
         ]
         if problems:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.sources.layout import partition_rule
 from tallyhouse.sources.scratch import trial_folder
 from tallyhouse.sources.tables import Table
 
@@ -22,7 +23,7 @@ class Store:
         return cls(spark, target_dir or trial_folder(spark), run_id)
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", self.run_id)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", self.run_id, partition_rule(layer, name))
 
     def staging(self, name: str) -> Table:
         return self.table("staging", name)

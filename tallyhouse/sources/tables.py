@@ -1,10 +1,10 @@
 """Write, check, publish: Parquet tables that change all at once or not at all.
 
 Spark writes every change into a new folder, where the job can check it. It becomes visible when a small
-numbered manifest names that folder. A job that stops earlier leaves the table as it was, and a reader keeps
-the state it started with, because published files are never touched again.
+numbered manifest points to that folder, or to its partitions. A job that stops earlier leaves the table as it was,
+and a reader keeps the state it started with, because published folders are never touched again.
 
-    <table>/data/<random name>/*.parquet
+    <table>/data/<random name>/[part=<partition>/]*.parquet
     <table>/manifests/<number>/manifest.json
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import wraps
@@ -21,13 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConcurrentWrite, MissingState
-from tallyhouse.operators.pruning import files_holding, in_files
+from tallyhouse.operators.joins import without
 from tallyhouse.operators.rows import observed
 from tallyhouse.sources.folders import Folder, OwnFolder
 
 logger = logging.getLogger(__name__)
 
 CONFLICT_RETRIES = 3
+FOLDERS_PER_PARTITION = 48
+WRITERS_PER_PARTITION = 8
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/part=")[2]
 
 
 @dataclass(frozen=True)
@@ -37,17 +44,33 @@ class Manifest:
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    rewritten_files: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def exists(self) -> bool:
+        return self.schema is not None
+
+    @property
+    def partitions(self) -> Counter[str]:
+        """The number of folders that each partition is spread over."""
+        return Counter(map(_partition_of, self.folders))
+
+    def only(self, wanted: Callable[[str], bool]) -> Manifest:
+        """This state, cut down to some of its partitions."""
+        return replace(self, folders=[folder for folder in self.folders if wanted(_partition_of(folder))])
+
 
 @dataclass(frozen=True)
 class Table:
-    """A published table. `run_id`, if given, is noted in every state published through this object."""
+    """A published table. `run_id`, if given, is noted in every state published through this object.
+
+    `partition` is a SQL expression that names each row's partition. Without one, the table is a single partition.
+    """
 
     spark: SparkSession
     path: str
     run_id: str | None = None
+    partition: str | None = None
 
     def manifest(self) -> Manifest:
         """The newest state. Numbers have no gaps, so a few probes find it among any number of manifests."""
@@ -61,7 +84,7 @@ class Table:
         return Manifest(**json.loads(manifests.read_text(f"{number}/manifest.json"))) if number else Manifest()
 
     def exists(self) -> bool:
-        return bool(self.manifest().folders)
+        return self.manifest().exists
 
     def notes(self) -> dict:
         return self.manifest().notes
@@ -69,16 +92,28 @@ class Table:
     def read(self, state: Manifest | None = None) -> DataFrame:
         """The rows of the newest or the given state. Later changes do not affect the returned DataFrame."""
         state = state or self.manifest()
-        if not state.folders:
+        if not state.exists:
             raise MissingState(f"there is no table at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(state.schema))
-        rows = reader.parquet(*(f"{self.path}/data/{name}" for name in state.folders))
-        return rows.where(~in_files(state.rewritten_files)) if state.rewritten_files else rows
+        schema = StructType.fromJson(state.schema)
+        if not state.folders:
+            return self.spark.range(0).drop("id").to(schema.toNullable())
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in state.folders))
+
+    def partitions_for(self, keys: DataFrame) -> set[str]:
+        """The partitions in which rows with these keys belong."""
+        if self.partition is None:
+            return {""}
+        return {name for (name,) in keys.selectExpr(f"string({self.partition})").distinct().collect()}
+
+    def fetch(self, keys: DataFrame, state: Manifest) -> DataFrame:
+        """The rows that have one of the keys. Other partitions are not opened."""
+        wanted = self.partitions_for(keys)
+        return self.read(state.only(lambda name: name in wanted)).join(keys, keys.columns, "semi")
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table's rows, or no rows in the shape of `like` while nothing has been published."""
         state = self.manifest()
-        return self.read(state) if state.folders else like.limit(0)
+        return self.read(state) if state.exists else like.limit(0)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make the rows the whole table and return them as stored."""
@@ -89,9 +124,14 @@ class Table:
     def append(self, rows: DataFrame, **notes) -> None:
         self.draft_append(rows).publish(**notes)
 
+    def note(self, *, onto: Manifest, **notes) -> None:
+        """Publish new notes on the rows of the state `onto`, which must still be the newest."""
+        if not self.claim(replace(onto, number=onto.number + 1, notes=onto.notes | notes | {"run_id": self.run_id})):
+            raise ConcurrentWrite(f"{self.path} changed after it was read")
+
     def drop(self) -> None:
         """Withdraw the table from new readers."""
-        while (head := self.manifest()).folders:
+        while (head := self.manifest()).exists:
             self.claim(Manifest(head.number + 1))
 
     def draft_replace(self, rows: DataFrame) -> Draft:
@@ -102,26 +142,42 @@ class Table:
         return self._draft(rows, onto=onto)
 
     def draft_merge(self, rows: DataFrame, keys: DataFrame, *, onto: Manifest | None = None) -> Draft:
-        """Rows to take the place of all stored rows that match `keys`. Only files with a match are rewritten."""
+        """Rows to take the place of all stored rows that match `keys`. Only the keys' partitions are rewritten.
+
+        The keys must include the columns that the table is partitioned by.
+        """
         onto = onto or self.manifest()
         if not onto.folders:
             return self._draft(rows, onto=onto)
-        stored = self.read(onto)
-        touched = files_holding(stored, keys)
-        others = stored.where(in_files(touched)).join(keys, keys.columns, "anti")
-        kept = replace(onto, rewritten_files=onto.rewritten_files + touched)
-        return self._draft(rows.unionByName(others), onto=onto, kept=kept)
+        touched = self.partitions_for(keys)
+        others = without(self.read(onto.only(lambda name: name in touched)), keys)
+        return self._draft(rows.unionByName(others), onto=onto, kept=onto.only(lambda name: name not in touched))
 
     def compact(self) -> None:
-        """Rewrite the table as one folder. Tables that change every half hour need this now and then."""
+        """Rewrite the partitions, if any, that appends have spread over too many folders."""
         state = self.manifest()
-        self._draft(self.read(state), onto=state, kept=Manifest(notes=state.notes)).publish()
+        crowded = {name for name, folders in state.partitions.items() if folders >= FOLDERS_PER_PARTITION}
+        if crowded:
+            rows = self.read(state.only(lambda name: name in crowded))
+            self._draft(rows, onto=state, kept=state.only(lambda name: name not in crowded)).publish()
 
     def _draft(self, rows: DataFrame, **how) -> Draft:
-        folder = OwnFolder(self.spark, f"{self.path}/data")
+        folder, schema = OwnFolder(self.spark, f"{self.path}/data"), rows.schema.jsonValue()
+        if self.partition is not None:
+            lane = f"pmod(hash(*), {WRITERS_PER_PARTITION}) AS _lane"
+            placed = rows.selectExpr("*", f"string({self.partition}) AS part", lane)
+            rows = placed.hint("rebalance", "part", "_lane").drop("_lane")
         counted, seen = observed(rows, row_count="count(*)")
-        counted.write.parquet(folder.path)
-        return Draft(self, folder, rows.schema.jsonValue(), seen.get["row_count"], **how)
+        counted.write.parquet(folder.path, partitionBy=self.partition and "part")
+        row_count = seen.get["row_count"]
+        if not row_count:
+            folder.remove()
+            written = []
+        elif self.partition is None:
+            written = [folder.name]
+        else:
+            written = [f"{folder.name}/{name}" for name in folder.names("part=*")]
+        return Draft(self, folder, Manifest(schema=schema, folders=written), row_count, **how)
 
     def claim(self, state: Manifest) -> bool:
         """Try to publish a state under its number. Of several writers, only one can rename its folder to it."""
@@ -142,27 +198,30 @@ class Draft:
 
     table: Table
     folder: OwnFolder
-    schema: dict
+    content: Manifest
     row_count: int
     onto: Manifest | None = None
     kept: Manifest | None = None
 
     def written(self) -> DataFrame:
         """The rows of this draft alone."""
-        return self.table.read(Manifest(schema=self.schema, folders=[self.folder.name]))
+        return self.table.read(self.content)
 
     def outcome(self) -> DataFrame:
         """The whole table as it will be once this draft is published."""
         return self.table.read(self._state_after(self.onto or self.table.manifest(), {}))
 
+    def checked_head(self) -> Manifest:
+        """The table's newest state. If that rules this draft out, it is discarded and the job fails."""
+        head = self.table.manifest()
+        if self.onto is not None and head.number != self.onto.number:
+            self.discard()
+            raise ConcurrentWrite(f"{self.table.path} changed after it was read")
+        return head
+
     def publish(self, **notes) -> None:
-        while True:
-            head = self.table.manifest()
-            if self.onto is not None and head.number != self.onto.number:
-                self.discard()
-                raise ConcurrentWrite(f"{self.table.path} changed after it was read")
-            if self.table.claim(self._state_after(head, notes)):
-                return
+        while not self.table.claim(self._state_after(self.checked_head(), notes)):
+            logger.debug("another writer was first to publish %s", self.table.path)
 
     def discard(self) -> None:
         self.folder.remove()
@@ -171,9 +230,8 @@ class Draft:
         kept = self.kept or head
         return Manifest(
             number=head.number + 1,
-            schema=self.schema,
-            folders=[*kept.folders, self.folder.name],
-            rewritten_files=kept.rewritten_files,
+            schema=self.content.schema,
+            folders=kept.folders + self.content.folders,
             notes=kept.notes | notes | {"run_id": self.table.run_id},
         )
 

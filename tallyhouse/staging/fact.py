@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import DATE_KEYS, order_date_keys
 from tallyhouse.functions.money import FACT_AMOUNTS, freight_share, with_fact_amounts
 from tallyhouse.functions.text import respelled, stripped, trimmed
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.numbering import numbered
+from tallyhouse.operators.numbering import numbered_by_serial
 from tallyhouse.quality.profile import checked_profile
 from tallyhouse.session import together
 from tallyhouse.sources.scratch import materialize_with, scratch_scope
@@ -48,9 +48,9 @@ _FAILURES = (
 _OPTIONAL_ADDRESS_FIELDS = ["region", "postal_code", "address"]
 
 
-def conformed_orders(source: Source) -> DataFrame:
+def conformed_orders(headers: DataFrame) -> DataFrame:
     """The order headers with their date keys and with the padding taken off the customer id."""
-    return source.table("order_headers").withColumns(
+    return headers.withColumns(
         {"customer_id": stripped("customer_id"), "has_header": F.lit(True), **order_date_keys()}
     )
 
@@ -86,7 +86,7 @@ def keyed_lines(lines: DataFrame, orders: DataFrame, dimensions: Mapping[str, Da
 
 def valued_lines(source: Source, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The source's `keyed_lines` with all four amounts, and with a geography key if that dimension is given."""
-    lines, orders = source.table("order_details"), conformed_orders(source)
+    lines, orders = source.table("order_details"), conformed_orders(source.table("order_headers"))
     if "geography" in dimensions:
         orders = with_geography_key(orders, dimensions["geography"])
     return with_fact_amounts(keyed_lines(lines, with_freight_share(orders, lines), dimensions))
@@ -110,34 +110,35 @@ def lookup_failures(keyed: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def rebuild_staging_fact(source: Source, store: Store, *, strict: bool = False) -> dict:
+def rebuild_staging_fact(source: Source, store: Store, handover: dict, *, strict: bool = False) -> dict:
     """Rebuild the fact against the stored staging dimensions, and return its report.
 
     Lines that fail a required lookup go to quarantine; in `strict` mode they also fail the load. An address
-    that matches nothing is only counted.
+    that matches nothing is only counted. `handover` says which logged changes the order tables hold, and travels on
+    to the warehouse with the rows.
     """
     table = store.staging("fact_sales")
     table.drop()
     dimensions = {name: store.staging(f"dim_{name}").read() for name in FACT_DIMENSIONS}
+    valued = valued_lines(source, dimensions).selectExpr(*LINE_COLUMNS, *DIMENSION_KEYS, "has_header", "order_date")
     keyed, seen = materialize_with(
-        valued_lines(source, dimensions).selectExpr(*LINE_COLUMNS, *DIMENSION_KEYS, "has_header", "order_date"),
+        valued.sortWithinPartitions(~F.expr(LOADABLE)).withColumn("serial", F.monotonically_increasing_id()),
         quarantined_lines=f"count_if(NOT ({LOADABLE}))",
         lines_without_geography=f"count_if({LOADABLE} AND geography_key IS NULL)",
     )
     loadable = keyed.where(LOADABLE).selectExpr(
-        *LINE_COLUMNS, "geography_key IS NOT NULL AS has_geography", *DIMENSION_KEYS
+        *LINE_COLUMNS, "geography_key IS NOT NULL AS has_geography", *DIMENSION_KEYS, "serial"
     )
-    draft, refused, night = together(
+    draft, refused = together(
         source.spark,
-        lambda: table.draft_replace(numbered(loadable, LINE, "sales_key")),
+        lambda: table.draft_replace(numbered_by_serial(loadable, "serial", "sales_key")),
         lambda: store.quarantine("staging_fact").replace(lookup_failures(keyed).where("reason <> 'order_date'")),
-        source.night,
     )
     if strict and seen["quarantined_lines"]:
         draft.discard()
         raise CheckFailed(f"{seen['quarantined_lines']} lines fail a required lookup, such as {refused.first()}")
     report = checked_profile(draft.written()) | seen
-    draft.publish(report=report, source_night=night)
+    draft.publish(report=report, handover=handover)
     logger.info("staging fact_sales: %s", report)
     return report
 
@@ -145,5 +146,6 @@ def rebuild_staging_fact(source: Source, store: Store, *, strict: bool = False)
 def fact_lookup_failures(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """List, without loading anything, every line that tonight's fact load would refuse, and all the reasons."""
     source = SourceFolder(spark, source_dir)
-    keyed = keyed_lines(source.table("order_details"), conformed_orders(source), extracted_members(source))
+    orders = conformed_orders(source.table("order_headers"))
+    keyed = keyed_lines(source.table("order_details"), orders, extracted_members(source))
     return Store.at(spark, target_dir).quarantine("lookup_failures").replace(lookup_failures(keyed))

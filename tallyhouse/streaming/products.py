@@ -9,7 +9,6 @@ from tallyhouse.changes.logs import CHANGE, LINES, WRITES
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.money import total, with_amounts
 from tallyhouse.operators.history import versions
-from tallyhouse.operators.pruning import fetch_where
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
@@ -26,12 +25,12 @@ def _refit(history: Table, extracts: DataFrame, since: Column) -> Draft:
     For an extract that arrives in order, that is just this extract. A late one brings the nights after it along.
     Versions that had ended by then stay as they are.
     """
-    loads = conformed_products(fetch_where(extracts, F.col("extracted_at") >= since))
+    loads = conformed_products(extracts.where(F.col("extracted_at") >= since))
     if not history.exists():
         return history.draft_replace(versions(PRODUCTS.compare(loads)))
     unsettled = history.read().where(F.col("end_date").isNull() | (F.col("end_date") >= since))
     again = versions(PRODUCTS.compare(loads, unsettled.where(F.col("start_date") < since)))
-    return history.draft_merge(again, unsettled.select("product_id", "version"))
+    return history.draft_merge(again, unsettled.select("product_id", "version", "is_current"))
 
 
 def stream_scd2_product(

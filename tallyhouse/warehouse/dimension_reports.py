@@ -14,6 +14,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.schemas import CATEGORY, EMPLOYEE, ENTITIES, PRODUCT, SUPPLIER
 from tallyhouse.sources.source import Source, SourceFolder
+from tallyhouse.sources.store import Store
+from tallyhouse.warehouse.dimensions import scd2_dim_customer
 from tallyhouse.warehouse.members import DIMENSIONS
 
 CONTACT_COLUMNS = ("company_name", "contact_name", "contact_title", "phone", "fax")
@@ -74,7 +76,10 @@ def customer_change_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _fingerprint(columns: dict[str, str], *, null: str = "<NULL>", with_id: bool = False) -> str:
     hashed = list(columns.items())[0 if with_id else 1 :]
-    texts = [_FINGERPRINT_TEXT.get(kind, "CAST({} AS string)").format(name) for name, kind in hashed]
+    return _hash([_FINGERPRINT_TEXT.get(kind, "CAST({} AS string)").format(name) for name, kind in hashed], null)
+
+
+def _hash(texts: Sequence[str], null: str = "<NULL>") -> str:
     filled = ", ".join(f"coalesce({text}, '{null}')" for text in texts)
     return f"sha2(concat_ws('||', {filled}), 256)"
 
@@ -96,6 +101,24 @@ def dimension_row_hashes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def customer_geography_fingerprints(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """A SHA-256 fingerprint of every stored geography row and customer version. An empty store is loaded first.
+
+    A customer's address enters its fingerprint through the geography key, so it is comparable only with stores
+    that share this one's keys, such as a published copy.
+    """
+    store = Store.at(spark, target_dir)
+    if not store.warehouse("dim_customer").exists():
+        scd2_dim_customer(spark, source_dir, store.root)
+    hashed = {"customer": ("string(geography_key)", *CONTACT_COLUMNS), "geography": ADDRESS}
+    rows = stack(
+        store.warehouse(f"dim_{name}").read().selectExpr(f"'{name}' AS dimension", "*", f"{_hash(texts)} AS {name}_hash")
+        for name, texts in hashed.items()
+    )
+    shown = ("dimension", "customer_id", "version", *ADDRESS, "geography_key", "geography_hash", "customer_hash")
+    return rows.select(*shown)
+
+
 def dimension_vanished_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members that the newest extract lacks although the warehouse keeps them current, and since when."""
     source = SourceFolder(spark, source_dir)

@@ -12,6 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import CheckFailed
+from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.history import load_statistics, versions
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import numbered
@@ -36,7 +38,8 @@ def merge_dimension(source: Source, store: Store, name: str, *, after: Job = lam
 
     On an ordinary night that is one extract; after missed nights, or on the first run, it is several. The
     newest extract is always compared, so a repeated run reports it as unchanged. Closed and opened versions
-    are published together, and only files that hold a closed version are rewritten.
+    are published together, and only the ranges of current versions that lose one are rewritten. An extract
+    that turns up after a later one has been merged fails the load, which names it.
 
     `after` loads the dimensions that this one points to. It runs while the extracts are compared, which needs
     nothing from them, and must succeed before any version is written.
@@ -44,8 +47,9 @@ def merge_dimension(source: Source, store: Store, name: str, *, after: Job = lam
     dimension = DIMENSIONS[name]
     table = store.warehouse(dimension.table)
     state = table.manifest()
-    if state.folders:
-        unseen = dimension.loads(source.nights_after(state.notes["loaded_through"]))
+    merged, kept = state.notes.get("nights", []), sorted(map(str, dimension.nights(source)))
+    if state.exists:
+        unseen = _unseen_loads(source, dimension, merged, kept)
         compared = dimension.compare(unseen, table.read(state).where("is_current = 1"))
     else:
         compared = dimension.compare(dimension.loads(source)).selectExpr(f"bigint(NULL) AS {dimension.key}", "*")
@@ -60,23 +64,40 @@ def merge_dimension(source: Source, store: Store, name: str, *, after: Job = lam
     )
     for load in statistics:
         logger.info("warehouse %s: %s", dimension.table, load)
-    if state.folders and not any(load["inserted_rows"] for load in statistics):
+    notes = {"report": state.notes.get("report", {}) | {"loads": statistics}, "nights": sorted({*merged, *kept})}
+    if state.exists and not any(load["inserted_rows"] for load in statistics):
+        if notes["nights"] != merged:
+            table.note(onto=state, **notes)
         return statistics
 
     closed = compared.where("outcome = 'stored'").drop("outcome")
-    revised = stack([opened, closed]) if state.folders else opened
-    draft = table.draft_merge(revised, closed.select(dimension.key, "version"), onto=state)
-    report = {"loads": statistics}
+    revised = stack([opened, closed]) if state.exists else opened
+    draft = table.draft_merge(revised, closed.selectExpr(dimension.key, "1Y AS is_current"), onto=state)
     if name == "customer":
-        report |= _geography_matches(draft.outcome())
-    draft.publish(
-        report=report,
-        last_key=last_key + sum(load["new_rows"] for load in statistics),
-        loaded_through=statistics[-1]["extracted_at"] if statistics else None,
-    )
+        notes["report"] |= _geography_matches(draft.outcome())
+    draft.publish(last_key=last_key + sum(load["new_rows"] for load in statistics), **notes)
+    table.compact()
     return statistics
 
 
+def _unseen_loads(source: Source, dimension: Dimension, merged: list[str], kept: list[str]) -> DataFrame:
+    """The loads of the `kept` nights that are not `merged` yet, or else that of the last merged night again."""
+    if not merged:
+        return dimension.loads(source)
+    unseen = sorted(set(kept) - set(merged))
+    loads = dimension.loads(source.nights_from(unseen[0] if unseen else merged[-1]))
+    late = [night for night in unseen if night < merged[-1]]
+    if not late:
+        return loads
+    if dimension.tracked:
+        raise CheckFailed(
+            f"{dimension.table} is loaded through {merged[-1]}, so the extracts of {', '.join(late)} come too late"
+            " for its history; take them out of the source, or load a new store"
+        )
+    # Members that never change have no history to disturb, and simply join as of the last merged night.
+    return loads.withColumn("extracted_at", F.greatest("extracted_at", timestamp(merged[-1]))).distinct()
+
+
 def _opened_versions(compared: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
     """The versions to insert. Members that are seen for the first time get the keys after `last_key`."""
     newcomers = compared.where("outcome = 'new'").select(*dimension.identity)

@@ -2,35 +2,28 @@
 
 The table is append-only between nightly loads. A load publishes a baseline with version 1 of every line;
 changes add higher versions, and a delete adds a tombstone. A line's highest version is its present state.
+Baseline and versions lie in separate partitions, both by range of orders.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.dates import now, timestamp
+from tallyhouse.functions.positions import Position, above
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.rows import named, observed
+from tallyhouse.operators.rows import latest, named, observed
 from tallyhouse.quality.profile import ADDITIVE_TOTALS, checked_profile, require_same_totals
 from tallyhouse.session import together
+from tallyhouse.sources.layout import BASELINE, VERSIONS
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.source import Source
 from tallyhouse.sources.store import Store
-from tallyhouse.staging.fact import (
-    DIMENSION_KEYS,
-    FACT_DIMENSIONS,
-    LINE,
-    LINE_COLUMNS,
-    LOADABLE,
-    UNKEYED,
-    extracted_members,
-    valued_lines,
-)
+from tallyhouse.sources.tables import Manifest, Table
+from tallyhouse.staging.fact import DIMENSION_KEYS, LINE, LINE_COLUMNS
 from tallyhouse.warehouse.dimensions import current_members
 from tallyhouse.warehouse.members import DIMENSIONS
 
@@ -49,24 +42,66 @@ FACT_COLUMNS = ("sales_key", *LINE_COLUMNS, *VERSION_COLUMNS, *DIMENSION_KEYS)
 
 DATED = "order_date_key IS NOT NULL"
 
-# A fact that fills fewer files than this is read whole faster than it could be clustered.
-ROWS_PER_FILE = 2_000_000
-FEWEST_FILES = 16
+HEADER_DIMENSIONS = ("customer", "employee", "geography")
 
 
-def latest_versions(fact: DataFrame) -> DataFrame:
-    """Each line's highest version, tombstones included.
+@dataclass(frozen=True)
+class Fact:
+    """One state of the stored fact. Later changes do not affect it."""
 
-    Versions count up without gaps, so the highest is the one without a successor. Finding it that way ranks
-    nothing, has no hot key, and does not even shuffle the fact while the changes are few enough to broadcast.
-    """
-    superseded = fact.where("cdc_version > 1").selectExpr(*LINE, "cdc_version - 1 AS cdc_version")
-    return fact.join(superseded, superseded.columns, "anti").selectExpr(*fact.columns)
+    table: Table
+    state: Manifest
+
+    @classmethod
+    def of(cls, store: Store) -> Fact:
+        table = store.warehouse("fact_sales")
+        return cls(table, table.manifest())
+
+    @property
+    def has_versions(self) -> bool:
+        return any(name.startswith(VERSIONS) for name in self.state.partitions)
+
+    def rows(self) -> DataFrame:
+        return self.table.read(self.state)
+
+    def versions(self) -> DataFrame:
+        """The rows that logged changes have made."""
+        return self.table.read(self.state.only(lambda name: name.startswith(VERSIONS)))
+
+    def without_versions(self) -> Fact:
+        return Fact(self.table, self.state.only(lambda name: name.startswith(BASELINE)))
+
+    def around(self, orders: DataFrame) -> Fact:
+        """The fact without the ranges that hold none of the orders."""
+        wanted = self.table.partitions_for(orders.selectExpr("order_id", "explode(array(NULL, '')) AS source_table"))
+        return Fact(self.table, self.state.only(lambda name: name in wanted))
 
+    def latest_versions(self) -> DataFrame:
+        """Each line's highest version, tombstones included.
 
-def live_lines(fact: DataFrame) -> DataFrame:
-    """The lines that count today."""
-    return latest_versions(fact).where("is_deleted = 0")
+        Versions count up without gaps, so the highest is the one without a successor. Finding it that way ranks
+        nothing and has no hot key. Ranges without versions are not joined at all. For the others, the planner sees
+        the real size of the versions, and broadcasts their keys while they are few.
+        """
+        versioned = self.state.partitions
+        changed = {name for name in versioned if name.replace(BASELINE, VERSIONS) in versioned}
+        superseded = self.versions().where("cdc_version > 1").selectExpr(*LINE, "cdc_version - 1 AS cdc_version")
+        contested = self.table.read(self.state.only(lambda name: name in changed))
+        settled = self.table.read(self.state.only(lambda name: name not in changed))
+        return settled.unionByName(contested.join(superseded, superseded.columns, "anti"))
+
+    def live_lines(self) -> DataFrame:
+        """The lines that count today."""
+        return self.latest_versions().where("is_deleted = 0")
+
+    def live_lines_at(self, position: Position | None) -> DataFrame:
+        """The lines that counted once the changes up to a position had been made. None stands for the baseline."""
+        baseline = self.without_versions().rows()
+        if position is None:
+            return baseline
+        made = self.versions().where(~above(position))
+        unchanged = baseline.join(made, list(LINE), "anti")
+        return latest(made, LINE, "cdc_version").where("is_deleted = 0").unionByName(unchanged)
 
 
 def as_baseline(lines: DataFrame) -> DataFrame:
@@ -81,25 +116,26 @@ def as_baseline(lines: DataFrame) -> DataFrame:
     return first_versions.selectExpr(*FACT_COLUMNS)
 
 
-def _lasting_keys(store: Store, members: Mapping[str, DataFrame], by: str) -> dict[str, DataFrame]:
-    """Per dimension, the `lasting_key` of staged or extracted members beside their column `<dimension>_<by>`.
-
-    The pairs are materialized, so that the planner can tell which are small enough to spare the fact a shuffle.
-    """
+def _key_exchange(store: Store, name: str) -> DataFrame:
+    """The staging key of each member of a dimension, and its lasting key."""
+    dimension = DIMENSIONS[name]
+    staged = dimension.identified(store.staging(dimension.table).read().select(dimension.key, *dimension.identity))
+    lasting = current_members(store, name).selectExpr(*dimension.identity, f"{dimension.key} AS lasting_{name}_key")
+    return lookup(staged, lasting, *dimension.identity).drop(*dimension.identity)
 
-    def pair_up(name: str) -> DataFrame:
-        dimension = DIMENSIONS[name]
-        known = dimension.identified(members[name].selectExpr(f"{name}_{by} AS known_by", *dimension.identity))
-        paired = lookup(known, current_members(store, name), *dimension.identity)
-        return materialize(paired.selectExpr(f"known_by AS {name}_{by}", f"{dimension.key} AS lasting_key"))
 
-    return dict(zip(members, together(store.spark, *(partial(pair_up, name) for name in members))))
+def _header_key_exchange(staged: DataFrame, store: Store) -> DataFrame:
+    """The lasting keys for each combination of header keys in use, so that the lines need one join for all three."""
+    combinations = staged.select(*(f"{name}_key" for name in HEADER_DIMENSIONS)).distinct()
+    for name in HEADER_DIMENSIONS:
+        combinations = lookup(combinations, _key_exchange(store, name), f"{name}_key")
+    return combinations
 
 
-def _clustered(lines: DataFrame, row_count: int) -> DataFrame:
-    """Give each file a range of orders. That costs a shuffle a night, and spares every apply most of the files."""
-    files = row_count // ROWS_PER_FILE
-    return lines.repartitionByRange(files, *LINE).sortWithinPartitions(*LINE) if files >= FEWEST_FILES else lines
+def with_lasting_keys(lines: DataFrame, products: DataFrame, headers: DataFrame) -> DataFrame:
+    """Staged lines with their keys exchanged."""
+    lines = lookup(lookup(lines, products, "product_key"), headers, *(f"{name}_key" for name in HEADER_DIMENSIONS))
+    return lines.drop(*DIMENSION_KEYS).withColumnsRenamed({f"lasting_{key}": key for key in DIMENSION_KEYS})
 
 
 @scratch_scope()
@@ -113,12 +149,13 @@ def publish_baseline(store: Store, *, strict: bool = False) -> dict:
     staging = store.staging("fact_sales")
     state = staging.manifest()
     staged = staging.read(state)
-    dimensions = {name: store.staging(f"dim_{name}").read() for name in FACT_DIMENSIONS}
     undated, refused = observed(staged.where(f"NOT {DATED}"), **ADDITIVE_TOTALS)
-    expected, exchanges, _ = together(
+    # The exchanges are materialized, so that the planner can tell whether they are small enough to broadcast.
+    expected, products, headers, _ = together(
         store.spark,
         lambda: staged.selectExpr(*named(ADDITIVE_TOTALS)).first().asDict(),
-        lambda: _lasting_keys(store, dimensions, by="key"),
+        lambda: materialize(_key_exchange(store, "product")),
+        lambda: materialize(_header_key_exchange(staged, store)),
         lambda: store.quarantine("warehouse_fact").replace(undated),
     )
     if not expected["row_count"]:
@@ -126,32 +163,11 @@ def publish_baseline(store: Store, *, strict: bool = False) -> dict:
     if strict and refused.get["row_count"]:
         raise CheckFailed(f"{refused.get['row_count']} lines have no order date in the calendar")
 
-    lines = staged.where(DATED)
-    for key, exchange in zip(DIMENSION_KEYS, exchanges.values()):
-        lines = lookup(lines, exchange, key).drop(key).withColumnRenamed("lasting_key", key)
-    draft = store.warehouse("fact_sales").draft_replace(as_baseline(_clustered(lines, expected["row_count"])))
+    lines = with_lasting_keys(staged.where(DATED), products, headers)
+    draft = store.warehouse("fact_sales").draft_replace(as_baseline(lines))
     report = checked_profile(draft.written())
     require_same_totals(expected, report, refused.get)
     report["quarantined_lines"] = refused.get["row_count"]
-    draft.publish(report=report, source_night=state.notes.get("source_night"))
+    draft.publish(report=report, **state.notes.get("handover", {}))
     logger.info("warehouse fact_sales: %s", report)
     return report
-
-
-def direct_baseline(source: Source, store: Store | None = None) -> DataFrame:
-    """The lines that a load of this source would publish, in one pass that bypasses staging and its reports.
-
-    They take their dimension keys from the store's warehouse dimensions. Without a store they have none.
-    """
-    members = extracted_members(source)
-    if store is not None:
-        for name, pairs in _lasting_keys(store, members, by="id").items():
-            # An extracted id that the warehouse refuses, such as a blank one, still lets its lines load.
-            members[name] = pairs.selectExpr(f"{name}_id", f"coalesce(lasting_key, {UNKEYED}) AS {name}_key")
-        members["geography"] = current_members(store, "geography")
-    keys = {
-        key: f"nullif({key}, {UNKEYED})" if name in members else "bigint(NULL)"
-        for name, key in zip(FACT_DIMENSIONS, DIMENSION_KEYS)
-    }
-    accepted = valued_lines(source, members).where(LOADABLE).where(DATED)
-    return as_baseline(accepted.selectExpr(f"{UNKEYED}L AS sales_key", *LINE_COLUMNS, *named(keys)))

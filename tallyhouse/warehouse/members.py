@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tallyhouse.functions.addresses import ADDRESS
 from tallyhouse.functions.text import normalized, trimmed
 from tallyhouse.operators.history import compare_loads
 from tallyhouse.operators.rows import earliest, stack
+from tallyhouse.session import together
 from tallyhouse.sources.schemas import CATEGORY, CUSTOMER, EMPLOYEE, PRODUCT, SUPPLIER
 from tallyhouse.sources.source import Source
 from tallyhouse.staging.dimensions import ADDRESSED_ENTITIES, ship_addresses
@@ -39,6 +42,11 @@ class Dimension:
         """Source rows with their identity columns in the form that the warehouse stores."""
         return self.spelling(rows, *self.identity) if self.spelling else rows
 
+    def nights(self, source: Source) -> set[datetime]:
+        """The stamps of the extracts that `loads` draws on."""
+        entities = ADDRESSED_ENTITIES if self.identity == ADDRESS else [self.name]
+        return set().union(*together(source.spark, *(partial(source.nights, entity) for entity in entities)))
+
     def compare(self, loads: DataFrame, current: DataFrame | None = None) -> DataFrame:
         return compare_loads(loads, self.identity, self.tracked, current)
 

@@ -1,16 +1,26 @@
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.changes import versions
-from tallyhouse.changes.apply import trial_fact
 from tallyhouse.changes.checkpoints import APPLY, Checkpoints
+from tallyhouse.changes.clean import cdc_clean_order_details, cdc_clean_orders
+from tallyhouse.changes.extract import cdc_extract
 from tallyhouse.changes.logs import AFTER_UPDATE, BEFORE_UPDATE, DELETE, INSERT
 from tallyhouse.changes.sequence import cdc_pending_changes
 from tallyhouse.errors import CheckFailed, MissingState
+from tallyhouse.functions.dates import now
+from tallyhouse.functions.positions import Position
 from tallyhouse.operators import joins, timeline
-from tallyhouse.plans.cycle import cdc_apply_fact_sales, cdc_validate_fact_sales, change_cycle, fact_current_lines
+from tallyhouse.plans.cycle import (
+    cdc_apply_fact_sales,
+    cdc_validate_fact_sales,
+    change_cycle,
+    fact_as_of_position,
+    fact_current_lines,
+)
 from tallyhouse.plans.nightly import warehouse_fact_load
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.tables import Draft
@@ -63,7 +73,6 @@ STORY_VERSIONS = [
     "10: line 2 D5 net 10.00 freight 3.33",
     "10: line 3 D3 net 3.19 freight 3.33",
 ]
-OWN_COLUMNS = ("sales_key", "cdc_processed_at", *DIMENSION_KEYS)
 
 
 def told(fact) -> list[str]:
@@ -84,16 +93,43 @@ def test_an_orders_life_and_a_second_run_that_adds_nothing(spark, story, store):
     before = store.warehouse("fact_sales").manifest()
     assert told(cdc_apply_fact_sales(spark, story, store.root)) == STORY_VERSIONS
     assert fact_current_lines(spark, story, store.root).count() == 1
+    earlier = fact_as_of_position(spark, story, store.root, position=(lsn(7), lsn(1)))
+    assert sorted(rows_of(earlier, "order_id", "product_id", "cdc_version")) == [(1, 1, 1), (10, 1, 3), (10, 3, 2)]
     assert store.warehouse("fact_sales").manifest() == before
 
 
-def test_cycles_over_a_growing_log_equal_one_apply(spark, tmp_path, store):
+def test_cycles_over_a_growing_log_equal_one_apply_and_an_idle_one_stores_nothing(spark, tmp_path, store):
     folder = write_source(tmp_path / "source")
     for first, last in ((1, 3), (4, 7), (8, 12)):
         for table, changes in (("cdc_orders", HEADER_STORY), ("cdc_order_details", LINE_STORY)):
             deliver(folder, table, [row for row in changes if lsn(first) <= row["start_lsn"] <= lsn(last)])
         change_cycle(spark, folder, store.root)
     assert told(store.warehouse("fact_sales").read()) == STORY_VERSIONS
+    folders = set(Path(store.root).glob("*/*/data/*"))
+    change_cycle(spark, folder, store.root)
+    assert set(Path(store.root).glob("*/*/data/*")) == folders
+
+
+def test_a_cycle_completes_the_tables_that_other_jobs_began_midway(spark, sample_dir, store):
+    for job in (cdc_extract, cdc_clean_orders, cdc_clean_order_details):
+        job(spark, sample_dir, store.root)
+    assert_matches_sql(change_cycle(spark, sample_dir, store.root), sample_dir, "change_cycle")
+
+
+def test_a_checkpoint_set_back_applies_a_late_change_once_and_in_its_place(spark, tmp_path, store):
+    other_order = change(11, AFTER_UPDATE, line(1, 1, quantity=5))
+    punctual = [*LINE_STORY[:1], *LINE_STORY[2:], other_order]
+    folder = write_source(tmp_path / "source", cdc_orders=HEADER_STORY, cdc_order_details=punctual)
+    fact, checkpoints = store.warehouse("fact_sales"), Checkpoints.of(SourceFolder(spark, folder), store)
+    cdc_apply_fact_sales(spark, folder, store.root)
+    untouched, reached = rows_of(fact.read().where("order_id = 1")), checkpoints.read(APPLY)
+
+    deliver(folder, "cdc_order_details", LINE_STORY[1:2])
+    checkpoints.advance(APPLY, {"Order Details": Position(lsn(0), lsn(0))})
+    with stopping_at(Checkpoints, "advance"):
+        cdc_apply_fact_sales(spark, folder, store.root)
+    assert told(cdc_apply_fact_sales(spark, folder, store.root).where("order_id = 10")) == STORY_VERSIONS
+    assert (rows_of(fact.read().where("order_id = 1")), checkpoints.read(APPLY)) == (untouched, reached)
 
 
 def test_a_line_leaves_quarantine_with_the_run_that_brings_its_header(spark, tmp_path, store):
@@ -113,7 +149,7 @@ def test_a_line_leaves_quarantine_with_the_run_that_brings_its_header(spark, tmp
 
 def test_a_delete_and_an_insert_at_one_position_give_one_version(spark, tmp_path):
     changes = [change(place, kind, line(1, 1, quantity=place)) for place in (1, 2, 3) for kind in (DELETE, INSERT)]
-    assert told(trial_fact(SourceFolder(spark, write_source(tmp_path, cdc_order_details=changes)))) == [
+    assert told(cdc_apply_fact_sales(spark, write_source(tmp_path, cdc_order_details=changes))) == [
         "1: line 1 D2 net 6.00 freight 10.00",
         "2: line 1 I3 net 4.00 freight 10.00",
         "3: line 1 D4 net 4.00 freight 10.00",
@@ -127,8 +163,7 @@ def test_random_logs_give_the_versions_of_a_replay_one_by_one(spark, tmp_path, m
     if sliced:
         monkeypatch.setattr(timeline, "SMALLEST_SLICE", 4)
     folder = write_source(tmp_path, **awkward_tables(seed))
-    added = trial_fact(SourceFolder(spark, folder)).where("source_table IS NOT NULL")
-    assert_matches_sql(added, folder, "cdc_apply_fact_sales", OWN_COLUMNS)
+    assert_matches_sql(cdc_apply_fact_sales(spark, folder), folder, "cdc_apply_fact_sales")
 
 
 def test_a_restart_before_the_checkpoints_appends_nothing_twice(spark, story, store):
@@ -163,7 +198,7 @@ def test_versions_get_current_keys_and_unknowns_are_reported(spark, tmp_path, st
     with pytest.raises(CheckFailed, match="headerless_changes.*unknown_products.*unknown_dates"):
         cdc_apply_fact_sales(spark, folder, store.root, strict=True)
     fact = store.warehouse("fact_sales")
-    assert told(fact.read()) == []
+    assert told(fact.read()) == [] and not store.quarantine("headerless_changes").exists()
 
     cdc_apply_fact_sales(spark, folder, store.root)
     members = {"product": "product_id = 2", "customer": "true", "employee": "true", "geography": "city = 'Town'"}
@@ -175,17 +210,26 @@ def test_versions_get_current_keys_and_unknowns_are_reported(spark, tmp_path, st
     assert fact.notes()["apply_report"] == {"versions": 2, "headerless_changes": 1, **unknown}
 
 
-def test_changes_that_a_reload_wiped_are_applied_again(spark, story, store):
+@pytest.mark.parametrize("hours", [-3, 3])
+def test_changes_that_a_reload_wiped_are_applied_again_whatever_the_extracts_clock_says(spark, story, store, hours):
     cdc_apply_fact_sales(spark, story, store.root)
+    deliver(story, "product_extracts", [product(1, now() + timedelta(hours=hours))])
     warehouse_fact_load(spark, story, store.root)
     assert told(cdc_apply_fact_sales(spark, story, store.root)) == STORY_VERSIONS
 
 
-def test_changes_from_before_the_source_was_copied_are_not(spark, story, store):
-    cdc_apply_fact_sales(spark, story, store.root)
-    deliver(story, "product_extracts", [product(1, datetime(2999, 1, 1))])
-    warehouse_fact_load(spark, story, store.root)
-    assert told(cdc_apply_fact_sales(spark, story, store.root)) == []
+@pytest.mark.parametrize("copied_through", [None, lsn(2)])
+def test_changes_that_the_second_nights_tables_hold_are_not(spark, tmp_path, store, copied_through):
+    changes = [change(place, AFTER_UPDATE, line(1, 1, quantity=place + 5)) for place in (1, 2, 3)]
+    cdc_apply_fact_sales(spark, write_source(tmp_path / "first", cdc_order_details=changes[:1]), store.root)
+
+    # Without the argument, the copy's own checkpoints say how far it reaches.
+    held = [checkpoint("apply", table, 0 if copied_through else 2) for table in ("Orders", "Order Details")]
+    second = write_source(
+        tmp_path / "second", order_details=[line(1, 1, quantity=7)], cdc_order_details=changes, cdc_checkpoints=held
+    )
+    warehouse_fact_load(spark, second, store.root, copied_through=copied_through)
+    assert told(cdc_apply_fact_sales(spark, second, store.root)) == ["3: line 1 U2 net 16.00 freight 10.00"]
 
 
 def test_an_apply_that_a_reload_overtakes_starts_over(spark, tmp_path, store, monkeypatch):

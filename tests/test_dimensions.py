@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.addresses import ADDRESS
 from tallyhouse.functions.text import normalized
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.tables import Draft
 from tallyhouse.staging.dimensions import stage_dim_customer, stage_dim_geography
+from tallyhouse.warehouse.dimension_reports import customer_geography_fingerprints
 from tallyhouse.warehouse.dimensions import merge_dimension, scd2_dim_customer, scd2_dim_geography, scd2_dim_product
 from tallyhouse.warehouse.geography import customer_geography_lookup
 from tallyhouse.warehouse.members import DIMENSIONS
@@ -81,14 +83,27 @@ def test_night_by_night_equals_all_at_once_and_keys_stay(spark, tmp_path, store)
         assert sorted(member[0] for member in keys[name]) == list(range(1, len(members) + 1))
 
 
-def test_a_load_without_news_leaves_the_table_alone(spark, tmp_path, store):
+def test_a_quiet_night_is_compared_once_and_leaves_the_rows_alone(spark, tmp_path, store):
     source = SourceFolder(spark, write_source(tmp_path / "source", product_extracts=[product(1), product(2)]))
     merge_dimension(source, store, "product")
     before = store.warehouse("dim_product").manifest()
     assert [load["unchanged_rows"] for load in merge_dimension(source, store, "product")] == [2]
-    deliver(source.folder, "product_extracts", [product(1, night(1))])
-    assert [load["unchanged_rows"] for load in merge_dimension(source, store, "product")] == [1]
     assert store.warehouse("dim_product").manifest() == before
+    for quiet in (night(1), night(2)):
+        deliver(source.folder, "product_extracts", [product(1, quiet)])
+        loads = merge_dimension(source, store, "product")
+        assert [(load["extracted_at"], load["unchanged_rows"]) for load in loads] == [(quiet, 1)]
+    assert store.warehouse("dim_product").manifest().folders == before.folders
+
+
+def test_a_late_extract_is_refused_by_name_but_its_addresses_are_taken(spark, tmp_path, store):
+    folder = write_source(tmp_path / "source", customer_extracts=[customer("A", night(2), city="Old")])
+    before = rows_of(scd2_dim_customer(spark, folder, store.root))
+    deliver(folder, "customer_extracts", [customer("A", night(1), city="Old"), customer("B", night(1), city="New")])
+    with pytest.raises(CheckFailed, match=f"dim_customer .* extracts of {night(1)} come too late"):
+        scd2_dim_customer(spark, folder, store.root)
+    assert rows_of(store.warehouse("dim_customer").read()) == before
+    assert rows_of(store.warehouse("dim_geography").read(), "city") == Counter([(None,), ("Old",), ("New",)])
 
 
 def test_a_stopped_merge_leaves_one_current_version(spark, tmp_path, store):
@@ -118,6 +133,24 @@ def test_customers_point_to_a_geography_with_their_address(spark, tmp_path, stor
     assert (report["with_geography"], report["without_geography"]) == (customers.where("is_current = 1").count(), 0)
 
 
+def test_fingerprints_cover_the_stored_values(spark, tmp_path, store):
+    def fingerprint(row, names) -> str:
+        texts = ("<NULL>" if row[name] is None else str(row[name]) for name in names)
+        return hashlib.sha256("||".join(texts).encode()).hexdigest()
+
+    found = customer_geography_fingerprints(spark, write_source(tmp_path / "source", **awkward_tables(3)), store.root)
+    shown, contact = ("version", *ADDRESS, "geography_key"), ("company_name", "contact_name", "contact_title")
+    expected = [
+        ("geography", None, *(row[name] for name in shown), fingerprint(row, ADDRESS), None)
+        for row in store.warehouse("dim_geography").read().collect()
+    ]
+    for row in store.warehouse("dim_customer").read().collect():
+        hashed = fingerprint(row, ("geography_key", *contact, "phone", "fax"))
+        expected.append(("customer", row.customer_id, *(row[name] for name in shown), None, hashed))
+    assert ADDRESS == ("country", "region", "city", "postal_code", "address")
+    assert rows_of(found) == Counter(expected)
+
+
 def test_logged_customers_get_the_lowest_matching_staging_key(spark, sample_dir):
     geography = normalized(stage_dim_geography(spark, sample_dir), *ADDRESS)
     lowest = rows_of(geography.groupBy(*ADDRESS).agg(F.min("geography_key"), F.count("*")).drop(*ADDRESS))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.addresses import ADDRESS
-from tallyhouse.operators.pruning import fetch, files_holding
 from tallyhouse.plans import nightly
 from tallyhouse.plans.cycle import cdc_apply_fact_sales
 from tallyhouse.plans.nightly import LAYER_TABLES, LAYERS, nightly_refresh, stage_fact_sales, warehouse_fact_load
@@ -62,7 +61,7 @@ def test_both_facts_name_the_same_member_by_their_own_keys(loaded, name):
         assert members(staged, staging_members) == rows_of(staged, *LINE, "sales_key", *dimension.identity)
 
 
-def test_stored_layers_reconcile_as_a_trial_predicts(spark, loaded, sample_dir):
+def test_the_layers_of_a_whole_night_reconcile(spark, loaded, sample_dir):
     assert_matches_sql(fact_reconcile_totals(spark, sample_dir, loaded.root), sample_dir, "fact_reconcile_totals")
 
 
@@ -93,13 +92,21 @@ def test_the_integrity_audit_passes_a_load_and_names_planted_faults(spark, loade
     ]
 
 
-def test_a_large_fact_keeps_recent_orders_in_few_files(spark, sample_dir, store, monkeypatch):
-    monkeypatch.setattr(fact, "ROWS_PER_FILE", 1000)
-    warehouse_fact_load(spark, sample_dir, store.root)
-    stored = store.warehouse("fact_sales").read()
-    recent = stored.select("order_id").distinct().orderBy(F.desc("order_id")).limit(100)
-    assert len(files_holding(stored, recent)) <= 2 < fact.FEWEST_FILES <= len(stored.inputFiles())
-    assert rows_of(fetch(stored, recent)) == rows_of(stored.join(recent, "order_id"))
+def test_a_fault_in_publishing_shows_in_the_reconciliation(spark, tmp_path, monkeypatch):
+    as_baseline = fact.as_baseline
+    monkeypatch.setattr(fact, "as_baseline", lambda rows: as_baseline(rows).withColumn("product_id", F.expr("1L")))
+    found = fact_reconcile_totals(spark, write_source(tmp_path, order_details=[line(1, 1), line(1, 2)]))
+    assert list(rows_of(found.where("NOT (staging_matches AND warehouse_matches)"), "metric")) == [("product_count",)]
+
+
+def test_an_apply_on_an_empty_store_starts_from_the_ordinary_load(spark, tmp_path, faulty_source, store):
+    with pytest.raises(CheckFailed, match="3 lines fail a required lookup"):
+        cdc_apply_fact_sales(spark, faulty_source, store.root, strict=True)
+    with pytest.raises(CheckFailed, match="empty"):
+        cdc_apply_fact_sales(spark, write_source(tmp_path / "empty", order_details=[]), store.root)
+    cdc_apply_fact_sales(spark, faulty_source, store.root)
+    assert list(rows_of(store.warehouse("fact_sales").read(), "sales_key", *LINE)) == [(1, 1, 1)]
+    assert [store.quarantine(name).read().count() for name in ("staging_fact", "warehouse_fact")] == [4, 1]
 
 
 def test_refused_lines_are_quarantined_and_reported(spark, faulty_source, store):

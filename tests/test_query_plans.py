@@ -1,16 +1,20 @@
 """Properties of the physical plans that small data would never reveal by being slow."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from tallyhouse.catalogue import jobs
+from tallyhouse.changes.logs import AFTER_UPDATE, HEADERS
+from tallyhouse.changes.readers import landed_fact_logs
 from tallyhouse.functions.positions import Position, above
 from tallyhouse.models.recommendations import suggestions
-from tallyhouse.operators.pruning import fetch
+from tallyhouse.plans.cycle import catch_up
+from tallyhouse.sources import layout
 from tallyhouse.sources.sales import line_sales
 from tallyhouse.sources.source import SourceFolder
-from tests.support import deliver, night, plan_of, product, write_source
+from tests.support import change, header, line, night, plan_of, product, rows_of, settings, write_source
 
 LAZY_REPORTS = [
     *(name for name in jobs() if name.startswith("dash_")),
@@ -54,24 +58,46 @@ def test_a_panel_reads_only_the_header_columns_it_needs(spark, sample_dir):
 
 
 def test_a_checkpoint_reaches_the_scan(spark, sample_dir):
-    log = SourceFolder(spark, sample_dir).table("cdc_orders")
-    assert scan_metric(log.where(above(Position("f" * 20, "0" * 20))), "numOutputRows") == 0
-
-
-@pytest.mark.parametrize("file_name", ["part-1.parquet", "tonight's 100% [new] \\ copy.parquet"])
-def test_old_nights_are_not_read(spark, tmp_path, file_name):
-    folder = write_source(tmp_path, product_extracts=[product(number, night(-1)) for number in range(50)])
-    deliver(folder, "product_extracts", [product(1), product(2)])
-    files = tmp_path / "product_extracts.parquet"
-    (files / "part-1.parquet").rename(files / file_name)
-    source = SourceFolder(spark, folder)
+    log = landed_fact_logs(SourceFolder(spark, sample_dir))[HEADERS]
+    beyond = above(Position("f" * 20, "0" * 20))
+    assert scan_metric(log.rows.where(beyond), "numOutputRows") == 0
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(start_lsn", plan_of(log.changes(beyond)))
+
+
+def test_old_nights_are_not_read_if_extracts_are_partitioned_by_night(spark, tmp_path):
+    extracts = [*(product(number, night(-1)) for number in range(50)), product(1), product(2)]
+    flat = SourceFolder(spark, write_source(tmp_path / "flat", product_extracts=extracts))
+    flat.extracts("product").write.partitionBy("extracted_at").parquet(str(tmp_path / "product_extracts.parquet"))
+    source = SourceFolder(spark, str(tmp_path))
+    source.verify("product_extracts")
+    assert source.nights("product") == {night(-1), night(0)}
     assert scan_metric(source.newest_extract("product"), "numOutputRows") == 2
-    assert scan_metric(source.nights_after(str(night(-1))).extracts("product"), "numOutputRows") == 2
-
-
-def test_fetching_keys_opens_only_their_files(spark, store):
-    stored = store.report("numbers").replace(spark.range(0, 100, numPartitions=10))
-    assert scan_metric(fetch(stored, spark.range(38, 42)), "numFiles") == 2
+    assert scan_metric(source.nights_from(night(0)).extracts("product"), "numOutputRows") == 2
+
+
+def test_fetching_keys_reads_only_their_partitions(spark, store):
+    table = replace(store.report("numbers"), partition="id div 10")
+    table.replace(spark.range(100))
+    assert scan_metric(table.fetch(spark.range(38, 42), table.manifest()), "numOutputRows") == 20
+
+
+def test_a_few_changes_cost_neither_a_shuffle_of_the_fact_nor_a_read_of_its_other_ranges(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(layout, "IDS_PER_RANGE", 10_000)
+    orders = range(30_000)
+    folder = write_source(
+        tmp_path / "source",
+        order_headers=[header(order) for order in orders],
+        order_details=[line(order, 1, quantity=order) for order in orders],
+        cdc_order_details=[change(1, AFTER_UPDATE, line(25_000, 1))],
+    )
+    fact = catch_up(SourceFolder(spark, folder), store)
+    assert scan_metric(fact.around(spark.range(25_000, 25_001).toDF("order_id")).rows(), "numOutputRows") == 10_001
+
+    # The versions are smaller than this, and every range of the baseline is larger.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "Exchange hashpartitioning" not in plan_of(fact.live_lines())
+        assert rows_of(fact.live_lines(), "cdc_version") == {(1,): 29_999, (2,): 1}
 
 
 def test_suggestions_are_cut_to_ten_before_the_shuffle(spark, sample_dir):

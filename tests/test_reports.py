@@ -1,12 +1,15 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.changes.logs import AFTER_UPDATE, DELETE, INSERT
 from tallyhouse.dashboards.refresh import dashboards_refresh
 from tallyhouse.errors import CheckFailed
 from tallyhouse.operators import joins
@@ -21,7 +24,19 @@ from tallyhouse.reports.sketches import (
     estimate_months,
 )
 from tests.awkward import awkward_tables
-from tests.support import ask, assert_matches_sql, line, rows_of, write_source
+from tests.support import (
+    NIGHT,
+    ask,
+    assert_matches_sql,
+    change,
+    customer,
+    employee,
+    header,
+    line,
+    product,
+    rows_of,
+    write_source,
+)
 
 
 @pytest.fixture(params=["typical", "awkward"])
@@ -42,6 +57,62 @@ def test_all_sixteen_panels_show_one_state_and_a_refresh_replaces_them(spark, sa
     assert rows_of(points.where("panel = 'Top products'"), "member", "value") == Counter(ask(sample_dir, best))
 
 
+def test_every_panel_shows_the_changed_sales_member_by_member(spark, tmp_path, store):
+    north, south = ({"ship_country": country, "ship_city": "Town"} for country in ("North", "South"))
+    second_order = header(2, "6", customer_id="BOLT", employee_id=2, order_date=datetime(2025, 4, 5), **south)
+    folder = write_source(
+        tmp_path / "source",
+        category_extracts=[{"category_id": 7, "category_name": "Tea", "extracted_at": NIGHT}],
+        product_extracts=[product(1, category_id=7), product(2), product(3, category_id=7)],
+        customer_extracts=[customer("ACME", company_name="Acme"), customer("BOLT", company_name="Bolt")],
+        employee_extracts=[employee(1, first_name="One"), employee(2, first_name="Two")],
+        order_headers=[header(1, "10", **north), second_order],
+        order_details=[line(1, 1, "10", 1), line(1, 2, "9", 9), line(2, 2, "20", 2, "0.25")],
+        # Order 1 keeps one line of 30 and half its freight; order 2's freight becomes 8; order 3 is new, with 50 - 5.
+        cdc_orders=[
+            change(1, AFTER_UPDATE, second_order | {"freight": Decimal(8)}),
+            change(2, INSERT, header(3, "4", employee_id=2, **south)),
+        ],
+        cdc_order_details=[
+            change(3, AFTER_UPDATE, line(1, 1, "10", 3)),
+            change(4, DELETE, line(1, 2)),
+            change(5, INSERT, line(3, 3, "50", 1, "0.1")),
+        ],
+    )
+    dashboards_refresh(spark, folder, store.root)
+    shown = {}
+    for point in store.report("dashboard_panels").read().collect():
+        shown.setdefault((point.panel, point.series), {})[point.member, point.label] = point.value
+
+    whole, one, two = (None, None), ("1", "One Last"), ("2", "Two Last")
+    march, april, first, second = ((name, name) for name in ("2025-03-04", "2025-04-05", "2025-Q1", "2025-Q2"))
+    assert shown == {
+        ("Net sales", "net_sales"): {whole: 105},
+        ("Gross sales", "gross_sales"): {whole: 120},
+        ("Discounts", "discount_amount"): {whole: 15},
+        ("Orders", "order_count"): {whole: 3},
+        ("Sales over time", "net_sales"): {march: 75, april: 30},
+        ("Gross against net", "gross_sales"): {march: 80, april: 40},
+        ("Gross against net", "net_sales"): {march: 75, april: 30},
+        ("Discount trend", "discount_amount"): {march: 5, april: 10},
+        ("Sales by quarter", "net_sales"): {first: 75, second: 30},
+        ("Sales by category", "net_sales"): {("7", "Tea"): 75, whole: 30},
+        ("Top products", "net_sales"): {("1", "Product 1"): 30, ("2", "Product 2"): 30, ("3", "Product 3"): 45},
+        ("Sales by country", "net_sales"): {("North", "North"): 30, ("South", "South"): 75},
+        ("Top customers", "net_sales"): {("ACME", "Acme"): 75, ("BOLT", "Bolt"): 30},
+        ("Sales by employee", "net_sales"): {one: 30, two: 75},
+        ("Orders by employee", "order_count"): {one: 1, two: 2},
+        ("Freight by employee", "allocated_freight"): {one: 5, two: 12},
+        ("Average order value", "average_order_value"): {whole: 35},
+    }
+
+
+def test_large_baskets_of_one_size_are_set_aside_one_by_one(spark):
+    items = spark.range(200 * 20).selectExpr("id div 20 AS order_id", "id % 20 AS product_id")
+    plan = baskets._probing_plan(baskets._frequent_items(items, 5), least_orders=5, least_percent=10)
+    assert rows_of(plan, "baskets", "needed", "probed_baskets") == {(200, 20, 16): 20}
+
+
 @pytest.mark.parametrize("small_basket", [1, 4, 100])
 def test_basket_rules_are_exact_however_many_baskets_are_only_probed(spark, tmp_path, monkeypatch, small_basket):
     monkeypatch.setattr(baskets, "SMALL_BASKET", small_basket)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,8 @@ import pytest
 
 from tallyhouse.errors import ConcurrentWrite, MissingState
 from tallyhouse.session import together
-from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from tallyhouse.sources import tables
+from tallyhouse.sources.scratch import Passes, materialize, materialize_only, scratch_folder, scratch_scope
 
 
 def ids(rows) -> list[int]:
@@ -41,25 +43,28 @@ def test_a_dropped_table_is_missing_but_an_empty_one_is_not(spark, store):
         table.read()
 
 
-def test_merge_rewrites_only_the_files_that_hold_a_key(spark, store):
-    table = store.report("numbers")
-    table.replace(spark.range(0, 40, numPartitions=4).selectExpr("id", "'old' AS state"))
+def test_a_merge_leaves_other_partitions_alone(spark, store):
+    table = replace(store.report("numbers"), partition="id div 10")
+    files = set(table.replace(spark.range(40).selectExpr("id", "'old' AS state")).inputFiles())
     revised = spark.range(12, 13).selectExpr("id", "'new' AS state")
     draft = table.draft_merge(revised, keys=spark.range(12, 14))
     draft.publish()
     assert draft.row_count == 9
+    assert files - set(table.read().inputFiles()) == {file for file in files if "/part=1/" in file}
     assert dict(table.read().collect()) == {number: "old" for number in range(40) if number != 13} | {12: "new"}
 
 
-def test_compacting_keeps_rows_and_notes(spark, store):
-    table = store.report("numbers")
-    table.replace(spark.range(0, 4, numPartitions=2), night="first")
-    for _ in range(3):
-        table.draft_merge(spark.range(2), keys=spark.range(2)).publish()
+def test_compacting_keeps_rows_and_notes_and_rewrites_only_crowded_partitions(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_PARTITION", 3)
+    table = replace(store.report("numbers"), partition="id div 10")
+    table.replace(spark.range(9, 11), night="first")
+    quiet = table.manifest().folders[0]
+    for number in (11, 12):
+        table.append(spark.range(number, number + 1))
     table.compact()
     state = table.manifest()
-    assert (len(state.folders), state.rewritten_files, state.notes["night"]) == (1, [], "first")
-    assert ids(table.read()) == [0, 1, 2, 3]
+    assert (state.partitions, state.folders[0], state.notes["night"]) == ({"0": 1, "1": 1}, quiet, "first")
+    assert ids(table.read()) == [9, 10, 11, 12]
 
 
 def test_a_draft_made_from_an_outdated_state_is_refused(spark, store):
@@ -89,6 +94,21 @@ def test_scratch_lies_in_the_checkpoint_folder_and_is_freed_with_its_scope(spark
     assert ids(outer) == [0, 1]
 
 
+def test_only_the_last_pass_and_the_final_result_are_kept(spark):
+    def is_stored(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    passes, written = Passes(), []
+
+    def iterate():
+        written.append(passes.write(spark.range(2)))
+        written.append(passes.write(written[0].selectExpr("id + 1 AS id")))
+        assert list(map(is_stored, written)) == [False, True]
+        return written[1]
+
+    assert ids(materialize_only(iterate)) == [1, 2] and not is_stored(written[1])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(MissingState, match="spark.checkpoint.dir"):
