@@ -16,8 +16,10 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.source import SourceFolder
 
-# Baskets up to this size are in size class 0. Each further class holds baskets up to twice as large.
+# Baskets up to this size always produce their pairs, and have rank 0. Larger ones are ranked by size and then by
+# this many bits of their hashed id. That ranks them all but one by one, yet bounds a popular product's window.
 SMALL_BASKET = 16
+TIE_BITS = 12
 
 # At most this share of the baskets that a rule needs is set aside. Nearer to 1, every chance meeting would be
 # a candidate, and probing a popular product's baskets would cost more than it saves.
@@ -33,10 +35,10 @@ def association_rules(items: DataFrame, *, least_orders: int = 5, least_percent:
     """
     frequent = materialize(_frequent_items(items, least_orders))
     products = materialize(_probing_plan(frequent, least_orders, least_percent))
-    large = lookup(frequent.where("size_class > 0"), products, "product_id")
+    large = lookup(frequent.where("rank > 0"), products, "product_id")
     partners = large.selectExpr("order_id", "product_id AS other_product_id", "baskets AS other_baskets")
-    probed = large.where("size_class >= first_probed_class").select("order_id", "product_id")
-    paired = large.where("size_class < first_probed_class").select("order_id", "product_id", "needed")
+    probed = large.where("rank >= first_probed_rank").select("order_id", "product_id")
+    paired = large.where("rank < first_probed_rank").select("order_id", "product_id", "needed")
 
     in_large = spread_join(partners, paired, ["order_id"], salt="other_product_id").where("other_baskets >= needed")
     met = stack([_small_pairs(frequent), in_large.select(*PAIR)]).where("product_id <> other_product_id")
@@ -55,32 +57,34 @@ def association_rules(items: DataFrame, *, least_orders: int = 5, least_percent:
 
 
 def _frequent_items(items: DataFrame, least_orders: int) -> DataFrame:
-    """The items whose product is common enough for any rule, with the `size_class` of their basket."""
+    """The items whose product is common enough for any rule, with the `rank` of their basket."""
     common = items.groupBy("product_id").agg(F.count("*").alias("baskets")).where(f"baskets >= {least_orders}")
     large = items.groupBy("order_id").agg(F.count("*").alias("size")).where(f"size > {SMALL_BASKET}")
     return lookup(lookup(items, common, "product_id").where("baskets IS NOT NULL"), large, "order_id").selectExpr(
-        "order_id", "product_id", f"coalesce(ceil(log2(size / {SMALL_BASKET})), 0) AS size_class"
+        "order_id",
+        "product_id",
+        f"coalesce((size << {TIE_BITS}) + pmod(xxhash64(order_id), 1 << {TIE_BITS}), 0) AS rank",
     )
 
 
 def _probing_plan(frequent: DataFrame, least_orders: int, least_percent: int) -> DataFrame:
-    """Per product: its `baskets`, how many a rule needs, and the size classes that are set aside, largest first."""
-    classes = frequent.groupBy("product_id", "size_class").count().selectExpr(
+    """Per product: its `baskets`, how many a rule needs, and the ranks that are set aside, highest first."""
+    ranks = frequent.groupBy("product_id", "rank").count().selectExpr(
         "*",
         "sum(count) OVER (PARTITION BY product_id) AS baskets",
-        "sum(count) OVER (PARTITION BY product_id ORDER BY size_class DESC) AS this_large",
+        "sum(count) OVER (PARTITION BY product_id ORDER BY rank DESC) AS this_large",
     )
-    classes = classes.selectExpr("*", f"greatest({least_orders}, (baskets * {least_percent} + 99) div 100) AS needed")
-    set_aside = f"size_class > 0 AND this_large <= {PROBED_SHARE} * needed"
-    return classes.groupBy("product_id", "baskets", "needed").agg(
+    ranks = ranks.selectExpr("*", f"greatest({least_orders}, (baskets * {least_percent} + 99) div 100) AS needed")
+    set_aside = f"rank > 0 AND this_large <= {PROBED_SHARE} * needed"
+    return ranks.groupBy("product_id", "baskets", "needed").agg(
         F.expr(f"sum(if({set_aside}, count, 0)) AS probed_baskets"),
-        F.expr(f"1 + max(if({set_aside}, 0, size_class)) AS first_probed_class"),
+        F.expr(f"1 + max(if({set_aside}, 0, rank)) AS first_probed_rank"),
     )
 
 
 def _small_pairs(frequent: DataFrame) -> DataFrame:
     """The meetings in small baskets: fewer than `SMALL_BASKET` for each item."""
-    baskets = frequent.where("size_class = 0").groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
+    baskets = frequent.where("rank = 0").groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
     return baskets.selectExpr("products", "explode(products) AS product_id").selectExpr(
         "product_id", "explode(products) AS other_product_id"
     )
