@@ -6,8 +6,6 @@ shipments do not pull the fit.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -54,12 +52,13 @@ def shipments(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def train(known: DataFrame, store: Store) -> None:
     """Fit to `shipments` with known freight, in one pass by the normal equations, and save the model.
 
-    Waived freight says nothing about the tariff and is left out. One nearly weightless shipment at one cent
-    keeps the fit defined when nothing else is left.
+    Every one of them counts, including those with waived or refunded freight. One nearly weightless free shipment
+    keeps the fit defined when there are none.
     """
-    examples = known.where("freight > 0").selectExpr("carrier", *SIZE_FEATURES, "ln(freight) AS label", "1D AS weight")
+    label = "sign(freight) * log1p(abs(freight)) AS label"
+    examples = known.selectExpr("carrier", *SIZE_FEATURES, label, "1D AS weight")
     numbers = dict.fromkeys((*SIZE_FEATURES, "label", "weight"), "double")
-    prior = constant_rows(known.sparkSession, [(*[0] * len(SIZE_FEATURES), math.log(0.01), 1e-9)], numbers)
+    prior = constant_rows(known.sparkSession, [(*[0] * len(SIZE_FEATURES), 0, 1e-9)], numbers)
     stages = [
         FeatureHasher(inputCols=["carrier"], outputCol="carrier_slots", numFeatures=CARRIER_SLOTS),
         VectorAssembler(inputCols=["carrier_slots", *SIZE_FEATURES], outputCol="features"),
@@ -70,7 +69,7 @@ def train(known: DataFrame, store: Store) -> None:
 
 def score(orders: DataFrame, store: Store) -> DataFrame:
     """The `shipments` with their `estimated_freight` by the saved model."""
-    estimate = F.least(F.exp("prediction"), F.lit(FREIGHT_CEILING))
+    estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(FREIGHT_CEILING))
     return load_model(store, MODEL_NAME).transform(orders).select(*orders.columns, estimate.alias("estimated_freight"))
 
 
