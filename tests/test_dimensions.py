@@ -103,7 +103,7 @@ def test_a_late_extract_is_refused_by_name_but_its_addresses_are_taken(spark, tm
     with pytest.raises(CheckFailed, match=f"dim_customer .* extracts of {night(1)} come too late"):
         scd2_dim_customer(spark, folder, store.root)
     assert rows_of(store.warehouse("dim_customer").read()) == before
-    assert rows_of(store.warehouse("dim_geography").read(), "city") == Counter([(None,), ("Old",), ("New",)])
+    assert rows_of(scd2_dim_geography(spark, folder, store.root), "city") == Counter([(None,), ("Old",), ("New",)])
 
 
 def test_a_stopped_merge_leaves_one_current_version(spark, tmp_path, store):
