@@ -104,4 +104,5 @@ def _merge_to_root(entries: DataFrame, leaves: int, fan_in: int) -> DataFrame:
 
 def _collapse(entries: DataFrame, *place: str) -> DataFrame:
     """One entry per verified digest. Spark takes the minimum of a struct in a single pass over sorted rows."""
-    return entries.groupBy(*place, *IDENTITY).agg(F.min("first").alias("first"), F.sum("group_size").alias("group_size"))
+    merged = F.min("first").alias("first"), F.sum("group_size").alias("group_size")
+    return entries.groupBy(*place, *IDENTITY).agg(*merged)

@@ -25,8 +25,8 @@ def host_ranks(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, ite
         directed = edges.selectExpr("stack(2, 'trust', host, target, 'distrust', target, host) AS (walk, host, next)")
         shares = directed.groupBy("walk", "host").agg((damping / F.count("*")).alias("share"))
         steps = materialize(lookup(directed, shares, "walk", "host"))
-        weights = seeds.selectExpr("stack(2, 'trust', double(trust), 'distrust', double(distrust)) AS (walk, rank)", "host")
-        ranks = restarts = materialize(weights.where("rank > 0"))
+        weights = "stack(2, 'trust', double(trust), 'distrust', double(distrust)) AS (walk, rank)"
+        ranks = restarts = materialize(seeds.selectExpr(weights, "host").where("rank > 0"))
 
         # Returning lost rank to the seeds only scales the result, so it is enough to normalise at the end.
         passes = Passes()

@@ -130,8 +130,9 @@ def _compare_with_pivots(members: DataFrame, sets: DataFrame, percent: int) -> D
     """The members with the `digest` and `size` of their set, and whether a link to the pivot has `settled` them."""
     pivot_sets = sets.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
     paired = lookup(lookup(members, sets, "doc_id"), pivot_sets, "pivot")
-    common, both = F.size(F.array_intersect("shingles", "pivot_shingles")), F.size("shingles") + F.size("pivot_shingles")
-    settled = common.cast("long") * (100 + percent) >= both.cast("long") * percent
+    common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
+    both = F.size("shingles").cast("long") + F.size("pivot_shingles")
+    settled = common * (100 + percent) >= both * percent
     return paired.select("pivot", "doc_id", "digest", F.size("shingles").alias("size"), settled.alias("settled"))
 
 

@@ -95,9 +95,8 @@ def warc_capture_index(spark: SparkSession, source_dir: str, target_dir: str | N
     """Archive the pages as WARC files, and return the ordered index of the captures that these hold."""
     folder = f"{target_dir or trial_folder(spark)}/archives"
     write_warc(read_table(spark, source_dir, "pages"), folder)
-    return capture_index(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_number", "position"
-    )
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return capture_index(spark, folder).select(*record, "url_key", "capture_number", "position")
 
 
 def sentence_span_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

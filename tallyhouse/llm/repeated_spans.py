@@ -66,7 +66,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     cut = texts.join(cuts, ROW, "left").withColumn("removed", F.coalesce("removed", F.array()))
     return cut.select(
         "doc_id",
-        F.when(F.size("removed") == 0, F.col("text")).otherwise(_without(F.col("text"), F.col("removed"))).alias("text"),
+        _without(F.col("text"), F.col("removed")).alias("text"),
         F.expr("aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.begin) AS removed_bytes"),
         "removed",
     )
@@ -134,4 +134,4 @@ def _without(text: Column, cuts: Column) -> Column:
         starts, stops = F.array_prepend(cuts["end"], 0), F.array_append(cuts["begin"], F.length(data))
         return F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
 
-    return F.concat_ws("", let(text.cast("binary"), between_cuts))
+    return F.when(F.size(cuts) == 0, text).otherwise(F.concat_ws("", let(text.cast("binary"), between_cuts)))

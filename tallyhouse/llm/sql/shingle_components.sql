@@ -1,7 +1,11 @@
 WITH RECURSIVE
 words AS (SELECT doc_id, regexp_extract_all(folded, '[^\x20\x09-\x0D]+') AS words FROM folded_documents),
-places AS (SELECT doc_id, words, unnest(range(1, greatest(len(words) - 1, 2))) AS place FROM words WHERE len(words) > 0),
-shingles AS (SELECT DISTINCT doc_id, concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS shingle FROM places),
+places AS (
+    SELECT doc_id, words, unnest(range(1, greatest(len(words) - 1, 2))) AS place FROM words WHERE len(words) > 0
+),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS shingle FROM places
+),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared

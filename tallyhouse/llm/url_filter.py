@@ -22,7 +22,7 @@ MOST_LABELS = 127
 def filter_urls(
     pages: DataFrame, rules: DataFrame, *, threshold: float = 1.0, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
-    """Per row: `page_id`, `host`, `path`, the deciding `rule` or null, `verdict`, and the host's `trust` and `distrust`.
+    """Per row: `page_id`, `host`, `path`, the deciding `rule` or null, `verdict`, `trust` and `distrust`.
 
     `rules` has the columns `host`, `path` and `verdict` (`allow` or `block`). A rule fits its host and all
     subdomains if the page's path starts with the rule's. The longest wins, then that with the longer host, then
@@ -33,7 +33,7 @@ def filter_urls(
     links. Repeated rows are each judged.
     """
     ruled = materialize(_with_rules(pages.select("page_id", *url_parts(F.col("url"))), rules))
-    shares = [F.expr(f"avg(int(verdict <=> '{of}')) AS {name}") for of, name in (("allow", "trust"), ("block", "distrust"))]
+    shares = F.expr("avg(int(verdict <=> 'allow')) AS trust"), F.expr("avg(int(verdict <=> 'block')) AS distrust")
     seeds, seen = materialize_with(ruled.where("host <> ''").groupBy("host").agg(*shares), hosts="count(*)")
     ranks = host_ranks(materialize(host_edges(pages)), seeds, damping=damping, iterations=iterations)
 
@@ -77,10 +77,12 @@ def _with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     domain, prefix = ascii_lower(F.col("host")), or_empty("path")
     precedence = F.length(domain) + F.length(prefix), F.length(domain), F.col("verdict")
     entry = F.struct(*precedence, prefix.alias("prefix"), F.concat(domain, prefix).alias("rule"))
-    entries = rules.where("host <> '' AND verdict IN ('allow', 'block')").select(domain.alias("domain"), entry.alias("entry"))
+    valid = rules.where("host <> '' AND verdict IN ('allow', 'block')")
+    entries = valid.select(domain.alias("domain"), entry.alias("entry"))
 
     domains = pages.select("host").distinct().withColumn("domain", F.explode(_domains(F.col("host"))))
     best_first = F.sort_array(F.collect_set("entry"), asc=False).alias("entries")
-    by_host = for_joining(domains.join(entries, "domain").groupBy("host").agg(best_first), "2 * length(to_json(struct(*)))")
+    candidates = domains.join(entries, "domain").groupBy("host").agg(best_first)
+    by_host = for_joining(candidates, "2 * length(to_json(struct(*)))")
     best = F.get(F.filter("entries", lambda candidate: F.col("path").startswith(candidate["prefix"])), 0)
     return lookup(pages, by_host, "host").withColumn("best", best).select(*pages.columns, "best.rule", "best.verdict")

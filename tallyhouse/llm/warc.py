@@ -63,9 +63,8 @@ def write_warc(
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
     written = Folder(pages.sparkSession, folder)
-    for name in written.names():
-        if name.startswith("part-"):
-            written.rename(name, name.removesuffix(".txt") + SUFFIX)
+    for name in written.names("part-*"):
+        written.rename(name, name.removesuffix(".txt") + SUFFIX)
 
 
 def read_warc(spark: SparkSession, folder: str, *, with_payloads: bool = True) -> DataFrame:

@@ -65,7 +65,8 @@ def test_sets_at_the_threshold_share_more_signatures_than_they_can_spare(percent
         in_first = draw.random(len(differing)) < draw.choice([0, 0.5, 1])
         pair = np.delete(elements, differing[in_first]), np.delete(elements, differing[~in_first])
         owner, signatures = scheme.signatures(Ragged(np.concatenate(pair), bounds_of([len(one) for one in pair])))
-        bands, shared = np.unique(np.intersect1d(*(signatures[owner == n] for n in (0, 1))) >> BAND_SHIFT, return_counts=True)
+        in_both = np.intersect1d(signatures[owner == 0], signatures[owner == 1])
+        bands, shared = np.unique(in_both >> BAND_SHIFT, return_counts=True)
         assert any(shared > scheme.spare[bands])
 
 

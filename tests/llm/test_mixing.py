@@ -61,7 +61,8 @@ def test_better_documents_are_drawn_in_proportion_and_worthless_ones_last(spark)
 
 def test_odd_rows_and_unweighted_sources(spark):
     rows = [(*row, None, "b") for row in ODD_ROWS] + [(30, None, None, "empty"), (31, "left out", None, "unlisted")]
-    plan = Mixture(weight_table(spark, [("b", 1), ("b", 1), ("empty", 5), ("absent", 5)])).plan(table(spark, rows)).collect()
+    weights = weight_table(spark, [("b", 1), ("b", 1), ("empty", 5), ("absent", 5)])
+    plan = Mixture(weights).plan(table(spark, rows)).collect()
     assert tally((row.doc_id, row.size) for row in plan) == tally((row[0], len(words_of(row[1]))) for row in rows)
     assert {row.source: row.target for row in plan} == {"b": sum(row.size for row in plan), "empty": 0, "unlisted": 0}
     assert all(row.copies in ((1, 2) if row.source == "b" else (0,)) for row in plan)
@@ -69,7 +70,8 @@ def test_odd_rows_and_unweighted_sources(spark):
 
 def test_weights_are_dealt_in_code_point_order_with_null_last(spark):
     docs = table(spark, [(0, "", None, source) for source in (None, "é", "b", "a10", "a2", "Z", "", "b")])
-    assert dict(cyclic_weights(docs, (5, 2, 1)).collect()) == {"": 5, "Z": 2, "a10": 1, "a2": 5, "b": 2, "é": 1, None: 5}
+    weights = dict(cyclic_weights(docs, (5, 2, 1)).collect())
+    assert weights == {"": 5, "Z": 2, "a10": 1, "a2": 5, "b": 2, "é": 1, None: 5}
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -52,7 +52,12 @@ def test_long_runs_of_one_character_merge_as_in_the_library():
 def test_each_node_of_the_trie_is_scored_once(monkeypatch):
     viterbi, visited = PrefixViterbi(PieceModel.parse(unigram_model({"a": -1, "b": -1}))), []
     step = viterbi._best_step
-    monkeypatch.setattr(viterbi, "_best_step", lambda word, end, *rest: visited.append(word[:end]) or step(word, end, *rest))
+
+    def recorded_step(word, end, *stack):
+        visited.append(word[:end])
+        return step(word, end, *stack)
+
+    monkeypatch.setattr(viterbi, "_best_step", recorded_step)
     assert list(viterbi.encode_sorted(["aa", "aab", "ab"])) == [[2, 2], [2, 2, 3], [2, 3]]
     assert visited == ["a", "aa", "aab", "ab"]
 
@@ -64,7 +69,8 @@ def test_a_model_whose_pieces_span_words_is_refused():
 
 def test_odd_ids_decode_to_defined_text():
     codec, library = codec_and_library("bpe")
-    lists = [None, [], [1, *library.encode("hi"), 2], [library.piece_to_id("<0xFF>")], [*library.encode("a"), None, 10**6]]
+    lists = [None, [], [1, *library.encode("hi"), 2], [library.piece_to_id("<0xFF>")]]
+    lists.append([*library.encode("a"), None, 10**6])
     assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == ["", "", "hi", "\ufffd", "a ⁇  ⁇ "]
 
 
@@ -73,7 +79,8 @@ def test_odd_rows_survive_the_round_trip(spark):
     encoded = encode_pieces(table(spark, [*ODD_ROWS, (30, "a▁mark")]), model, carry=["doc_id", "text", "ids"])
     assert encoded.columns == ["doc_id", "text", "ids", "n_pieces", "lossless"]
     decoded = decode_pieces(encoded, model, carry=["doc_id", "lossless"])
-    assert rows_of(decoded) == tally([*((doc_id, True, text or "") for doc_id, text in ODD_ROWS), (30, False, "a mark")])
+    unharmed = [(doc_id, True, text or "") for doc_id, text in ODD_ROWS]
+    assert rows_of(decoded) == tally([*unharmed, (30, False, "a mark")])
     assert decode_pieces(encode_pieces(table(spark, []), model), model).collect() == []
 
 

@@ -1,21 +1,29 @@
+import random
 from collections import Counter
 
 import corpus_pipeline
 from tallyhouse.llm.jobs import PIECE_MODEL, tokenizer_file
 from tallyhouse.llm.pieces import decode_pieces
 from tallyhouse.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, prose, table
+from tests.llm.corpus import ODD_ROWS, invented_words, table
+
+
+def prose(seed: int) -> str:
+    """Texts that share a vocabulary, as those of one language do, but no passage."""
+    return " ".join(random.Random(seed).choices(invented_words(0, 40), k=120))
+
 
 # Two sources of twenty good documents each, and made-up junk and copies.
-GOOD = [(doc_id, prose(doc_id, 12), "xx", "ab"[doc_id % 2]) for doc_id in range(100, 140)]
-JUNK = [(200, prose(200, 30).replace(" ", " *** ")), (201, "again " * 50), (202, "too short"), (203, None)]
-EXACT_COPIES = [GOOD[0], (300, GOOD[1][1].upper())]
+GOOD = [(doc_id, prose(doc_id), "xx", "ab"[doc_id % 2]) for doc_id in range(100, 140)]
+JUNK = [(200, prose(200).replace(" ", " *** ")), (201, "again " * 50), (202, "too short"), (203, None)]
+EXACT_COPIES = [GOOD[0], (300, GOOD[1][1].capitalize())]
 NEAR_COPIES = [(400, GOOD[2][1] + " One more."), (401, "Before it. " + GOOD[2][1])]
 
 
 def write_tables(spark, folder, rows) -> str:
     table(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.range(100, 130).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.range(100, 130).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -34,10 +42,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     decoded = decode_pieces(corpus_pipeline.run(spark, folder), tokenizer_file(PIECE_MODEL)).collect()
 
     inputs = {"exact_dedup": GOOD + EXACT_COPIES + NEAR_COPIES, "near_dedup": GOOD + NEAR_COPIES, "mix": GOOD}
-    assert {name: received[name] for name in inputs} == {name: Counter(row[0] for row in inputs[name]) for name in inputs}
+    for name, rows in inputs.items():
+        assert received[name] == Counter(row[0] for row in rows), name
     assert Counter(doc_id for doc_id, _ in decoded) == received["tokenize"]
     assert Counter("ab"[doc_id % 2] for doc_id, _ in decoded) == {"a": round(40 * 5 / 7), "b": round(40 * 2 / 7)}
-    assert all(text == prose(doc_id, 12) for doc_id, text in decoded)
+    assert all(text == prose(doc_id) for doc_id, text in decoded)
 
 
 def test_every_stage_takes_odd_rows(spark, tmp_path):

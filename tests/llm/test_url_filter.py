@@ -43,7 +43,8 @@ def test_ranks_are_personalised_pagerank_along_and_against_the_links(spark):
 
 def test_edges_come_from_links_and_from_domains(spark):
     html = linking("B.org", "b.org", "a.b.site.org") + "<a href=/own><A\nHREF=//c.org?x><img href='//d.org'>"
-    found = host_edges(table(spark, [(1, "http://a.b.site.org/", html), (2, None, html), (3, "x://10.0.0.1", None)], PAGE))
+    pages = [(1, "http://a.b.site.org/", html), (2, None, html), (3, "x://10.0.0.1", None)]
+    found = host_edges(table(spark, pages, PAGE))
     upward = [("a.b.site.org", "b.site.org"), ("b.site.org", "site.org")]
     links = [("a.b.site.org", "b.org"), ("a.b.site.org", "c.org")]
     assert rows_of(found) == tally([*links, *upward, *(edge[::-1] for edge in upward)])
@@ -78,8 +79,8 @@ def test_the_longest_fitting_rule_wins(spark):
         (None, "", "", None),
         (None, "", "", None),
     ]
-    found = filter_urls(table(spark, [(None, url) for url, *_ in cases], PAGE), rule_table(spark, URL_RULES), iterations=1)
-    rows = found.collect()
+    pages = table(spark, [(None, url) for url, *_ in cases], PAGE)
+    rows = filter_urls(pages, rule_table(spark, URL_RULES), iterations=1).collect()
     assert tally((row.host, row.path, row.rule) for row in rows) == tally(case[1:] for case in cases)
     assert {row.verdict for row in rows if not row.host} == {"allow"}
 

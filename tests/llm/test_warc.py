@@ -21,7 +21,8 @@ def foreign_record(kind: str, payload: bytes, digested: bytes) -> bytes:
     """A record as other writers make it, with a Base32 digest and no page id."""
     block = b"HTTP/1.0 200 OK\r\n\r\n" + payload
     digest = base64.b32encode(sha1(digested).digest()).decode()
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(block)}\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+    head += f"Content-Length: {len(block)}\r\n\r\n"
     return gzip.compress(head.encode() + block + b"\r\n\r\n")
 
 
@@ -54,7 +55,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     expected = [("response", page_id, None, *described(html), (html or "").encode()) for page_id, _, html in responses]
     expected += [("revisit", page_id, 50, *described(html), None) for page_id, _, html in revisits]
     assert tally((row.record_type, *row[6:]) for row in rows) == tally(expected)
-    assert {row.url for row in rows if row.page_id in (None, 50, 51)} == {"about:blank", "http://a.org/%0D%0AWARC-Type: x"}
+    odd_urls = {row.url for row in rows if row.page_id in (None, 50, 51)}
+    assert odd_urls == {"about:blank", "http://a.org/%0D%0AWARC-Type: x"}
 
     archives = {path.name: path.read_bytes() for path in Path(folder).glob("*.warc.gz")}
     assert sum(row.length for row in rows) + len(gzip.compress(b"")) == sum(map(len, archives.values()))
