@@ -56,7 +56,8 @@ def capture_night(live: Source, kept: Source, store: Store, night: datetime) ->
     state = table.manifest()
     captured = state.notes.get("nights", [])
     if str(night) not in captured:
-        delivered = together(store.spark, *(partial(kept.nights, e) for name, e in _ENTITY_OF.items() if kept.has(name)))
+        entities = [entity for name, entity in _ENTITY_OF.items() if kept.has(name)]
+        delivered = together(store.spark, *(partial(kept.nights, entity) for entity in entities))
         newest = max([*captured, *map(str, set().union(*delivered))], default="")
         if str(night) <= newest:
             raise CheckFailed(f"the extract of {night} would not be later than that of {newest}")
@@ -79,7 +80,7 @@ def load_captured_night(live: Source, kept: Source, store: Store, night: datetim
             f"'{name}' AS dimension",
             f"string({name}_id) AS member_id",
             "extracted_at",
-            "CASE WHEN start_date <> extracted_at THEN 'unchanged' WHEN version = 1 THEN 'new' ELSE 'changed' END AS outcome",
+            "if(start_date = extracted_at, if(version = 1, 'new', 'changed'), 'unchanged') AS outcome",
             "version",
             "start_date",
         )

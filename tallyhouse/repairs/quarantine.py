@@ -48,7 +48,8 @@ _CHECKS = (
     ("order_date", "order_date_key IS NULL", "date(order_date)"),
 )
 _FAILURE = " ".join(
-    f"WHEN {failed} THEN struct('{reason}' AS reason, string({value}) AS failed_value)" for reason, failed, value in _CHECKS
+    f"WHEN {failed} THEN struct('{reason}' AS reason, string({value}) AS failed_value)"
+    for reason, failed, value in _CHECKS
 )
 _STATUS = """
     CASE WHEN versioned THEN 'superseded'

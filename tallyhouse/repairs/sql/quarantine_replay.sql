@@ -13,18 +13,22 @@ WITH held AS (
                 WHEN (year(order_date) BETWEEN 1990 AND 2030) IS NOT TRUE THEN 'order_date' END AS failure
     FROM held LEFT JOIN lines USING (order_id, product_id)
     LEFT JOIN (SELECT *, true AS has_header FROM merge_order_headers) h USING (order_id)
-    LEFT JOIN (SELECT DISTINCT order_id, product_id, true AS versioned FROM cdc_apply_fact_sales) USING (order_id, product_id)
+    LEFT JOIN (SELECT DISTINCT order_id, product_id, true AS versioned FROM cdc_apply_fact_sales)
+        USING (order_id, product_id)
 ), judged AS (
     SELECT *, CASE WHEN versioned THEN 'superseded'
                    WHEN line_count IS NULL THEN 'deleted'
-                   WHEN has_header IS NULL AND order_id IN (SELECT order_id FROM header_changes WHERE operation = 1) THEN 'deleted'
+                   WHEN has_header IS NULL
+                       AND order_id IN (SELECT order_id FROM header_changes WHERE operation = 1) THEN 'deleted'
                    WHEN failure IS NOT NULL THEN 'waiting' ELSE 'loaded' END AS status
     FROM checked
 ), loaded AS (
     SELECT order_id, product_id, stripped_id AS customer_id, employee_id,
            strftime(order_date, '%Y%m%d')::INT AS order_date_key,
-           if(year(required_date) BETWEEN 1990 AND 2030, strftime(required_date, '%Y%m%d'), NULL)::INT AS required_date_key,
-           if(year(shipped_date) BETWEEN 1990 AND 2030, strftime(shipped_date, '%Y%m%d'), NULL)::INT AS shipped_date_key,
+           if(year(required_date) BETWEEN 1990 AND 2030, strftime(required_date, '%Y%m%d'), NULL)::INT
+               AS required_date_key,
+           if(year(shipped_date) BETWEEN 1990 AND 2030, strftime(shipped_date, '%Y%m%d'), NULL)::INT
+               AS shipped_date_key,
            round(j.unit_price, 2)::DECIMAL(12, 2) AS unit_price, quantity, discount,
            round(j.unit_price::DECIMAL(24, 4) * quantity, 2)::DECIMAL(14, 2) AS gross_sales,
            round(gross_sales::DECIMAL(24, 2) * discount, 2)::DECIMAL(14, 2) AS discount_amount,

@@ -112,7 +112,9 @@ def customer_geography_fingerprints(spark: SparkSession, source_dir: str, target
         scd2_dim_customer(spark, source_dir, store.root)
     hashed = {"customer": ("string(geography_key)", *CONTACT_COLUMNS), "geography": ADDRESS}
     rows = stack(
-        store.warehouse(f"dim_{name}").read().selectExpr(f"'{name}' AS dimension", "*", f"{_hash(texts)} AS {name}_hash")
+        store.warehouse(f"dim_{name}")
+        .read()
+        .selectExpr(f"'{name}' AS dimension", "*", f"{_hash(texts)} AS {name}_hash")
         for name, texts in hashed.items()
     )
     shown = ("dimension", "customer_id", "version", *ADDRESS, "geography_key", "geography_hash", "customer_hash")

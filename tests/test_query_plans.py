@@ -82,7 +82,7 @@ def test_fetching_keys_reads_only_their_partitions(spark, store):
     assert scan_metric(table.fetch(spark.range(38, 42), table.manifest()), "numOutputRows") == 20
 
 
-def test_a_few_changes_cost_neither_a_shuffle_of_the_fact_nor_a_read_of_its_other_ranges(spark, tmp_path, store, monkeypatch):
+def test_a_few_changes_neither_shuffle_the_fact_nor_read_other_ranges(spark, tmp_path, store, monkeypatch):
     monkeypatch.setattr(layout, "IDS_PER_RANGE", 10_000)
     orders = range(30_000)
     folder = write_source(

@@ -38,7 +38,7 @@ def test_late_changes_take_their_place_in_the_log_and_other_orders_keep_their_ro
         order_headers=[header(order) for order in (1, 2, 3)],
         order_details=[line(1, 1), line(1, 2), line(2, 1), line(3, 1)],
         cdc_orders=[change(10, AFTER_UPDATE, header(1, "20"))],
-        cdc_order_details=[change(11 + at, AFTER_UPDATE, line(order, 1, quantity=9)) for at, order in enumerate((2, 3, 7))],
+        cdc_order_details=[change(10 + order, AFTER_UPDATE, line(order, 1, quantity=9)) for order in (2, 3, 7)],
     )
     change_cycle(spark, folder, store.root)
     untouched = rows_of(Fact.of(store).rows().where("order_id = 3"))
@@ -73,7 +73,8 @@ def test_a_replay_that_stopped_after_loading_resumes_without_loading_twice(spark
     )
     with stopping_at(Draft, "publish", when=lambda draft, **notes: "waiting" in notes.get("report", {})):
         quarantine_replay(spark, folder, store.root)
-    assert sorted(rows_of(quarantine_replay(spark, folder, store.root), *LINE, "status", "reason", "allocated_freight")) == [
+    resumed = quarantine_replay(spark, folder, store.root)
+    assert sorted(rows_of(resumed, *LINE, "status", "reason", "allocated_freight")) == [
         (1, 99, "waiting", "product", None),
         (2, 1, "loaded", None, 10),
         (3, 1, "loaded", None, 5),
