@@ -117,13 +117,14 @@ def _sets_of_members(texts: DataFrame, members: DataFrame, width: int) -> DataFr
     """`doc_id`, its `shingles` and their `digest`, for the documents of any neighbourhood."""
 
     def shingle(batch: pa.RecordBatch) -> list:
-        sets = shingle_sets(batch["text"], width)
-        digests = [xxhash.xxh3_128_digest(elements) for elements in sets.split()]
-        return [batch["doc_id"], digests, Ragged(sets.values.view(np.int64), sets.bounds).as_lists()]
+        found = shingle_sets(batch["text"], width)
+        digests = [xxhash.xxh3_128_digest(elements) for elements in found.split()]
+        return [batch["doc_id"], digests, Ragged(found.values.view(np.int64), found.bounds).as_lists()]
 
     wanted = for_joining(members.selectExpr("explode(array(pivot, doc_id)) AS doc_id").distinct())
     chosen = texts.join(wanted, "doc_id", "semi").distinct()
-    return map_batches(chosen, shingle, "doc_id bigint, digest binary, shingles array<bigint>")
+    sets = map_batches(chosen, shingle, "doc_id bigint, digest binary, shingles array<bigint>")
+    return sets.where(F.size("shingles") > 0)
 
 
 def _compare_with_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -74,7 +74,7 @@ def test_sets_at_the_threshold_share_more_signatures_than_they_can_spare(percent
 def test_components_equal_brute_force_when_groups_span_many_tiles(spark, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 6)
     rows = [*ODD_ROWS, (30, "TWICE"), (31, "another  text"), (32, "one\ntext"), (33, "nameless"), (34, "")]
-    rows += enumerate(families(percent, 260), 100)
+    rows += [(20, None), (21, ""), *enumerate(families(percent, 260), 100)]
     with support.settings(spark, NO_BROADCASTS if width == 5 else {}):
         found = support.rows_of(similarity_components(table(spark, rows), width=width, percent=percent))
     assert found == brute_force(rows, width, percent)
