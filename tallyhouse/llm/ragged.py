@@ -11,6 +11,8 @@ import pyarrow as pa
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_FACTORS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+RANGES_AT_ONCE = 8192
+
 
 class Ragged(NamedTuple):
     """Sequence `i` is `values[bounds[i]:bounds[i + 1]]`."""
@@ -97,9 +99,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each sequence `hashes[start:end]`, none of which may be empty."""
-    owner, place = expand(ends - starts)
-    return _in_order(hashes[starts[owner] + place] + np.uint64(seed), place)
+    """A 64-bit hash of each sequence `hashes[start:end]`, none of which may be empty.
+
+    Ranges may overlap many times, so only some of them are spelled out at once.
+    """
+    result = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), RANGES_AT_ONCE):
+        some = slice(first, first + RANGES_AT_ONCE)
+        owner, place = expand(ends[some] - starts[some])
+        result[some] = _in_order(hashes[starts[some][owner] + place] + np.uint64(seed), place)
+    return result
 
 
 def _byte_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

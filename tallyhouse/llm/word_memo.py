@@ -10,11 +10,12 @@ import pyarrow as pa
 from tallyhouse.llm.ragged import Ragged
 
 REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 8 << 20
 IDS = pa.list_(pa.int32())
 
 
 class WordMemo:
-    """Remembers the ids of the first `REMEMBERED_WORDS` that a worker meets, which include the frequent ones."""
+    """Remembers the ids of the first words that a worker meets, which include the frequent ones, up to both limits."""
 
     def __init__(self, encode_distinct: Callable[[pa.Array], pa.ListArray]):
         self._encode_distinct = encode_distinct
@@ -34,5 +35,7 @@ class WordMemo:
         # A dictionary lists values in order of appearance, so the known words keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, self._encode_distinct(numbered.dictionary[known:])])
-        self._words, self._ids = numbered.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        ends = Ragged.of_texts(numbered.dictionary[:REMEMBERED_WORDS]).bounds[1:]
+        kept = np.searchsorted(ends, REMEMBERED_BYTES, "right")
+        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
         return ids.take(numbered.indices[known:])
