@@ -7,7 +7,7 @@ Members that leave the source stay current, because old sales still point to the
 from __future__ import annotations
 
 import logging
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +47,14 @@ def merge_dimension(source: Source, store: Store, name: str, *, after: Job = lam
     dimension = DIMENSIONS[name]
     table = store.warehouse(dimension.table)
     state = table.manifest()
-    merged, kept = state.notes.get("nights", []), sorted(map(str, dimension.nights(source)))
+    merged, kept = state.notes.get("nights", []), cache(lambda: sorted(map(str, dimension.nights(source))))
     if state.exists:
-        unseen = _unseen_loads(source, dimension, merged, kept)
+        unseen = _unseen_loads(source, dimension, merged, kept())
         compared = dimension.compare(unseen, table.read(state).where("is_current = 1"))
     else:
         compared = dimension.compare(dimension.loads(source)).selectExpr(f"bigint(NULL) AS {dimension.key}", "*")
     affected = compared.where("outcome <> 'stored' OR is_current = 0")
-    compared, _ = together(source.spark, partial(materialize, affected), after)
+    compared, *_ = together(source.spark, partial(materialize, affected), after, kept)
 
     last_key = state.notes.get("last_key", 0)
     statistics, opened = together(
@@ -64,7 +64,7 @@ def merge_dimension(source: Source, store: Store, name: str, *, after: Job = lam
     )
     for load in statistics:
         logger.info("warehouse %s: %s", dimension.table, load)
-    notes = {"report": state.notes.get("report", {}) | {"loads": statistics}, "nights": sorted({*merged, *kept})}
+    notes = {"report": state.notes.get("report", {}) | {"loads": statistics}, "nights": sorted({*merged, *kept()})}
     if state.exists and not any(load["inserted_rows"] for load in statistics):
         if notes["nights"] != merged:
             table.note(onto=state, **notes)
