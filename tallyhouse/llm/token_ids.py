@@ -1,18 +1,31 @@
-"""Token ids from a tokenizer file of the `tokenizers` library."""
+"""Token ids from a tokenizer file of the `tokenizers` library.
+
+A byte-level tokenizer first splits a text by a fixed pattern and encodes each part on its own. So a text can be cut
+wherever that pattern surely cuts, and the library need see each distinct word only once. Any other kind of
+tokenizer gets the whole texts.
+"""
 
 from __future__ import annotations
 
+import os
+import string
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.ragged import Ragged, bounds_of
 from tallyhouse.llm.word_memo import IDS, WordMemo
 
 LAST_WHITE_SPACE = 0x3000
+WORDS_PER_STRING = 128
+STRINGS_PER_CALL = 128
+
+# What a byte can be to a cut next to it, as flags.
+OPENS_WORD, ALPHANUMERIC, PUNCTUATION = 1, 2, 4
 
 
 class TextEncoder:
@@ -22,48 +35,74 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._opens_word = _word_openers(self._tokenizer)
-        self._memo = WordMemo(self._encode_each)
+        self._memo = WordMemo(self._encode_words) if _is_byte_level(self._tokenizer) else None
+        self._roles, self._token_bytes = _byte_roles(self._tokenizer), _token_bytes(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A null text has no ids."""
-        if self._opens_word is None:
+        if self._memo is None:
             return self._encode_each(texts.fill_null(""))
         data = Ragged.of_texts(texts)
-        spaces = np.flatnonzero(data.values[:-1] == ord(" "))
-        return self._memo.encode(data, spaces[self._opens_word[data.values[spaces + 1]] & _inside(data, spaces + 1)])
+        return self._memo.encode(data, np.flatnonzero(self._cuts_before(data)))
+
+    def _cuts_before(self, texts: Ragged) -> np.ndarray:
+        """The pattern cuts before a space that opens a word, and between a letter or digit and punctuation."""
+        roles, cuts = self._roles[texts.values], np.zeros(len(texts.values) + 1, bool)
+        cuts[:-2] = (texts.values[:-1] == ord(" ")) & (roles[1:] & OPENS_WORD > 0)
+        cuts[texts.bounds - 1] = False
+        cuts[1:-1] |= (roles[:-1] & ALPHANUMERIC > 0) & (roles[1:] & PUNCTUATION > 0)
+        return cuts
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Short strings are costly, so words are strung together, and their ids told apart by the bytes they cover."""
+        data = Ragged.of_texts(words)
+        breaks = ~self._cuts_before(data)[data.bounds]
+        breaks[::WORDS_PER_STRING] = True
+        ids = self._encode_each(Ragged(data.values, data.bounds[breaks]).as_texts()).flatten().to_numpy()
+        return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), data.bounds)).as_lists()
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], IDS)]
-        # The library's results are bulky, so only a few thousand are alive at a time.
-        for start in range(0, len(texts), 4096):
-            encoded = self._tokenizer.encode_batch_fast(texts.slice(start, 4096).to_pylist(), add_special_tokens=False)
+        for start in range(0, len(texts), STRINGS_PER_CALL):
+            strings = texts.slice(start, STRINGS_PER_CALL).to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encoded], IDS))
         return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> TextEncoder:
-    """One encoder per Python worker, so that its memory of words serves the next task too."""
+    """One encoder per Python worker, so that its memory of words serves the next task too. A task has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
-def _inside(texts: Ragged, positions: np.ndarray) -> np.ndarray:
-    return ~np.isin(positions, texts.bounds, kind="table")
-
-
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray | None:
-    """For each byte, whether a space before it surely starts a new token. None if texts cannot be cut at all.
-
-    The byte-level split pattern always cuts before a space that is followed by anything but white space. Added
-    tokens are matched before that pattern, so their first bytes are left out as well.
-    """
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel):
-        return None
-    if splitter.add_prefix_space or not splitter.use_regex or any(t.rstrip or " " in t.content for t in added):
-        return None
-    white_space = filter(str.isspace, map(chr, range(LAST_WHITE_SPACE + 1)))
-    opens = np.ones(256, bool)
-    opens[[text.encode()[0] for text in (*white_space, *(token.content for token in added))]] = False
-    return opens
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts reach the standard split pattern unchanged, and every token stands for exactly its bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel) or not isinstance(model, BPE):
+        return False
+    if splitter.add_prefix_space or model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return False
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added):
+        return False
+    return splitter.use_regex and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+
+
+def _byte_roles(tokenizer: Tokenizer) -> np.ndarray:
+    """Added tokens are matched before the pattern applies, so no cut may fall inside one or before its space."""
+    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    white_space = [character.encode() for character in map(chr, range(LAST_WHITE_SPACE + 1)) if character.isspace()]
+    roles = np.full(256, OPENS_WORD, np.uint8)
+    roles[[text[0] for text in added + white_space]] = 0
+    roles[list((string.ascii_letters + string.digits).encode())] |= ALPHANUMERIC
+    roles[list(set(string.punctuation.encode()).difference(*added))] |= PUNCTUATION
+    return roles
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, the number of bytes that a token covers. Byte-level tokens are spelled with one character per byte."""
+    sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+    sizes |= {token_id: len(token.content.encode()) for token_id, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)

@@ -33,7 +33,7 @@ def library_ids(tokenizer, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*"ab'sé1.<   \n\t\u00a0\u3000", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from([*"ab'sté1.,<|   \n\t\u00a0\u3000", "<|endoftext|>"])).map("".join)))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [library_ids(tokenizer, text) for text in texts]
 
