@@ -21,6 +21,7 @@ from tallyhouse.llm.ragged import Ragged, Words, changes, expand, range_hashes,
 
 SENTENCE_ENDS = list(b".!?")
 CLOSERS = list(b"\"')]")
+PAUSE_REACH = 2
 ROW = ["doc_id", "checksum"]
 
 
@@ -30,11 +31,16 @@ class SpanRule:
 
     The minimum keeps stock phrases and chance matches of tiny sentences from counting as a passage. The alternative
     catches a passage that consists of one or two long sentences.
+
+    Transcripts, lists and spam run on without sentence ends. So a sentence of over `run_on_words` words counts as
+    several, cut before each word that is no longer than the two on either side. These cuts depend only on the words
+    around them, and so fall alike in all occurrences of a passage.
     """
 
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 40
+    run_on_words: int = 50
 
     def spans(self, sentence_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the end sentence of the span from each sentence on, and of that up to each sentence.
@@ -94,7 +100,7 @@ def _later_occurrences(texts: DataFrame, rule: SpanRule) -> DataFrame:
 def _spans(texts: Ragged, rule: SpanRule) -> tuple[np.ndarray, ...]:
     """For each span: the number of its text, its range of bytes in that text, and two hashes."""
     words = Words.of(texts)
-    bounds = _sentence_bounds(texts, words)
+    bounds = _with_pauses(_sentence_bounds(texts, words), words, rule.run_on_words)
     sentences = range_hashes(words.hashes, bounds[:-1], bounds[1:])
     text_of = np.searchsorted(words.bounds, bounds, "right") - 1
 
@@ -118,6 +124,15 @@ def _sentence_bounds(texts: Ragged, words: Words) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def _with_pauses(bounds: np.ndarray, words: Words, run_on_words: int) -> np.ndarray:
+    """The sentence bounds together with the cuts inside run-on sentences."""
+    sizes, lengths = np.diff(bounds), words.ends - words.starts
+    sentence, place = expand(np.where(sizes > run_on_words, np.maximum(sizes - 2 * PAUSE_REACH, 0), 0))
+    inner = bounds[sentence] + PAUSE_REACH + place
+    shortest = np.min([lengths[inner + step] for step in range(-PAUSE_REACH, PAUSE_REACH + 1)], axis=0)
+    return np.sort(np.append(bounds, inner[lengths[inner] == shortest]))
+
+
 def _cuts(spans: DataFrame) -> DataFrame:
     """Per document, the union of its spans as disjoint ranges."""
     ends = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("begin", "end")]

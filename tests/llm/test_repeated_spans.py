@@ -1,9 +1,12 @@
 import random
 import re
+from itertools import pairwise
+
+import pytest
 
 from tallyhouse.llm.jobs import read_table, sentence_span_dedup
 from tallyhouse.llm.repeated_spans import SpanRule, remove_repeated_spans
-from tests.llm.corpus import NO_BROADCASTS, ODD_ROWS, prose, table, words_of
+from tests.llm.corpus import NO_BROADCASTS, ODD_ROWS, invented_words, prose, table, words_of
 from tests.support import rows_of, settings, tally
 
 
@@ -17,10 +20,19 @@ def sentences_of(text: str) -> tuple[str, list[str]]:
     return re.match(r"\s*", text, re.ASCII)[0], [*found, current] if current else found
 
 
+def pieces_of(sentence: str, rule: SpanRule) -> list[str]:
+    words = re.findall(r"\S+\s*", sentence, re.ASCII)
+    lengths = [len(word.encode()) for word in words_of(sentence)]
+    inner = range(2, len(words) - 2) if len(words) > rule.run_on_words else []
+    cuts = [0, *(at for at in inner if lengths[at] == min(lengths[at - 2 : at + 3])), len(words)]
+    return ["".join(words[first:end]) for first, end in pairwise(cuts)]
+
+
 def brute_force(rows, rule: SpanRule):
     seen = set()
     for doc_id, text in sorted(rows):
         lead, sentences = sentences_of(text)
+        sentences = [piece for sentence in sentences for piece in pieces_of(sentence, rule)]
         words = [tuple(words_of(sentence)) for sentence in sentences]
 
         def is_span(first, end):
@@ -53,8 +65,20 @@ def test_later_occurrences_go_and_all_else_stays(spark):
     assert found[4].removed == [(6, 6 + len(one_sentence))]
 
 
-def test_it_equals_brute_force_on_texts_full_of_repeats(spark):
-    draw, rule = random.Random(0), SpanRule(sentences=2, min_words=4, enough_words=7)
+def test_a_passage_without_sentence_ends_is_cut_out_of_the_text_around_it(spark):
+    passage = [f"{word}#" for word in invented_words(0, 51)]
+    own = {doc_id: invented_words(doc_id, 60) for doc_id in range(1, 61)}
+    rows = [(doc_id, " ".join(words[:doc_id] + passage + words[doc_id:])) for doc_id, words in own.items()]
+    found = dict(remove_repeated_spans(table(spark, rows)).select("doc_id", "text").collect())
+    assert found.pop(1) == rows[0][1]
+    for doc_id, text in found.items():
+        assert [word for word in words_of(text) if word not in passage] == own[doc_id]
+        assert text.count("#") <= len(passage) - SpanRule().min_words
+
+
+@pytest.mark.parametrize("run_on_words", [3, 50])
+def test_it_equals_brute_force_on_texts_full_of_repeats(spark, run_on_words):
+    draw, rule = random.Random(0), SpanRule(sentences=2, min_words=4, enough_words=7, run_on_words=run_on_words)
     pieces = ["a. ", "é! ", 'c?" ', "d ", "d ", "e\n", "e  ", " ", ") "]
     rows = [(doc_id, "".join(draw.choices(pieces, k=draw.randrange(40)))) for doc_id in range(400)]
     with settings(spark, NO_BROADCASTS):
