@@ -37,8 +37,9 @@ class Folder:
         with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(content)
 
-    def rename(self, name: str, new_name: str) -> None:
-        self._files.rename(self._at(name), self._at(new_name))
+    def rename(self, name: str, new_name: str) -> bool:
+        """Whether it worked. Many file systems refuse a rename without raising an error."""
+        return self._files.rename(self._at(name), self._at(new_name))
 
 
 class OwnFolder(Folder):
