@@ -64,7 +64,8 @@ def write_warc(
     writer.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
     written = Folder(pages.sparkSession, folder)
     for name in written.names("part-*"):
-        written.rename(name, name.removesuffix(".txt") + SUFFIX)
+        if not written.rename(name, name.removesuffix(".txt") + SUFFIX):
+            raise OSError(f"{folder}/{name} could not be renamed, so readers would miss its records")
 
 
 def read_warc(spark: SparkSession, folder: str, *, with_payloads: bool = True) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.capture_index import capture_history, capture_index, loser_tree_merge, url_key
 from tallyhouse.llm.jobs import warc_capture_index
 from tallyhouse.llm.warc import read_warc, write_warc
+from tallyhouse.sources.folders import Folder
 from tests.llm.corpus import ODD_TEXTS, PAGE, stated_rows, table
 from tests.support import rows_of, tally
 
@@ -93,6 +94,12 @@ def test_damage_fails_the_read(spark, tmp_path, digested, kept, complaint):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_an_archive_that_cannot_get_its_name_fails_the_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "rename", lambda *_: False)
+    with pytest.raises(OSError, match="could not be renamed"):
+        write_warc(table(spark, [(1, "http://example.org/", SMALL)], PAGE), str(tmp_path / "warc"))
+
+
 def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
     write_warc(table(spark, [], PAGE), folder := str(tmp_path / "warc"))
     assert capture_index(spark, folder).collect() == []
