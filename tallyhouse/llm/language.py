@@ -80,7 +80,8 @@ class LanguageModel:
         shared equally by the languages and chosen by a hash of the text, so a rerun chooses the same.
         """
         labelled = examples.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter())
-        counts = dict(labelled.groupBy("lang").count().limit(landmarks + 1).collect())
+        distinct_texts = F.approx_count_distinct(F.xxhash64("text"))
+        counts = dict(labelled.groupBy("lang").agg(distinct_texts).limit(landmarks + 1).collect())
         if len(counts) > min(landmarks, training_rows):
             raise ValueError("there must be at least one landmark and one training row per language")
         if not counts:
@@ -128,7 +129,8 @@ def _lengths(presence: np.ndarray) -> np.ndarray:
 def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
     """`text`, the number of its `language`, and its `draw` from 1 up to `per_language`.
 
-    Each language is thinned to about twice its quota before anything is shuffled.
+    Each language is thinned to about twice its quota before anything is shuffled. Copies stay or go together, so
+    `counts` must be those of the distinct texts.
     """
     languages = sorted(counts)
     shares = array_literal([2 * per_language / counts[name] for name in languages], "double")

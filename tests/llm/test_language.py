@@ -43,6 +43,13 @@ def test_odd_rows_each_get_a_prediction_from_their_whole_text(spark, model):
     assert {row.doc_id: row.lang_pred for row in found if row.doc_id in (9, 41)} == {9: "latin", 41: "greek"}
 
 
+def test_copies_do_not_crowd_a_language_out_of_the_sample(spark):
+    examples = table(spark, [EXAMPLES[0], EXAMPLES[-1]] * 500)
+    model = LanguageModel.fit(examples, training_rows=4, landmarks=4)
+    found = identify_languages(table(spark, EXAMPLES), model).select("doc_id", "lang_pred").collect()
+    assert dict(found) == {doc_id: lang for doc_id, _, lang in EXAMPLES}
+
+
 def test_without_examples_everything_is_undetermined(spark, model):
     untrained = LanguageModel.fit(table(spark, []))
     assert identify_languages(table(spark, [(1, "text")]), untrained).collect() == [(1, "und", 0)]
