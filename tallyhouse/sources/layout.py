@@ -47,6 +47,7 @@ def partition_rule(layer: str, name: str) -> str | None:
         "raw/product_extracts": "date(extracted_at)",
         "raw/captured_extracts": "concat(entity, '-', date(extracted_at))",
         "clean/cdc_customers": "trunc(date(processed_at), 'month')",
+        "reports/arrival_counts": "trunc(date(window_start), 'month')",
         "replicas/customers": "pmod(xxhash64(customer_id), 16)",
     }
     return rules.get(f"{layer}/{name}")

@@ -11,19 +11,36 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.changes.logs import ALL_LOGS, CHANGE, EFFECTIVE, LINES, Log
 from tallyhouse.functions.dates import half_hour, now, timestamp
 from tallyhouse.operators.rows import stack
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Draft, Table
 from tallyhouse.streaming.batches import Batch, Ledger, await_streams, start_stream
 
 
 def arrivals(read: Callable[[str], DataFrame]) -> DataFrame:
-    """Per log, half hour and operation, the rows that landed and their range of positions. `read` opens a log."""
+    """Each row of the three logs as a count of one in its half hour. `read` opens a log."""
     rows = stack(log.tagged(read(log.table).select(*CHANGE, "processed_at")) for log in ALL_LOGS)
-    return rows.groupBy("source_table", half_hour("processed_at").alias("window_start"), "operation").agg(
-        F.count("*").alias("landed_rows"), F.min("start_lsn").alias("min_lsn"), F.max("start_lsn").alias("max_lsn")
+    return rows.withColumn("window_start", half_hour("processed_at")).selectExpr(
+        "source_table", "window_start", "operation", "1L AS landed_rows", "start_lsn AS min_lsn", "start_lsn AS max_lsn"
     )
 
 
+def _summed(*counts: DataFrame) -> DataFrame:
+    """Per log, half hour and operation, the rows that landed and their range of positions."""
+    return stack(counts).groupBy("source_table", "window_start", "operation").agg(
+        F.sum("landed_rows").alias("landed_rows"), F.min("min_lsn").alias("min_lsn"), F.max("max_lsn").alias("max_lsn")
+    )
+
+
+def _draft_counts(counts: Table, arrived: DataFrame) -> Draft:
+    """Add arrivals, however late, to the stored counts of their half hours. Other months are not opened."""
+    added, state = materialize(_summed(arrived)), counts.manifest()
+    windows = added.select("window_start")
+    updated = _summed(added, counts.fetch(windows, state)) if state.exists else added
+    return counts.draft_merge(updated, windows, onto=state)
+
+
 def start_landing(source: SourceFolder, store: Store, log: Log, every: str | None = None) -> StreamingQuery:
     """Start appending every row of a log to its raw table."""
     raw = store.raw(log.table)
@@ -51,15 +68,14 @@ def stream_cdc_landing(
 ) -> DataFrame:
     """Land all three logs in raw tables, copies and all, and return what arrived in each half hour."""
     source, store = SourceFolder(spark, source_dir), Store.at(spark, target_dir)
-    counts = store.report("log_arrivals")
+    counts = store.report("arrival_counts")
 
-    def publish(batch: Batch) -> None:
-        counts.replace(batch.rows)
+    def count(batch: Batch) -> None:
+        batch.publish_once(counts, lambda: _draft_counts(counts, batch.rows))
 
-    # Twelve rows per half hour are few enough for Spark to keep them all, so no late row is turned away.
-    counting = start_stream(arrivals(source.stream), store, "log_arrivals", publish, every, mode="complete")
+    counting = start_stream(arrivals(source.stream), store, "arrival_counts", count, every)
     await_streams(counting, *(start_landing(source, store, log, every) for log in ALL_LOGS))
-    return counts.read_or_empty(arrivals(source.table))
+    return counts.read_or_empty(_summed(arrivals(source.table)))
 
 
 def stream_cdc_clean(

@@ -60,6 +60,16 @@ def test_shuffled_batches_and_a_stop_before_the_last_write(spark, tmp_path, stor
     assert_matches_sql(job(spark, folder, store.root), folder, job.__name__)
 
 
+def test_a_batch_rewrites_only_the_arrival_counts_of_its_own_months(spark, tmp_path, store):
+    folder = write_source(tmp_path / "source", cdc_order_details=[change(1, INSERT, line(1, 2))])
+    stream_cdc_landing(spark, folder, store.root)
+    counts = store.report("arrival_counts")
+    earlier = set(counts.manifest().folders)
+    deliver(folder, "cdc_order_details", [change(2, INSERT, line(1, 3), landed_minute=60 * 24 * 40)])
+    assert_matches_sql(stream_cdc_landing(spark, folder, store.root), folder, "stream_cdc_landing")
+    assert earlier and earlier < set(counts.manifest().folders)
+
+
 def test_a_late_extract_splits_a_version(spark, tmp_path, store):
     folder = write_source(tmp_path / "source", product_extracts=[product(1, night(0)), product(1, night(2))])
     assert stream_scd2_product(spark, folder, store.root).count() == 1
