@@ -3,10 +3,14 @@
 Every run of a few consecutive sentences is hashed, as in Raffel et al., "Exploring the Limits of Transfer Learning"
 (2020). Equal spans from all documents are brought together, and each but the first is cut from its text. Only
 hashes and positions are shuffled for that.
+
+A long passage may start and end in mid-sentence, so every repeated window of a fixed number of words is cut too.
+Winnowing (Schleimer, Wilkerson and Aiken, 2003) finds all of these without shuffling a hash for every word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +21,18 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import map_batches
 from tallyhouse.llm.decisions import for_joining
 from tallyhouse.llm.expressions import id_and_text, let
-from tallyhouse.llm.ragged import Ragged, Words, changes, expand, range_hashes, run_lengths
+from tallyhouse.llm.ragged import Ragged, Words, changes, expand, mix, range_hashes, run_lengths
+from tallyhouse.sources.scratch import materialize
 
 SENTENCE_ENDS = list(b".!?")
 CLOSERS = list(b"\"')]")
 PAUSE_REACH = 2
 ROW = ["doc_id", "checksum"]
+PLACE = [*ROW, "begin", "end"]
+SPAN_COLUMNS = "high bigint, low bigint, doc_id bigint, checksum int, begin int, end int, lane int"
+
+# For each span: the number of its text, its range of bytes in that text, and two hashes.
+Spans = tuple[np.ndarray, ...]
 
 
 @dataclass(frozen=True)
@@ -35,12 +45,15 @@ class SpanRule:
     Transcripts, lists and spam run on without sentence ends. So a sentence of over `run_on_words` words counts as
     several, cut before each word that is no longer than the two on either side. These cuts depend only on the words
     around them, and so fall alike in all occurrences of a passage.
+
+    Any run of `passage_words` words is a span as well, so a repeat of that length goes whole wherever it starts.
     """
 
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 40
     run_on_words: int = 50
+    passage_words: int = 51
 
     def spans(self, sentence_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the end sentence of the span from each sentence on, and of that up to each sentence.
@@ -61,15 +74,17 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Per row: `doc_id`, the remaining `text`, `removed_bytes`, and the `removed` ranges of the old UTF-8 text.
 
     A sentence ends with a line, or with a word that ends in `.`, `!` or `?`, perhaps before a closing quote or
-    bracket. It is removed with the white space that follows it. Spans are equal if their words are. The first is
+    bracket. A span is removed with the white space that follows it. Spans are equal if their words are. The first is
     that with the smallest id and then position, so repeats within a document go too.
 
     Null and short texts, and rows without an id, are returned as they are. Repeated rows count as one document and
     get the same result. Different texts under one id are separate documents, in an arbitrary but fixed order.
     """
     texts = id_and_text(docs).withColumn("checksum", F.hash("text"))
-    cuts = for_joining(_cuts(_later_occurrences(texts.where("doc_id IS NOT NULL"), rule)), "32 * size(removed)")
-    cut = texts.join(cuts, ROW, "left").withColumn("removed", F.coalesce("removed", F.array()))
+    named = texts.where("doc_id IS NOT NULL")
+    sentences = _later_occurrences(named, lambda batch: _spans(Ragged.of_texts(batch["text"]), rule))
+    cuts = _ranges(sentences.union(_later_passages(named, rule.passage_words)))
+    cut = texts.join(cuts, ROW, "left").withColumn("removed", F.coalesce("ranges", F.array()))
     return cut.select(
         "doc_id",
         _without(F.col("text"), F.col("removed")).alias("text"),
@@ -78,7 +93,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
 
 
-def _later_occurrences(texts: DataFrame, rule: SpanRule) -> DataFrame:
+def _later_occurrences(texts: DataFrame, find: Callable[[pa.RecordBatch], Spans]) -> DataFrame:
     """The spans that are not the first with their 128-bit hash.
 
     Within a batch, the occurrences of a span are numbered into lanes in their order. Only lane 0 can hold the first
@@ -86,19 +101,70 @@ def _later_occurrences(texts: DataFrame, rule: SpanRule) -> DataFrame:
     """
 
     def hash_spans(batch: pa.RecordBatch) -> list:
-        owner, begins, ends, high, low = _spans(Ragged.of_texts(batch["text"]), rule)
-        columns = [high, low, *(batch[name].to_numpy()[owner] for name in ROW), begins, ends]
-        order = np.lexsort(columns[::-1])
-        order = order[changes(*(column[order] for column in columns))]
-        return [*(column[order] for column in columns), expand(run_lengths(high[order], low[order]))[1]]
+        high, low, *place = _sorted_rows(batch, find(batch))
+        return [high, low, *place, expand(run_lengths(high, low))[1]]
 
-    columns = "high bigint, low bigint, doc_id bigint, checksum int, begin int, end int, lane int"
     arrival = F.rank().over(Window.partitionBy("high", "low", "lane").orderBy(*ROW, "begin"))
-    return map_batches(texts, hash_spans, columns).withColumn("arrival", arrival).where("lane > 0 OR arrival > 1")
+    ranked = map_batches(texts, hash_spans, SPAN_COLUMNS).withColumn("arrival", arrival)
+    return ranked.where("lane > 0 OR arrival > 1").select(PLACE)
+
+
+def _later_passages(texts: DataFrame, width: int) -> DataFrame:
+    """Ranges that cover exactly the windows of `width` words that occur earlier.
+
+    Equal windows lie in stretches with equal anchors. A stretch that repeats an earlier one goes whole. Only where
+    unlike stretches share an anchor, as they do at both ends of a repeat, are their windows compared one by one.
+    """
+
+    def hash_windows(batch: pa.RecordBatch) -> Spans:
+        owner, begins, ends, high, low = _windows(Ragged.of_texts(batch["text"]), width)
+        offsets = batch["begin"].to_numpy()[owner]
+        return owner, begins + offsets, ends + offsets, high, low
+
+    def excerpts_of(data: Column) -> Column:
+        def excerpt(part: Column) -> Column:
+            text = F.substring(data, part["begin"] + 1, part["end"] - part["begin"])
+            return F.struct(part["begin"].alias("begin"), text.alias("text"))
+
+        return F.transform("ranges", excerpt)
+
+    stretches = materialize(_compared_stretches(texts, width).where("later OR varied").select(*PLACE, "later"))
+    undecided = texts.join(_ranges(stretches.where("NOT later")), ROW)
+    excerpts = undecided.select(*ROW, F.inline(let(F.col("text").cast("binary"), excerpts_of)))
+    return stretches.where("later").select(PLACE).union(_later_occurrences(excerpts, hash_windows))
+
+
+def _compared_stretches(texts: DataFrame, width: int) -> DataFrame:
+    """Each stretch, whether it was found `later` than an equal one, and whether those of its anchor are `varied`.
+
+    Lanes are numbered by anchor, so a common one is spread out. Equal stretches can then miss each other, but only
+    if they are `varied`.
+    """
+
+    def hash_stretches(batch: pa.RecordBatch) -> list:
+        high, low, *place = _sorted_rows(batch, _stretches(Ragged.of_texts(batch["text"]), width))
+        anchor, lane = expand(run_lengths(high))
+        new = changes(high, low)
+        return [high, low, *place, lane, ~new, np.bincount(anchor[new])[anchor] > 1]
+
+    by_anchor = Window.partitionBy("high", "lane")
+    varied = F.max("varied").over(by_anchor) | (F.min("low").over(by_anchor) != F.max("low").over(by_anchor))
+    arrival = F.rank().over(Window.partitionBy("high", "lane", "low").orderBy(*ROW, "begin"))
+    stretches = map_batches(texts, hash_stretches, f"{SPAN_COLUMNS}, later boolean, varied boolean")
+    return stretches.withColumn("varied", varied).withColumn("later", F.col("later") | (arrival > 1))
 
 
-def _spans(texts: Ragged, rule: SpanRule) -> tuple[np.ndarray, ...]:
-    """For each span: the number of its text, its range of bytes in that text, and two hashes."""
+def _sorted_rows(batch: pa.RecordBatch, spans: Spans) -> list[np.ndarray]:
+    """The two hashes and the `PLACE` of each span, sorted in that order. Repeated rows count once."""
+    owner, begins, ends, high, low = spans
+    columns = [high, low, *(batch[name].to_numpy()[owner] for name in ROW), begins, ends]
+    order = np.lexsort(columns[::-1])
+    order = order[changes(*(column[order] for column in columns))]
+    return [column[order] for column in columns]
+
+
+def _spans(texts: Ragged, rule: SpanRule) -> Spans:
+    """The spans of whole sentences."""
     words = Words.of(texts)
     bounds = _with_pauses(_sentence_bounds(texts, words), words, rule.run_on_words)
     sentences = range_hashes(words.hashes, bounds[:-1], bounds[1:])
@@ -109,10 +175,56 @@ def _spans(texts: Ragged, rule: SpanRule) -> tuple[np.ndarray, ...]:
     whole[whole] = text_of[firsts[whole]] == text_of[ends[whole] - 1]
     firsts, ends = firsts[whole], ends[whole]
 
-    owner, first_bytes = text_of[firsts], np.append(words.starts, len(texts.values))[bounds]
-    begin_bytes, end_bytes = first_bytes[firsts], np.minimum(first_bytes[ends], texts.bounds[owner + 1])
     high, low = (range_hashes(sentences, firsts, ends, seed).view(np.int64) for seed in (1, 2))
-    return owner, begin_bytes - texts.bounds[owner], end_bytes - texts.bounds[owner], high, low
+    return *_in_bytes(texts, words, bounds[firsts], bounds[ends]), high, low
+
+
+def _windows(texts: Ragged, width: int) -> Spans:
+    """Every run of `width` words."""
+    words = Words.of(texts)
+    firsts = _window_starts(words, width)
+    high, low = (range_hashes(words.hashes, firsts, firsts + width, seed).view(np.int64) for seed in (1, 2))
+    return *_in_bytes(texts, words, firsts, firsts + width), high, low
+
+
+def _stretches(texts: Ragged, width: int) -> Spans:
+    """The runs of windows that have one anchor, with the hashes of that anchor and of all their words.
+
+    A window's anchor is the first of its phrases, each a third as long as itself, that has the smallest hash.
+    """
+    words, phrase_words = Words.of(texts), (width + 2) // 3
+    phrases = _sliding(words.hashes, phrase_words, lambda left, right: mix(mix(left) + right))
+
+    def smaller(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.where(phrases[right] < phrases[left], right, left)
+
+    starts = _window_starts(words, width)
+    anchors = _sliding(np.arange(len(phrases)), width - phrase_words + 1, smaller)[starts]
+    opens = changes(anchors)
+    firsts, ends = starts[opens], starts[opens] + run_lengths(anchors) - 1 + width
+    high, low = phrases[anchors[opens]], range_hashes(words.hashes, firsts, ends)
+    return *_in_bytes(texts, words, firsts, ends), high.view(np.int64), low.view(np.int64)
+
+
+def _window_starts(words: Words, width: int) -> np.ndarray:
+    owner, place = expand(np.maximum(np.diff(words.bounds) - width + 1, 0))
+    return words.bounds[owner] + place
+
+
+def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Reduce every run of `width` values, by combining the results of two shorter runs that may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _in_bytes(texts: Ragged, words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each range of words: the number of its text, and its bytes there with the white space after them."""
+    owner = np.searchsorted(words.bounds, firsts, "right") - 1
+    end_bytes = np.minimum(np.append(words.starts, len(texts.values))[ends], texts.bounds[owner + 1])
+    return owner, words.starts[firsts] - texts.bounds[owner], end_bytes - texts.bounds[owner]
 
 
 def _sentence_bounds(texts: Ragged, words: Words) -> np.ndarray:
@@ -133,15 +245,15 @@ def _with_pauses(bounds: np.ndarray, words: Words, run_on_words: int) -> np.ndar
     return np.sort(np.append(bounds, inner[lengths[inner] == shortest]))
 
 
-def _cuts(spans: DataFrame) -> DataFrame:
-    """Per document, the union of its spans as disjoint ranges."""
+def _ranges(spans: DataFrame) -> DataFrame:
+    """Per document, the union of its spans as disjoint `ranges`, ready to be joined to the texts."""
     ends = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("begin", "end")]
-    removed = """zip_with(
+    ranges = """zip_with(
         filter(begins, (begin, at) -> coalesce(begin > get(ends, at - 1), true)),
         filter(ends, (end, at) -> coalesce(end < get(begins, at + 1), true)),
         (begin, end) -> named_struct('begin', begin, 'end', end)
-    ) AS removed"""
-    return spans.groupBy(*ROW).agg(*ends).selectExpr(*ROW, removed)
+    ) AS ranges"""
+    return for_joining(spans.groupBy(*ROW).agg(*ends).selectExpr(*ROW, ranges), "32 * size(ranges)")
 
 
 def _without(text: Column, cuts: Column) -> Column:

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -28,8 +28,18 @@ def pieces_of(sentence: str, rule: SpanRule) -> list[str]:
     return ["".join(words[first:end]) for first, end in pairwise(cuts)]
 
 
+def repeated_words(words: list[str], width: int, seen: set) -> set[int]:
+    """The places of the words in any run of `width` that was seen before."""
+    repeated = set()
+    for first in range(len(words) - width + 1):
+        if (window := tuple(words[first : first + width])) in seen:
+            repeated.update(range(first, first + width))
+        seen.add(window)
+    return repeated
+
+
 def brute_force(rows, rule: SpanRule):
-    seen = set()
+    seen, seen_windows = set(), set()
     for doc_id, text in sorted(rows):
         lead, sentences = sentences_of(text)
         sentences = [piece for sentence in sentences for piece in pieces_of(sentence, rule)]
@@ -39,14 +49,16 @@ def brute_force(rows, rule: SpanRule):
             size = sum(map(len, words[first:end]))
             return size >= rule.enough_words or (end - first >= rule.sentences and size >= rule.min_words)
 
-        places, removed = range(len(sentences) + 1), set()
+        places, words_before = range(len(sentences) + 1), [0, *accumulate(map(len, words))]
+        removed = repeated_words(words_of(text), rule.passage_words, seen_windows)
         spans = {next(((at, end) for end in places[at:] if is_span(at, end)), None) for at in places}
         spans |= {next(((first, at) for first in places[at::-1] if is_span(first, at)), None) for at in places}
         for first, end in sorted(spans - {None}):
             if tuple(words[first:end]) in seen:
-                removed.update(range(first, end))
+                removed.update(range(words_before[first], words_before[end]))
             seen.add(tuple(words[first:end]))
-        rest = lead + "".join(sentence for at, sentence in enumerate(sentences) if at not in removed)
+        spaced = re.findall(r"\S+\s*", text, re.ASCII)
+        rest = lead + "".join(word for at, word in enumerate(spaced) if at not in removed)
         yield doc_id, rest, len(text.encode()) - len(rest.encode())
 
 
@@ -76,6 +88,34 @@ def test_a_passage_without_sentence_ends_is_cut_out_of_the_text_around_it(spark)
         assert text.count("#") <= len(passage) - SpanRule().min_words
 
 
+@pytest.mark.parametrize("size", [51, 60, 200])
+def test_a_long_passage_goes_whole_wherever_it_starts_and_ends(spark, size):
+    rows, expected = [], {}
+    for number in range(60):
+        original, own = prose(number, 12, length=20 + number % 30), invented_words(1000 + number, 10)
+        passage = words_of(original)[number % 37 :][:size]
+        rows += [(number, original), (100 + number, " ".join(own[:5] + passage + own[5:]))]
+        expected |= {number: original, 100 + number: " ".join(own)}
+    assert dict(remove_repeated_spans(table(spark, rows)).select("doc_id", "text").collect()) == expected
+
+
+def test_a_shorter_repeat_stays_unless_it_holds_a_span_of_sentences(spark):
+    original = prose(0, 2, length=45)
+    rows = [(1, original), (2, " ".join(["Before", *words_of(original)[20:70], "after."]))]
+    assert rows_of(remove_repeated_spans(table(spark, rows)), "doc_id", "text") == tally(rows)
+
+
+@pytest.mark.parametrize(("passage_words", "partitions"), [(1, 3), (9, 1), (9, 16), (51, 3)])
+def test_overlapping_and_periodic_passages_equal_brute_force(spark, passage_words, partitions):
+    draw, rule = random.Random(1), SpanRule(passage_words=passage_words)
+    source = words_of(prose(0, 20, length=30)) + ["é."] * 70 + ["tick", "tock!"] * 40 + draw.choices("ab", k=200)
+    excerpts = [source[draw.randrange(len(source)) :][: draw.randrange(3 * passage_words)] for _ in range(180)]
+    rows = [(doc_id, draw.choice([" ", " \t"]).join(sum(excerpts[doc_id::60], []))) for doc_id in range(60)]
+    with settings(spark, NO_BROADCASTS):
+        found = remove_repeated_spans(table(spark, rows * 2, partitions=partitions), rule)
+        assert rows_of(found, "doc_id", "text", "removed_bytes") == tally([*brute_force(rows, rule)] * 2)
+
+
 @pytest.mark.parametrize("run_on_words", [3, 50])
 def test_it_equals_brute_force_on_texts_full_of_repeats(spark, run_on_words):
     draw, rule = random.Random(0), SpanRule(sentences=2, min_words=4, enough_words=7, run_on_words=run_on_words)
