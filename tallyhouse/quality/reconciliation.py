@@ -15,6 +15,7 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.plans.cycle import stored_fact
 from tallyhouse.plans.nightly import ensure_sales
 from tallyhouse.quality.profile import profile
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.source import SourceFolder
 from tallyhouse.sources.store import Store
 from tallyhouse.staging.fact import LINE, UNKEYED, extracted_members, valued_lines, with_freight_share
@@ -48,9 +49,11 @@ def fact_reconcile_totals(spark: SparkSession, source_dir: str, target_dir: str
 def cdc_reload_reconcile(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """The lines on which the fact, kept up by changes, differs from a full load of the changed source."""
     source = SourceFolder(spark, source_dir)
-    lines = after_changes(source.table("order_details"), LINES, source.table(LINES.table))
+    merged = after_changes(source.table("order_details"), LINES, source.table(LINES.table))
+    # The lines are both counted and compared, and would otherwise be merged with their log for each.
+    lines = materialize(with_fact_amounts(merged).select(*LINE, "net_sales"), dense=True)
     headers = after_changes(source.table("order_headers", "order_id", "freight"), HEADERS, source.table(HEADERS.table))
-    fresh = with_fact_amounts(lines).join(with_freight_share(headers, lines), "order_id")
+    fresh = lines.join(with_freight_share(headers, lines), "order_id")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*LINE, f"net_sales AS {name}_net", f"allocated_freight AS {name}_freight")
