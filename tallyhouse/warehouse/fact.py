@@ -120,7 +120,7 @@ class Fact:
         if position is None:
             return baseline
         made = self.versions().where(~above(position))
-        unchanged = baseline.join(made, list(LINE), "anti")
+        unchanged = self._without(baseline, made.select(*LINE))
         return latest(made, LINE, "cdc_version").where("is_deleted = 0").unionByName(unchanged)
 
 
