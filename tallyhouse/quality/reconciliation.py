@@ -41,7 +41,9 @@ def fact_reconcile_totals(spark: SparkSession, source_dir: str, target_dir: str
     """Counts and totals of source, staging fact and warehouse baseline. Quarantined lines show as differences."""
     source, store = SourceFolder(spark, source_dir), Store.at(spark, target_dir)
     ensure_sales(source, store)
-    lines = valued_lines(source, extracted_members(source)).where("has_header")
+    valued = valued_lines(source, extracted_members(source)).where("has_header")
+    # A profile reads its rows three times.
+    lines = materialize(valued.select(*LINE, *FACT_AMOUNTS), dense=True)
     baseline = Fact.of(store).without_versions().rows().where(f"sales_key <> {UNKEYED}")
     return reconcile_layers(lines, store.staging("fact_sales").read(), baseline)
 
