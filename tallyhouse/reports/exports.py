@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import month_label, quarter_label
 from tallyhouse.functions.money import AMOUNT, total
 from tallyhouse.functions.text import stripped, stripped_or_null
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.sales import orders, priced_lines, with_category
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.store import Store
@@ -53,13 +54,21 @@ def rollup(source: Source) -> DataFrame:
     counting each order once per category and once overall settles that early, and the sixteen levels are then
     built from monthly cells rather than from sixteen copies of every line.
     """
-    lines = with_category(priced_lines(source), source)
-    per_order = lines.groupingSets([["order_id", "category_id"], ["order_id"]], "order_id", "category_id").agg(
-        F.expr("grouping(category_id) = 0 AS by_category"), total("net_sales")
+    lines = with_category(priced_lines(source), source).select("order_id", "category_id", "net_sales")
+    # There are nearly as many groups as lines, so summing before the shuffle would hold a whole input split in memory.
+    spread = lines.repartition(shuffle_partitions(source.spark), "order_id", "category_id")
+    per_category = spread.groupBy("order_id", "category_id").agg(total("net_sales"))
+    dated = per_category.join(orders(source).where("full_date IS NOT NULL"), "order_id").selectExpr(
+        "*", "row_number() OVER (PARTITION BY order_id ORDER BY category_id) = 1 AS stands_for_order"
     )
-    dated = per_order.join(orders(source).where("full_date IS NOT NULL"), "order_id")
-    cells = dated.groupBy(F.trunc("full_date", "month").alias("month"), "by_category", "category_id", "country").agg(
-        total("net_sales"), F.count("*").alias("order_count")
+    sums = dated.groupBy(F.trunc("full_date", "month").alias("month"), "category_id", "country").agg(
+        total("net_sales"), F.count("*").alias("in_category"), F.count_if("stands_for_order").alias("overall")
+    )
+    cells = sums.selectExpr("*", "explode(array(true, false)) AS by_category").withColumns(
+        {
+            "category_id": F.expr("if(by_category, category_id, NULL)"),
+            "order_count": F.expr("if(by_category, in_category, overall)"),
+        }
     )
     periods = F.array(F.lit("all"), F.expr("string(year(month))"), quarter_label("month"), month_label("month"))
     levels = (
