@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.history import load_statistics, versions
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.key_maps import KeyMap
 from tallyhouse.operators.numbering import numbered
 from tallyhouse.operators.rows import named, stack
 from tallyhouse.session import Job, together
@@ -100,9 +100,14 @@ def _unseen_loads(source: Source, dimension: Dimension, merged: list[str], kept:
 
 def _opened_versions(compared: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
     """The versions to insert. Members that are seen for the first time get the keys after `last_key`."""
-    newcomers = compared.where("outcome = 'new'").select(*dimension.identity)
-    new_keys = numbered(newcomers, dimension.identity, "new_key", after=last_key)
-    opened = lookup(versions(compared.where("outcome <> 'stored'")), new_keys, *dimension.identity)
+    opened = versions(compared.where("outcome <> 'stored'"))
+    if dimension.tracked:
+        newcomers = compared.where("outcome = 'new'").select(*dimension.identity)
+        new_keys = numbered(newcomers, dimension.identity, "new_key", after=last_key)
+        opened = KeyMap(materialize(new_keys.select(*dimension.identity, "new_key"))).added_to(opened)
+    else:
+        # Members that never change open a version only when they are new.
+        opened = numbered(opened, dimension.identity, "new_key", after=last_key)
     return opened.withColumn(dimension.key, F.coalesce(dimension.key, "new_key")).drop("new_key")
 
 
