@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import CheckFailed
 from tallyhouse.functions.addresses import ADDRESS, deliverable, with_ship_address
 from tallyhouse.functions.dates import DATE_KEYS, order_date_keys
-from tallyhouse.functions.money import FACT_AMOUNTS, freight_share, with_fact_amounts
+from tallyhouse.functions.money import FACT_AMOUNTS, SALES_AMOUNTS, freight_share, with_fact_amounts
 from tallyhouse.functions.text import respelled, stripped, trimmed
 from tallyhouse.operators.joins import clustered_join, lookup
 from tallyhouse.operators.key_maps import KeyMap
 from tallyhouse.operators.numbering import numbered_by_serial
+from tallyhouse.operators.rows import observed
 from tallyhouse.quality.profile import checked_profile
 from tallyhouse.session import together
 from tallyhouse.sources.layout import order_range
-from tallyhouse.sources.scratch import materialize_with, scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.source import Source, SourceFolder
 from tallyhouse.sources.store import Store
 
@@ -138,13 +139,16 @@ def rebuild_staging_fact(source: Source, store: Store, handover: dict, *, strict
     table.drop()
     dimensions = {name: store.staging(f"dim_{name}").read() for name in FACT_DIMENSIONS}
     lines, clustered = _freighted_lines(source, dimensions)
-    valued = with_fact_amounts(lines).selectExpr(*LINE_COLUMNS, *DIMENSION_KEYS, "has_header", "order_date")
-    keyed, seen = materialize_with(
-        valued.sortWithinPartitions(~F.expr(LOADABLE)).withColumn("serial", F.monotonically_increasing_id()),
+    # The lines are set aside to be numbered. Their sales amounts follow from the rest, and are worked out afterwards.
+    given = [name for name in LINE_COLUMNS if name not in SALES_AMOUNTS]
+    lines = lines.selectExpr(*given, *DIMENSION_KEYS, "has_header", "order_date")
+    counted, counts = observed(
+        lines.sortWithinPartitions(~F.expr(LOADABLE)).withColumn("serial", F.monotonically_increasing_id()),
         quarantined_lines=f"count_if(NOT ({LOADABLE}))",
         lines_without_geography=f"count_if({LOADABLE} AND geography_key IS NULL)",
     )
-    loadable = keyed.where(LOADABLE).selectExpr(
+    keyed, seen = materialize(counted, dense=True), counts.get
+    loadable = with_fact_amounts(keyed.where(LOADABLE)).selectExpr(
         *LINE_COLUMNS, "geography_key IS NOT NULL AS has_geography", *DIMENSION_KEYS, "serial"
     )
     draft, refused = together(
