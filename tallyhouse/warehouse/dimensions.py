@@ -54,7 +54,7 @@ def merge_dimension(source: Source, store: Store, name: str, *, after: Job = lam
     else:
         compared = dimension.compare(dimension.loads(source)).selectExpr(f"bigint(NULL) AS {dimension.key}", "*")
     affected = compared.where("outcome <> 'stored' OR is_current = 0")
-    compared, *_ = together(source.spark, partial(materialize, affected), after, kept)
+    compared, *_ = together(source.spark, partial(materialize, affected, dense=True), after, kept)
 
     last_key = state.notes.get("last_key", 0)
     statistics, opened = together(

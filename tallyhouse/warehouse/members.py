@@ -68,7 +68,8 @@ def conformed_products(rows: DataFrame) -> DataFrame:
 
 def _customer_loads(source: Source) -> DataFrame:
     customers = normalized_customers(source.extracts("customer").selectExpr("*", "customer_id AS raw_id"))
-    return earliest(customers, ["customer_id", "extracted_at"], "raw_id").drop("raw_id")
+    # One shuffle by id serves both this choice among spellings and the comparison of a customer's nights.
+    return earliest(customers.repartition("customer_id"), ["customer_id", "extracted_at"], "raw_id").drop("raw_id")
 
 
 def _employee_loads(source: Source) -> DataFrame:
@@ -80,7 +81,10 @@ def _geography_loads(source: Source) -> DataFrame:
     """The addresses of each night. Orders exist only as of the last night, so theirs join that one."""
     homes = stack(source.extracts(entity).select(*ADDRESS, "extracted_at") for entity in ADDRESSED_ENTITIES)
     shipments = ship_addresses(source).withColumn("extracted_at", homes.selectExpr("max(extracted_at)").scalar())
-    return trimmed(stack([homes, shipments]), *ADDRESS).where("extracted_at IS NOT NULL").distinct()
+    seen = trimmed(stack([homes, shipments]), *ADDRESS).where("extracted_at IS NOT NULL")
+    # Grouped by address alone, the nights are compared without another shuffle.
+    nights = seen.groupBy(*ADDRESS).agg(F.collect_set("extracted_at").alias("nights"))
+    return nights.select(*ADDRESS, F.explode("nights").alias("extracted_at"))
 
 
 DIMENSIONS = {
