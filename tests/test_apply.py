@@ -166,6 +166,13 @@ def test_random_logs_give_the_versions_of_a_replay_one_by_one(spark, tmp_path, m
     assert_matches_sql(cdc_apply_fact_sales(spark, folder), folder, "cdc_apply_fact_sales")
 
 
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_orders_of_ordinary_size_give_the_versions_of_a_replay_one_by_one(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 100)
+    folder = write_source(tmp_path, **awkward_tables(seed))
+    assert_matches_sql(cdc_apply_fact_sales(spark, folder), folder, "cdc_apply_fact_sales")
+
+
 def test_a_restart_before_the_checkpoints_appends_nothing_twice(spark, story, store):
     checkpoints = Checkpoints.of(SourceFolder(spark, story), store)
     with stopping_at(Checkpoints, "advance"):
