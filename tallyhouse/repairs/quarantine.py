@@ -16,7 +16,7 @@ from tallyhouse.functions.addresses import ADDRESS, with_ship_address
 from tallyhouse.functions.money import with_fact_amounts
 from tallyhouse.functions.positions import above
 from tallyhouse.functions.text import normalized, trimmed
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import among, lookup
 from tallyhouse.operators.rows import stack
 from tallyhouse.plans.cycle import catch_up
 from tallyhouse.repairs.member_keys import logged_customers, with_member_key
@@ -99,11 +99,11 @@ def _judged(held: DataFrame, fact: Fact, source: Source, store: Store) -> DataFr
 
     changes = dict(zip(FACT_LOGS, together(store.spark, *(partial(changes_of, log) for log in FACT_LOGS))))
     headers, lines = (
-        after_changes(source.table(table).join(orders, "order_id", "semi"), log, changes[log])
+        after_changes(among(source.table(table), orders, "order_id"), log, changes[log])
         for table, log in (("order_headers", HEADERS), ("order_details", LINES))
     )
     deleted = deciding_changes(changes[HEADERS], HEADERS, ["order_id"]).where(f"operation = {DELETE}")
-    stored = fact.around(orders).rows().join(held, list(LINE), "semi")
+    stored = among(fact.around(orders).rows(), orders, "order_id").join(held, list(LINE), "semi")
 
     rows = lookup(held, with_fact_amounts(lines), *LINE)
     rows = lookup(rows, with_freight_share(conformed_orders(headers), lines), "order_id")
